@@ -1,0 +1,119 @@
+"""Keyed serving tables stored as Parquet snapshots.
+
+A serving table has a primary key. Each change writes a whole new snapshot
+folder and then appends one row to the table's commit log, so readers only
+ever see complete snapshots, a table is never overwritten while it is being
+read, and a change that is replayed (same tag, such as a streaming batch id)
+is recognised and skipped. ``upsert`` keeps every stored row whose key is not
+in the new rows; ``replace`` swaps in the new rows wholesale.
+
+With a database connector on the classpath (Cassandra, DynamoDB), the same
+DataFrames can be appended through the connector instead, since those stores
+upsert by primary key themselves.
+"""
+
+from __future__ import annotations
+
+import datetime
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightdeck.workspace import read_parquet_or_none
+
+LOG_SCHEMA = "version long, tag string, path string, committed_at timestamp"
+
+
+class KeyedTable:
+    """A table with primary key ``keys`` kept under folder ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        return read_parquet_or_none(self.spark, self._log_path)
+
+    def _latest(self) -> tuple[int, str | None]:
+        log = self._log()
+        if log is None:
+            return 0, None
+        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+        return (row["version"], row["path"]) if row else (0, None)
+
+    def version(self) -> int:
+        """Number of committed changes."""
+        return self._latest()[0]
+
+    def has_commit(self, tag: str) -> bool:
+        """True when a change with this tag was already committed."""
+        log = self._log()
+        return log is not None and not log.where(F.col("tag") == tag).isEmpty()
+
+    def read(self) -> DataFrame | None:
+        """The current snapshot, or None before the first commit."""
+        path = self._latest()[1]
+        return self.spark.read.parquet(path) if path else None
+
+    def _commit(self, rows: DataFrame, tag: str | None) -> DataFrame:
+        version = self.version() + 1
+        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        entry = self.spark.createDataFrame(
+            [(version, tag, path, datetime.datetime.now(datetime.timezone.utc))], LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        return self.spark.read.parquet(path)
+
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table; a replayed tag changes nothing."""
+        if tag is not None and self.has_commit(tag):
+            return self.read()
+        return self._commit(rows, tag)
+
+    def replace_groups(self, rows: DataFrame, group_cols: Sequence[str],
+                       groups: DataFrame | None = None, tag: str | None = None) -> DataFrame:
+        """Replace the stored rows of each listed group with ``rows``."""
+        if tag is not None and self.has_commit(tag):
+            return self.read()
+        return self._commit(replace_groups(self.read(), rows, group_cols, groups), tag)
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Insert ``rows`` or replace the stored rows with the same key.
+
+        ``rows`` must hold at most one row per key. The merge is one anti-join
+        on the key plus a union, written as a new snapshot.
+        """
+        if tag is not None and self.has_commit(tag):
+            return self.read()
+        current = self.read()
+        if current is None:
+            merged = rows
+        else:
+            kept = current.join(rows.select(*self.keys), self.keys, "left_anti")
+            merged = kept.unionByName(rows.select(*current.columns))
+        return self._commit(merged, tag)
+
+
+def replace_groups(current: DataFrame | None, rows: DataFrame, group_cols: Sequence[str],
+                   groups: DataFrame | None = None) -> DataFrame:
+    """Stored rows of groups not in ``groups`` (default: the groups present in
+    ``rows``) plus ``rows``: each listed group's rows are replaced wholesale."""
+    if current is None:
+        return rows
+    groups = groups if groups is not None else rows.select(*group_cols).distinct()
+    kept = current.join(groups.select(*group_cols), list(group_cols), "left_anti")
+    return kept.unionByName(rows.select(*current.columns))
+
+
+def upsert_by_key(current: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every new row plus every current row whose key has no new row."""
+    kept = current.join(new.select(*keys).distinct(), list(keys), "left_anti")
+    return kept.unionByName(new.select(*current.columns))
