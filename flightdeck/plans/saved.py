@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.operators.ranking import rank_small, top_k
-from flightdeck.operators.traffic import POPULARITY_ORDER
+from flightdeck.operators.traffic import popularity_order
 from flightdeck.sinks.keyed import KeyedTable
 from flightdeck.sources.saved import airport_counts, parse_counts
 from flightdeck.workspace import job_folder, read_table
@@ -20,7 +20,7 @@ def read_saved_counts(spark: SparkSession, tables: str) -> DataFrame:
 def top_airports_from_saved(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The k busiest airports of the saved counts, counts compared as numbers."""
     counts = airport_counts(read_saved_counts(spark, tables))
-    return top_k(counts, POPULARITY_ORDER, k).select(
+    return top_k(counts, popularity_order(), k).select(
         F.col("rank").cast("int"), "airport", "flights"
     )
 
@@ -29,7 +29,7 @@ def rank_saved_airports(spark: SparkSession, tables: str) -> DataFrame:
     """Every valid airport of the saved counts ranked, also written as
     'count airport' text lines for the distribution check."""
     counts = airport_counts(read_saved_counts(spark, tables))
-    ranked = rank_small(counts, POPULARITY_ORDER).select(
+    ranked = rank_small(counts, popularity_order()).select(
         F.col("rank").cast("int"), "flights", "airport"
     )
     out = job_folder(spark, "rank_saved_airports")

@@ -32,7 +32,7 @@ from flightdeck.functions.slots import am_or_pm
 from flightdeck.operators import delays
 from flightdeck.operators.best import BEST_COLUMNS, best_flights, in_year
 from flightdeck.operators.ranking import top_k
-from flightdeck.operators.traffic import POPULARITY_ORDER, airport_traffic
+from flightdeck.operators.traffic import airport_traffic, popularity_order
 from flightdeck.sinks.keyed import KeyedTable
 from flightdeck.sinks.topics import publish
 from flightdeck.sources import archives as archive_source
@@ -83,7 +83,7 @@ def top_airports_stream(records: DataFrame, target: str, checkpoint: str, k: int
     table = KeyedTable(records.sparkSession, target, ["airport"])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        top = top_k(df, POPULARITY_ORDER, k)
+        top = top_k(df, popularity_order(), k)
         table.replace(top.select(F.col("rank").cast("int"), "airport", "flights"),
                       tag=f"batch-{batch_id}")
 
