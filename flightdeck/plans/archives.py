@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.plans.ingest import write_flights
+from flightdeck.sources.lines import FLIGHTS_SCHEMA
 from flightdeck.sources import archives
 from flightdeck.workspace import job_folder, read_parquet_or_none, read_table
 
@@ -69,13 +70,16 @@ def ingest_archives(listing: DataFrame, target: str, members: str = "*.csv",
     new = listing
     if ledger is not None:
         new = listing.join(ledger.select(F.col("archive").alias("path")), "path", "left_anti")
+    if new.isEmpty():
+        return spark.createDataFrame([], FLIGHTS_SCHEMA)
     run = job_folder(spark, "archive_ingest_run")
     lines, report = extract_to(new, run, members, encoding)
     flights, counts = write_flights(lines, f"{run}/load")
     flights.withColumn("year", F.year("flight_date")) \
         .write.mode("append").partitionBy("year").parquet(f"{target}/flights")
     report.write.mode("append").parquet(f"{target}/reports")
-    spark.read.parquet(f"{run}/load/rejects").write.mode("append").parquet(f"{target}/rejects")
+    spark.read.schema("reason string, lines bigint").parquet(f"{run}/load/rejects") \
+        .write.mode("append").parquet(f"{target}/rejects")
     # The ledger is written last: a run that stops before this point is redone.
     report.select("archive").write.mode("append").parquet(f"{target}/ledger")
     return flights

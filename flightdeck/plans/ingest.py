@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.sources.lines import (
     FLIGHT_COLUMNS,
+    FLIGHTS_SCHEMA,
     REJECT_REASONS,
     normalize_lines,
     parse_lines,
@@ -38,7 +39,8 @@ def write_flights(lines: DataFrame, out: str) -> tuple[DataFrame, dict[str, int]
     spark.createDataFrame(
         [(r, n) for r, n in counts.items() if n > 0], "reason string, lines bigint"
     ).coalesce(1).write.parquet(f"{out}/rejects")
-    flights = spark.read.parquet(f"{out}/flights").select(*FLIGHT_COLUMNS)
+    flights = spark.read.schema(f"{FLIGHTS_SCHEMA}, year int").parquet(f"{out}/flights") \
+        .select(*FLIGHT_COLUMNS)
     return flights, counts
 
 

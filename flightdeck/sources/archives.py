@@ -117,9 +117,19 @@ def _expand(path: str, content: bytes, members: str, encoding: str) -> Iterator[
     yield {"archive": path, "kind": "archive", "failed": False, "message": None}
 
 
-def _extractor(members: str, encoding: str):
-    columns = ["archive", "kind", "member", "line_no", "line", "failed", "message"]
+COLUMNS = ["archive", "kind", "member", "line_no", "line", "failed", "message"]
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    """A batch of extraction rows with explicit column types, so that a column
+    that happens to be all null keeps its type."""
+    data = {c: pd.Series([r.get(c) for r in rows], dtype=object) for c in COLUMNS}
+    data["line_no"] = pd.array([r.get("line_no") for r in rows], dtype="Int64")
+    data["failed"] = pd.array([r.get("failed") for r in rows], dtype="boolean")
+    return pd.DataFrame(data, columns=COLUMNS)
 
+
+def _extractor(members: str, encoding: str):
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[dict] = []
         for batch in batches:
@@ -127,10 +137,10 @@ def _extractor(members: str, encoding: str):
                 for row in _expand(path, bytes(content), members, encoding):
                     rows.append(row)
                     if len(rows) >= BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=columns)
+                        yield _frame(rows)
                         rows = []
         if rows:
-            yield pd.DataFrame(rows, columns=columns)
+            yield _frame(rows)
 
     return extract
 

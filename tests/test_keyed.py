@@ -1,0 +1,18 @@
+from flightdeck.sinks.keyed import KeyedTable
+
+
+def test_upsert_replace_and_replay(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ["k"])
+    assert table.read() is None
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    table.upsert(first, tag="1")
+    table.upsert(spark.createDataFrame([("b", 20), ("c", 3)], "k string, v long"), tag="2")
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
+    table.upsert(spark.createDataFrame([("b", 99)], "k string, v long"), tag="2")
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
+    before = table.version()
+    table.upsert(spark.createDataFrame([("b", 20), ("c", 3)], "k string, v long"))
+    assert table.version() == before + 1
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
+    table.replace(spark.createDataFrame([("z", 0)], "k string, v long"), tag="3")
+    assert [tuple(r) for r in table.read().collect()] == [("z", 0)]
