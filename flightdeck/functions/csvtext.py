@@ -41,6 +41,19 @@ def unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
+def is_record_of(line: Column, raw: Column) -> Column:
+    """True when the fields found in a line (``raw_fields``) make up the whole
+    line again: the line is then one well-formed record. A malformed line has
+    text the field pattern skips, so it joins back shorter."""
+    return F.array_join(raw, ",") == line
+
+
+def fields_of(line: Column, raw: Column) -> Column:
+    """Field values from ``raw_fields`` of ``line``, quotes removed; null for a
+    malformed line."""
+    return F.when(is_record_of(line, raw), F.transform(raw, unquote))
+
+
 def fields(line: Column) -> Column:
     """Array of field values with quotes removed; null for a malformed line."""
     return F.when(is_record(line), F.transform(raw_fields(line), unquote))

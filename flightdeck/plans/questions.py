@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.operators import best as best_ops
+from flightdeck.functions.slots import am_or_pm, has_four_digit_time
 from flightdeck.operators import delays, traffic, trips
 from flightdeck.plans.ingest import ingest_flights
-from flightdeck.sources.lines import flights_from_lines
+from flightdeck.sources.lines import FLIGHTS_SQL, flights_from_lines
 from flightdeck.workspace import job_folder, read_table
 
 
@@ -177,33 +178,40 @@ def best_flights(spark: SparkSession, tables: str, year: int | None = None) -> D
 
 
 def _busiest_route_day(spark: SparkSession, tables: str):
-    """Parameters for the lookups: the busiest route and its busiest date."""
+    """Parameters for the lookups: the busiest route, and on it the date and
+    slot with the most flights that can be a best flight."""
     flights = _flights(spark, tables)
     route = busiest_route_from(flights, busiest_origin(flights))
     if route is None:
-        return "", "", datetime.date(1970, 1, 1)
+        return "", "", datetime.date(1970, 1, 1), "AM"
+    eligible = flights.where(
+        (F.col("origin") == route[0]) & (F.col("dest") == route[1])
+        & F.col("arr_delay").isNotNull() & has_four_digit_time(F.col("sched_dep"))
+    )
     row = (
-        flights.where((F.col("origin") == route[0]) & (F.col("dest") == route[1]))
-        .groupBy("flight_date").count()
-        .orderBy(F.col("count").desc(), F.col("flight_date").asc()).first()
+        eligible.groupBy("flight_date", am_or_pm(F.col("sched_dep")).alias("slot")).count()
+        .orderBy(F.col("count").desc(), F.col("flight_date").asc(), F.col("slot").asc()).first()
     )
-    return route[0], route[1], row["flight_date"]
+    if row is None:
+        return route[0], route[1], datetime.date(1970, 1, 1), "AM"
+    return route[0], route[1], row["flight_date"], row["slot"]
 
 
 def best_flight_on_day(spark: SparkSession, tables: str, origin: str | None = None,
                        dest: str | None = None, date=None) -> DataFrame:
     """Best flight of a whole day from origin to dest, AM winning a tie."""
     if origin is None or dest is None or date is None:
-        origin, dest, date = _busiest_route_day(spark, tables)
+        origin, dest, date, _ = _busiest_route_day(spark, tables)
     best = best_ops.best_flights(_flights(spark, tables))
     return best_ops.best_flight_on_day(best, origin, dest, date)
 
 
 def best_flight_in_slot(spark: SparkSession, tables: str, origin: str | None = None,
-                        dest: str | None = None, date=None, slot: str = "AM") -> DataFrame:
-    """Best flight from origin to dest on a date in one slot."""
-    if origin is None or dest is None or date is None:
-        origin, dest, date = _busiest_route_day(spark, tables)
+                        dest: str | None = None, date=None, slot: str | None = None) -> DataFrame:
+    """Best flight from origin to dest on a date in one slot (default: the
+    busiest route, date and slot)."""
+    if origin is None or dest is None or date is None or slot is None:
+        origin, dest, date, slot = _busiest_route_day(spark, tables)
     best = best_ops.best_flights(_flights(spark, tables))
     return best_ops.best_flight_in_slot(best, origin, dest, date, slot)
 
@@ -232,3 +240,120 @@ def trip_request_answers(spark: SparkSession, tables: str) -> DataFrame:
     best = _saved_best(spark, tables)
     requests = read_table(spark, tables, "trip_requests")
     return _save(trips.answer_trip_requests(requests, best), "trip_request_answers")
+
+
+# -- DuckDB SQL stating what the jobs return, over the raw table views ---------
+
+_WITH_FLIGHTS = f"WITH flights AS ({FLIGHTS_SQL})"
+
+
+def _rounded(metric: str) -> str:
+    """Two-decimal mean, halves away from zero, from the exact hundredths sum."""
+    s = f"sum(CAST(round({metric} * 100) AS BIGINT))"
+    n = f"count({metric})"
+    return (f"(CASE WHEN {s} < 0 THEN -((2 * abs({s}) + {n}) // (2 * {n})) "
+            f"ELSE (2 * abs({s}) + {n}) // (2 * {n}) END) / 100.0")
+
+
+AIRPORT_TRAFFIC_SQL = f"""{_WITH_FLIGHTS}
+SELECT airport, count(*) AS flights
+FROM (SELECT origin AS airport FROM flights UNION ALL SELECT dest FROM flights)
+GROUP BY airport"""
+
+TOP_AIRPORTS_SQL = f"""WITH traffic AS ({AIRPORT_TRAFFIC_SQL})
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, airport DESC) AS INT) AS rank, airport, flights
+FROM traffic ORDER BY flights DESC, airport DESC LIMIT 10"""
+
+RANK_AIRPORTS_SQL = f"""WITH traffic AS ({AIRPORT_TRAFFIC_SQL})
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, airport DESC) AS INT) AS rank, flights, airport
+FROM traffic"""
+
+RANK_AIRPORTS_COLLAPSED_SQL = f"""WITH traffic AS ({AIRPORT_TRAFFIC_SQL})
+SELECT CAST(row_number() OVER (ORDER BY flights DESC) AS INT) AS rank, flights, min(airport) AS airport
+FROM traffic GROUP BY flights"""
+
+CARRIER_ARRIVAL_DELAY_SQL = f"""{_WITH_FLIGHTS}
+SELECT carrier, {_rounded('arr_delay')} AS arr_delay
+FROM flights WHERE arr_delay IS NOT NULL GROUP BY carrier"""
+
+TOP_CARRIERS_BY_ARRIVAL_SQL = f"""WITH means AS ({CARRIER_ARRIVAL_DELAY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY arr_delay, carrier) AS INT) AS rank, carrier, arr_delay
+FROM means ORDER BY arr_delay, carrier LIMIT 10"""
+
+ORIGIN_CARRIER_DEPARTURE_DELAY_SQL = f"""{_WITH_FLIGHTS}
+SELECT origin AS airport, carrier, {_rounded('dep_delay')} AS dep_delay
+FROM flights WHERE dep_delay IS NOT NULL GROUP BY origin, carrier"""
+
+TOP_CARRIERS_BY_ORIGIN_SQL = f"""WITH means AS ({ORIGIN_CARRIER_DEPARTURE_DELAY_SQL})
+SELECT airport, carrier, dep_delay, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY airport ORDER BY dep_delay, carrier) AS INT) AS rank
+  FROM means) WHERE rank <= 10"""
+
+ROUTE_DEPARTURE_DELAY_SQL = f"""{_WITH_FLIGHTS}
+SELECT origin AS airport, dest AS airport_to, {_rounded('dep_delay')} AS dep_delay
+FROM flights WHERE dep_delay IS NOT NULL GROUP BY origin, dest"""
+
+TOP_DESTINATIONS_BY_ORIGIN_SQL = f"""WITH means AS ({ROUTE_DEPARTURE_DELAY_SQL})
+SELECT airport, airport_to, dep_delay, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY airport ORDER BY dep_delay, airport_to) AS INT) AS rank
+  FROM means) WHERE rank <= 10"""
+
+ROUTE_ARRIVAL_DELAY_SQL = f"""{_WITH_FLIGHTS}
+SELECT origin AS airport, dest AS airport_to, {_rounded('arr_delay')} AS arr_delay
+FROM flights WHERE arr_delay IS NOT NULL GROUP BY origin, dest"""
+
+_BUSIEST_ORIGIN = """(SELECT origin FROM flights GROUP BY origin
+                      ORDER BY count(*) DESC, origin LIMIT 1)"""
+
+TOP_CARRIERS_AT_ORIGIN_SQL = f"""{_WITH_FLIGHTS}, means AS (
+  SELECT origin AS airport, carrier, {_rounded('dep_delay')} AS dep_delay
+  FROM flights WHERE dep_delay IS NOT NULL GROUP BY origin, carrier)
+SELECT airport, carrier, dep_delay,
+       CAST(row_number() OVER (ORDER BY dep_delay, carrier) AS INT) AS rank
+FROM means WHERE airport = {_BUSIEST_ORIGIN}
+ORDER BY dep_delay, carrier LIMIT 10"""
+
+TOP_DESTINATIONS_FROM_ORIGIN_SQL = f"""{_WITH_FLIGHTS}, means AS (
+  SELECT origin AS airport, dest AS airport_to, {_rounded('dep_delay')} AS dep_delay
+  FROM flights WHERE dep_delay IS NOT NULL GROUP BY origin, dest)
+SELECT airport, airport_to, dep_delay,
+       CAST(row_number() OVER (ORDER BY dep_delay, airport_to) AS INT) AS rank
+FROM means WHERE airport = {_BUSIEST_ORIGIN}
+ORDER BY dep_delay, airport_to LIMIT 10"""
+
+BEST_FLIGHTS_SQL = f"""{_WITH_FLIGHTS}, eligible AS (
+  SELECT origin AS airport_from, dest AS airport_to, flight_date AS given_date,
+         CASE WHEN CAST(sched_dep[1:2] AS INT) < 12 THEN 'AM' ELSE 'PM' END AS am_or_pm,
+         carrier, flight_num, sched_dep[1:2] || ':' || sched_dep[3:4] AS departure_time, arr_delay
+  FROM flights
+  WHERE arr_delay IS NOT NULL AND regexp_full_match(sched_dep, '[0-9]{{4}}'))
+SELECT airport_from, airport_to, given_date, am_or_pm, carrier, flight_num, departure_time, arr_delay
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY airport_from, airport_to, given_date, am_or_pm
+        ORDER BY arr_delay, carrier NULLS LAST, flight_num NULLS LAST, departure_time) AS pick
+      FROM eligible)
+WHERE pick = 1"""
+
+TWO_LEG_TRIPS_SQL = f"""WITH best AS ({BEST_FLIGHTS_SQL})
+SELECT a.airport_from AS origin, a.airport_to AS via, b.airport_to AS dest,
+       a.given_date AS first_date, a.carrier AS first_carrier, a.flight_num AS first_flight_num,
+       a.departure_time AS first_departure_time, a.arr_delay AS first_arr_delay,
+       b.given_date AS second_date, b.carrier AS second_carrier, b.flight_num AS second_flight_num,
+       b.departure_time AS second_departure_time, b.arr_delay AS second_arr_delay,
+       a.arr_delay + b.arr_delay AS total_arr_delay
+FROM best a JOIN best b
+  ON b.airport_from = a.airport_to AND b.given_date = a.given_date + INTERVAL 2 DAY
+WHERE a.am_or_pm = 'AM' AND b.am_or_pm = 'PM'"""
+
+TRIP_REQUEST_ANSWERS_SQL = f"""WITH best AS ({BEST_FLIGHTS_SQL})
+SELECT r.request_id, a.airport_from AS origin, a.airport_to AS via, b.airport_to AS dest,
+       a.given_date AS first_date, a.carrier AS first_carrier, a.flight_num AS first_flight_num,
+       a.departure_time AS first_departure_time, a.arr_delay AS first_arr_delay,
+       b.given_date AS second_date, b.carrier AS second_carrier, b.flight_num AS second_flight_num,
+       b.departure_time AS second_departure_time, b.arr_delay AS second_arr_delay,
+       a.arr_delay + b.arr_delay AS total_arr_delay
+FROM trip_requests r
+JOIN best a ON a.airport_from = r.origin AND a.airport_to = r.via
+           AND a.given_date = r.start_date AND a.am_or_pm = 'AM'
+JOIN best b ON b.airport_from = r.via AND b.airport_to = r.dest
+           AND b.given_date = r.start_date + r.gap_days AND b.am_or_pm = 'PM'"""

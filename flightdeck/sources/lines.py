@@ -70,28 +70,34 @@ def _reject_reason(f: Column, layout: Layout) -> Column:
 def parse_lines(lines: DataFrame, line_col: str = "line", layout: Layout = ONTIME_LAYOUT,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Every raw line with its flight columns and ``reject_reason`` (null when
-    the line is kept). Columns named in ``keep`` are carried along."""
+    the line is kept). Columns named in ``keep`` are carried along.
+
+    The line is tokenised once, in its own projection. The typed row is then
+    produced by an ``inline`` generator, which keeps a later filter on
+    ``reject_reason`` from being rewritten in terms of the tokeniser and so
+    evaluating the regular expression again for every column it reads.
+    """
+    tokens = lines.select(*keep, F.col(line_col).alias("_line"),
+                          csvtext.raw_fields(F.col(line_col)).alias("_raw"))
+    split = tokens.select(*keep, csvtext.fields_of(F.col("_line"), F.col("_raw")).alias("_fields"))
     f = F.col("_fields")
     text = {
         name: empty_to_null(F.get(f, getattr(layout, name)))
         for name in ("origin", "dest", "carrier", "flight_num", "sched_dep", "dep_time")
     }
-    return (
-        lines.select(*keep, csvtext.fields(F.col(line_col)).alias("_fields"))
-        .select(
-            *keep,
-            text["origin"].alias("origin"),
-            text["dest"].alias("dest"),
-            to_date_strict(F.get(f, layout.flight_date)).alias("flight_date"),
-            text["carrier"].alias("carrier"),
-            text["flight_num"].alias("flight_num"),
-            text["sched_dep"].alias("sched_dep"),
-            text["dep_time"].alias("dep_time"),
-            to_double_or_null(empty_to_null(F.get(f, layout.dep_delay))).alias("dep_delay"),
-            to_double_or_null(empty_to_null(F.get(f, layout.arr_delay))).alias("arr_delay"),
-            _reject_reason(f, layout).alias("reject_reason"),
-        )
+    row = F.struct(
+        text["origin"].alias("origin"),
+        text["dest"].alias("dest"),
+        to_date_strict(F.get(f, layout.flight_date)).alias("flight_date"),
+        text["carrier"].alias("carrier"),
+        text["flight_num"].alias("flight_num"),
+        text["sched_dep"].alias("sched_dep"),
+        text["dep_time"].alias("dep_time"),
+        to_double_or_null(empty_to_null(F.get(f, layout.dep_delay))).alias("dep_delay"),
+        to_double_or_null(empty_to_null(F.get(f, layout.arr_delay))).alias("arr_delay"),
+        _reject_reason(f, layout).alias("reject_reason"),
     )
+    return split.select(*keep, F.inline(F.array(row)))
 
 
 def flights_from_lines(lines: DataFrame, line_col: str = "line",
@@ -126,3 +132,44 @@ def reject_metrics(parsed: DataFrame) -> list[Column]:
 def normalize_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines re-written with minimal CSV quoting; malformed lines unchanged."""
     return lines.withColumn(line_col, csvtext.rewrite_minimal(F.col(line_col)))
+
+
+# DuckDB SQL for the flights table over a view ``ontime_lines``: the same
+# record rules, with RE2 regular expressions, as an independent check.
+_SQL_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+PARSED_LINES_SQL = f"""
+SELECT CASE WHEN regexp_full_match(line, '(?:{_SQL_FIELD})(?:,(?:{_SQL_FIELD}))*')
+            THEN list_transform(regexp_extract_all(',' || line, ',({_SQL_FIELD})', 1),
+                                lambda x: CASE WHEN starts_with(x, '"')
+                                          THEN replace(x[2:-2], '""', '"') ELSE x END)
+       END AS f
+FROM ontime_lines
+"""
+CLASSIFIED_LINES_SQL = f"""
+SELECT f,
+       CASE WHEN f IS NULL OR len(f) < 37 THEN 'malformed'
+            WHEN f[1] = 'Year' THEN 'header'
+            WHEN NOT coalesce(regexp_full_match(f[12], '[A-Z0-9]{{3}}')
+                              AND regexp_full_match(f[18], '[A-Z0-9]{{3}}'), false)
+                 THEN 'bad_airport'
+            WHEN NOT coalesce(regexp_full_match(f[6], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), false)
+                 OR try_strptime(f[6], '%Y-%m-%d') IS NULL THEN 'bad_date'
+       END AS reason
+FROM ({PARSED_LINES_SQL})
+"""
+FLIGHTS_SQL = f"""
+SELECT nullif(f[12], '') AS origin, nullif(f[18], '') AS dest,
+       TRY_CAST(f[6] AS DATE) AS flight_date, nullif(f[9], '') AS carrier,
+       nullif(f[11], '') AS flight_num, nullif(f[24], '') AS sched_dep,
+       nullif(f[25], '') AS dep_time,
+       CASE WHEN isnan(TRY_CAST(f[26] AS DOUBLE)) THEN NULL ELSE TRY_CAST(f[26] AS DOUBLE) END
+           AS dep_delay,
+       CASE WHEN isnan(TRY_CAST(f[37] AS DOUBLE)) THEN NULL ELSE TRY_CAST(f[37] AS DOUBLE) END
+           AS arr_delay
+FROM ({CLASSIFIED_LINES_SQL})
+WHERE reason IS NULL
+"""
+REJECT_COUNTS_SQL = f"""
+SELECT reason, count(*) AS lines FROM ({CLASSIFIED_LINES_SQL})
+WHERE reason IS NOT NULL GROUP BY reason
+"""
