@@ -72,10 +72,14 @@ class KeyedTable:
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
         return self.spark.read.parquet(path)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table; a replayed tag changes nothing."""
+    def replace(self, rows: DataFrame, tag: str | None = None,
+                skip_empty: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table; a replayed tag changes nothing, and
+        with ``skip_empty`` an empty ``rows`` leaves the table as it is."""
         if tag is not None and self.has_commit(tag):
             return self.read()
+        if skip_empty and rows.isEmpty():
+            return self.read()
         return self._commit(rows, tag)
 
     def replace_groups(self, rows: DataFrame, group_cols: Sequence[str],

@@ -110,6 +110,15 @@ def flights_from_lines(lines: DataFrame, line_col: str = "line",
     )
 
 
+def read_flights(spark, path: str, layout: Layout = ONTIME_LAYOUT) -> DataFrame:
+    """Flights from raw CSV files in a folder or glob, read as text lines.
+
+    Reading lines (not ``read.csv``) keeps every row, so malformed lines are
+    counted by :func:`reject_counts` instead of vanishing."""
+    return flights_from_lines(spark.read.text(path).withColumnRenamed("value", "line"),
+                              "line", layout)
+
+
 def reject_counts(lines: DataFrame, line_col: str = "line",
                   layout: Layout = ONTIME_LAYOUT) -> DataFrame:
     """Number of dropped raw lines per reason, one row per reason that occurs."""

@@ -38,3 +38,16 @@ def airport_counts(parsed: DataFrame) -> DataFrame:
         .select(F.col("key").alias("airport"), "flights")
         .distinct()
     )
+
+
+def parse_results(saved: DataFrame, names: list[str], number: str | None = None,
+                  number_type: str = "double") -> DataFrame:
+    """Saved result lines ('KEY FIELDS<TAB>VALUE', fields separated by any
+    whitespace) as named columns; ``number`` names the column to convert,
+    null when it does not parse. Lines with another field count are dropped."""
+    parts = F.split(F.trim(F.col("line")), r"\s+")
+    cols = []
+    for i, name in enumerate(names):
+        raw = F.get(parts, i)
+        cols.append((raw.try_cast(number_type) if name == number else raw).alias(name))
+    return saved.where(F.size(parts) == len(names)).select(*cols)

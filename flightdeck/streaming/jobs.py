@@ -21,6 +21,7 @@ to keep a job running.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from flightdeck.functions.slots import am_or_pm
 from flightdeck.operators import delays
 from flightdeck.operators.best import BEST_COLUMNS, best_flights, in_year
 from flightdeck.operators.ranking import top_k
+from flightdeck.operators.watch import filter_keys
 from flightdeck.operators.traffic import airport_traffic, popularity_order
 from flightdeck.sinks.keyed import KeyedTable
 from flightdeck.sinks.topics import publish
@@ -66,11 +68,7 @@ def finish(query: StreamingQuery) -> None:
 def _watched(df: DataFrame, spark: SparkSession, values: Sequence | None,
              columns: Sequence[str]) -> DataFrame:
     """Keep rows on a watch list, before any state is kept for them."""
-    if values is None:
-        return df
-    rows = [tuple(v) if isinstance(v, (tuple, list)) else (v,) for v in values]
-    keys = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
-    return df.join(F.broadcast(keys), list(columns), "left_semi")
+    return filter_keys(df, values, columns)
 
 
 # -- running rankings -------------------------------------------------------------
@@ -167,16 +165,13 @@ def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
     spark = records.sparkSession
     flights = in_year(decode_flights(records).select(*FLIGHT_COLUMNS), year)
     if keys is not None:
-        rows = [(a, b, str(d), s) for a, b, d, s in keys]
-        watch = spark.createDataFrame(
-            rows, "origin string, dest string, flight_date string, _slot string"
-        ).withColumn("flight_date", F.col("flight_date").cast("date"))
         # Filter the flights before the aggregate, so unwatched keys keep no state.
-        flights = (
-            flights.withColumn("_slot", am_or_pm(F.col("sched_dep")))
-            .join(F.broadcast(watch), ["origin", "dest", "flight_date", "_slot"], "left_semi")
-            .drop("_slot")
-        )
+        flights = filter_keys(
+            flights.withColumn("_slot", am_or_pm(F.col("sched_dep"))),
+            [(a, b, d if isinstance(d, datetime.date) else datetime.date.fromisoformat(str(d)), s)
+             for a, b, d, s in keys],
+            ["origin", "dest", "flight_date", "_slot"], ["string", "string", "date", "string"],
+        ).drop("_slot")
     best = best_flights(flights)
     table = KeyedTable(spark, target, BEST_KEY)
 
@@ -377,3 +372,16 @@ def latest_store_stream(records: DataFrame, topic: str, names: list[str], number
         table.replace(merged, tag=tag)
 
     return start(parsed, on_batch, checkpoint, "append", trigger)
+
+
+def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Lines of new text files appearing in a folder, as a stream of ``line``."""
+    return (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+            .withColumnRenamed("value", "line"))
+
+
+def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """New ZIP archives appearing under a landing folder, as a listing stream."""
+    return (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zip")
+            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
+            .load(folder).withColumnRenamed("modificationTime", "modification_time"))
