@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.plans.ingest import write_flights
+from flightdeck.sources.lines import FLIGHT_COLUMNS as FLIGHTS_SCHEMA_COLUMNS
 from flightdeck.sources.lines import FLIGHTS_SCHEMA
 from flightdeck.sources import archives
 from flightdeck.workspace import job_folder, read_parquet_or_none, read_table
@@ -60,10 +61,13 @@ def ingest_archives(listing: DataFrame, target: str, members: str = "*.csv",
                     encoding: str = "utf-8") -> DataFrame:
     """Load the archives of a listing that ``target`` has not loaded yet.
 
-    ``target`` keeps a flights table partitioned by year, the per-archive
-    reports, the reject counts and a ledger of loaded archive paths. Archives
-    already in the ledger are skipped, so running again over the same landing
-    folder adds nothing. Returns the flights added by this run.
+    ``target`` keeps a flights table partitioned by load run and year, the
+    per-archive reports, the reject counts and a ledger of loaded archives.
+    A run writes everything into its own ``run=<id>`` folders and commits by
+    appending its archives to the ledger last; readers
+    (:func:`loaded_flights`) only see committed runs. Archives already in the
+    ledger are skipped, so running again adds nothing, and a run that stopped
+    before committing is simply redone. Returns the flights added by this run.
     """
     spark = listing.sparkSession
     ledger = read_parquet_or_none(spark, f"{target}/ledger")
@@ -72,17 +76,29 @@ def ingest_archives(listing: DataFrame, target: str, members: str = "*.csv",
         new = listing.join(ledger.select(F.col("archive").alias("path")), "path", "left_anti")
     if new.isEmpty():
         return spark.createDataFrame([], FLIGHTS_SCHEMA)
-    run = job_folder(spark, "archive_ingest_run")
-    lines, report = extract_to(new, run, members, encoding)
-    flights, counts = write_flights(lines, f"{run}/load")
+    work = job_folder(spark, "archive_ingest_run")
+    run = work.rsplit("/", 1)[-1]
+    lines, report = extract_to(new, work, members, encoding)
+    flights, _ = write_flights(lines, f"{work}/load")
     flights.withColumn("year", F.year("flight_date")) \
-        .write.mode("append").partitionBy("year").parquet(f"{target}/flights")
-    report.write.mode("append").parquet(f"{target}/reports")
-    spark.read.schema("reason string, lines bigint").parquet(f"{run}/load/rejects") \
-        .write.mode("append").parquet(f"{target}/rejects")
-    # The ledger is written last: a run that stops before this point is redone.
-    report.select("archive").write.mode("append").parquet(f"{target}/ledger")
-    return flights
+        .write.partitionBy("year").parquet(f"{target}/flights/run={run}")
+    report.write.parquet(f"{target}/reports/run={run}")
+    spark.read.schema("reason string, lines bigint").parquet(f"{work}/load/rejects") \
+        .write.parquet(f"{target}/rejects/run={run}")
+    report.select("archive", F.lit(run).alias("run")) \
+        .write.mode("append").parquet(f"{target}/ledger")
+    return spark.read.schema(f"{FLIGHTS_SCHEMA}, year int") \
+        .parquet(f"{target}/flights/run={run}").select(*FLIGHTS_SCHEMA_COLUMNS)
+
+
+def loaded_flights(spark: SparkSession, target: str) -> DataFrame:
+    """All flights of committed ingest runs in ``target``."""
+    ledger = read_parquet_or_none(spark, f"{target}/ledger")
+    if ledger is None:
+        return spark.createDataFrame([], FLIGHTS_SCHEMA)
+    runs = ledger.select("run").distinct()
+    flights = spark.read.parquet(f"{target}/flights")
+    return flights.join(runs, "run", "left_semi").select(*FLIGHTS_SCHEMA_COLUMNS)
 
 
 def archive_to_flights(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,7 @@ import io
 import os
 import zipfile
 
-from flightdeck.plans.archives import extract_to, ingest_archives
+from flightdeck.plans.archives import extract_to, ingest_archives, loaded_flights
 from flightdeck.sources.archives import list_archives, read_landing
 
 HEADER = ("Year,Quarter,Month,DayofMonth,DayOfWeek,FlightDate,UniqueCarrier,AirlineID,Carrier,TailNum,"
@@ -78,4 +78,4 @@ def test_latin1_and_rerun_adds_nothing(spark, scratch):
         ("AAA", "BBB"), ("BBB", "CCC"), ("CCC", "DDD"), ("DDD", "AAA")]
     again = ingest_archives(listing, target)
     assert again.count() == 0
-    assert spark.read.parquet(f"{target}/flights").count() == 4
+    assert loaded_flights(spark, target).count() == 4
