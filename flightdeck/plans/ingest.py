@@ -66,16 +66,13 @@ def flight_reject_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def normalize_csv_members(spark: SparkSession, tables: str) -> DataFrame:
     """Raw lines re-written as UTF-8 with minimal quoting, one output folder
-    per archive member; no row or field is dropped."""
+    per archive member; no row or field is dropped.
+
+    Each member's folder holds the part files of the tasks that read its
+    lines, so a very large member is still written by many tasks at once."""
     out = job_folder(spark, "normalize_csv_members")
     lines = read_table(spark, tables, "ontime_lines")
     normalize_lines(lines).select("archive", "member", "line").write.parquet(f"{out}/table")
     table = spark.read.parquet(f"{out}/table")
-    # One text output per member: cluster each member's lines into one task.
-    (
-        table.repartition("archive", "member")
-        .write.partitionBy("archive", "member")
-        .option("encoding", "UTF-8")
-        .text(f"{out}/csv")
-    )
+    table.write.partitionBy("archive", "member").option("encoding", "UTF-8").text(f"{out}/csv")
     return table
