@@ -104,3 +104,8 @@ def loaded_flights(spark: SparkSession, target: str) -> DataFrame:
 def archive_to_flights(spark: SparkSession, tables: str) -> DataFrame:
     """New archives of the landing listing to a cleaned flights table."""
     return ingest_archives(_listing(spark, tables), job_folder(spark, "archive_to_flights"))
+
+
+# DuckDB SQL for the archive listing over a view ``ontime_archives``.
+LIST_ARCHIVES_SQL = """
+SELECT path, length FROM ontime_archives WHERE suffix(path, '.zip') AND length > 0"""

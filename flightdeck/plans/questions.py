@@ -357,3 +357,52 @@ JOIN best a ON a.airport_from = r.origin AND a.airport_to = r.via
            AND a.given_date = r.start_date AND a.am_or_pm = 'AM'
 JOIN best b ON b.airport_from = r.via AND b.airport_to = r.dest
            AND b.given_date = r.start_date + r.gap_days AND b.am_or_pm = 'PM'"""
+
+_DAY_BEST = f"""WITH best AS ({BEST_FLIGHTS_SQL}),
+day AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY airport_from, airport_to, given_date
+                               ORDER BY arr_delay, am_or_pm) AS pick FROM best) WHERE pick = 1)"""
+
+TWO_LEG_TRIPS_DAILY_BEST_SQL = f"""{_DAY_BEST}
+SELECT a.airport_from AS origin, a.airport_to AS via, b.airport_to AS dest,
+       a.given_date AS first_date, a.am_or_pm AS first_slot, a.carrier AS first_carrier,
+       a.flight_num AS first_flight_num, a.departure_time AS first_departure_time,
+       a.arr_delay AS first_arr_delay, b.given_date AS second_date, b.am_or_pm AS second_slot,
+       b.carrier AS second_carrier, b.flight_num AS second_flight_num,
+       b.departure_time AS second_departure_time, b.arr_delay AS second_arr_delay,
+       a.arr_delay + b.arr_delay AS total_arr_delay
+FROM day a JOIN day b
+  ON b.airport_from = a.airport_to AND b.given_date = a.given_date + INTERVAL 2 DAY"""
+
+_BUSIEST_ROUTE = f"""busiest AS (SELECT {_BUSIEST_ORIGIN} AS o),
+route AS (SELECT f.origin, f.dest FROM flights f, busiest
+          WHERE f.origin = busiest.o GROUP BY f.origin, f.dest
+          ORDER BY count(*) DESC, f.dest LIMIT 1)"""
+
+ROUTE_ARRIVAL_LOOKUP_SQL = f"""{_WITH_FLIGHTS}, {_BUSIEST_ROUTE}
+SELECT m.origin AS airport, m.dest AS airport_to, {_rounded('m.arr_delay')} AS arr_delay
+FROM flights m JOIN route r ON m.origin = r.origin AND m.dest = r.dest
+WHERE m.arr_delay IS NOT NULL GROUP BY m.origin, m.dest"""
+
+_LOOKUP_KEY = f"""{_BUSIEST_ROUTE},
+lookup AS (
+  SELECT f.origin, f.dest, f.flight_date,
+         CASE WHEN CAST(f.sched_dep[1:2] AS INT) < 12 THEN 'AM' ELSE 'PM' END AS slot
+  FROM flights f JOIN route r ON f.origin = r.origin AND f.dest = r.dest
+  WHERE f.arr_delay IS NOT NULL AND regexp_full_match(f.sched_dep, '[0-9]{{4}}')
+  GROUP BY ALL ORDER BY count(*) DESC, f.flight_date, slot LIMIT 1)"""
+
+BEST_FLIGHT_IN_SLOT_SQL = f"""{_WITH_FLIGHTS}, {_LOOKUP_KEY},
+best AS ({BEST_FLIGHTS_SQL.replace(_WITH_FLIGHTS + ", ", "WITH ", 1)})
+SELECT b.* FROM best b JOIN lookup k
+  ON b.airport_from = k.origin AND b.airport_to = k.dest AND b.given_date = k.flight_date
+ AND b.am_or_pm = k.slot"""
+
+BEST_FLIGHT_ON_DAY_SQL = f"""{_WITH_FLIGHTS}, {_LOOKUP_KEY},
+best AS ({BEST_FLIGHTS_SQL.replace(_WITH_FLIGHTS + ", ", "WITH ", 1)})
+SELECT airport_from, airport_to, given_date, am_or_pm, carrier, flight_num, departure_time,
+       arr_delay
+FROM (SELECT b.*, row_number() OVER (ORDER BY b.arr_delay, b.am_or_pm) AS pick
+      FROM best b JOIN lookup k
+        ON b.airport_from = k.origin AND b.airport_to = k.dest AND b.given_date = k.flight_date)
+WHERE pick = 1"""

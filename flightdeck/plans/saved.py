@@ -48,3 +48,29 @@ def load_saved_counts_table(spark: SparkSession, tables: str) -> DataFrame:
     one_per_key = counts.groupBy("airport").agg(F.max("flights").alias("flights"))
     table = KeyedTable(spark, job_folder(spark, "saved_counts_table"), ["airport"])
     return table.upsert(one_per_key)
+
+
+# -- DuckDB SQL stating what the jobs return, over a view ``saved_counts`` -----
+
+READ_SAVED_COUNTS_SQL = """
+SELECT file,
+       CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1)
+            ELSE line END AS key,
+       CASE WHEN strpos(line, chr(9)) > 0
+                 AND regexp_full_match(substr(line, strpos(line, chr(9)) + 1), '[0-9]+')
+            THEN TRY_CAST(substr(line, strpos(line, chr(9)) + 1) AS BIGINT) END AS flights
+FROM saved_counts"""
+
+_VALID_SAVED = f"""SELECT DISTINCT key AS airport, flights FROM ({READ_SAVED_COUNTS_SQL})
+WHERE regexp_full_match(key, '[A-Z0-9]{{3}}') AND flights IS NOT NULL"""
+
+TOP_AIRPORTS_FROM_SAVED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, airport DESC) AS INT) AS rank, airport, flights
+FROM ({_VALID_SAVED}) ORDER BY flights DESC, airport DESC LIMIT 10"""
+
+RANK_SAVED_AIRPORTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, airport DESC) AS INT) AS rank, flights, airport
+FROM ({_VALID_SAVED})"""
+
+LOAD_SAVED_COUNTS_TABLE_SQL = f"""
+SELECT airport, max(flights) AS flights FROM ({_VALID_SAVED}) GROUP BY airport"""

@@ -74,3 +74,36 @@ def decode_results(records: DataFrame, topic: str, names: list[str],
         .select("partition", "offset", "timestamp", *cols)
         .where(F.col(number).isNotNull())
     )
+
+
+# DuckDB SQL for the decoded flight messages over a view ``feed_records``.
+DECODED_FLIGHTS_SQL = """
+SELECT partition, "offset",
+       nullif(p[1], '') AS origin, nullif(p[2], '') AS dest, TRY_CAST(p[3] AS DATE) AS flight_date,
+       nullif(p[4], '') AS carrier, nullif(p[5], '') AS flight_num, nullif(p[6], '') AS sched_dep,
+       nullif(p[7], '') AS dep_time,
+       CASE WHEN isnan(TRY_CAST(p[8] AS DOUBLE)) THEN NULL ELSE TRY_CAST(p[8] AS DOUBLE) END
+           AS dep_delay,
+       CASE WHEN isnan(TRY_CAST(p[9] AS DOUBLE)) THEN NULL ELSE TRY_CAST(p[9] AS DOUBLE) END
+           AS arr_delay
+FROM (SELECT partition, "offset", string_split(decode(value), ' ') AS p
+      FROM feed_records WHERE topic = 'ontime_flights')
+WHERE len(p) = 9 AND regexp_full_match(p[1], '[A-Z0-9]{3}')
+  AND regexp_full_match(p[2], '[A-Z0-9]{3}')
+  AND regexp_full_match(p[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(p[3] AS DATE) IS NOT NULL
+"""
+
+
+def result_messages_sql(topic: str, names: list[str], number: str) -> str:
+    """DuckDB SQL for parsed result messages of one topic, with timestamp and offset."""
+    cols = ", ".join(
+        (f"TRY_CAST(p[{i + 1}] AS DOUBLE) AS {n}" if n == number else f"p[{i + 1}] AS {n}")
+        for i, n in enumerate(names)
+    )
+    return f"""
+SELECT {cols}, timestamp, "offset" FROM (
+  SELECT string_split(decode(value), ' ') AS p, timestamp, "offset"
+  FROM feed_records WHERE topic = '{topic}')
+WHERE len(p) = {len(names)} AND TRY_CAST(p[{names.index(number) + 1}] AS DOUBLE) IS NOT NULL
+  AND NOT isnan(TRY_CAST(p[{names.index(number) + 1}] AS DOUBLE))
+"""

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.values import to_date_strict
+from flightdeck.plans.messages import PUBLISH_FLIGHT_MESSAGES_SQL
 from flightdeck.plans.serving import BEST_STORE_SCHEMA, one_row_per_key
+from flightdeck.sources.topics import DECODED_FLIGHTS_SQL, result_messages_sql
 from flightdeck.sinks.keyed import KeyedTable
 from flightdeck.streaming import jobs
 from flightdeck.workspace import job_folder, read_parquet_or_none, table_path
@@ -232,3 +234,106 @@ def store_best_flights(spark: SparkSession, tables: str) -> DataFrame:
                                                  jobs.BEST_KEY, t, c,
                                                  convert=_best_message_types),
         jobs.BEST_KEY, BEST_SCHEMA)
+
+
+# -- DuckDB SQL for the final results of the stream jobs -----------------------
+
+_DECODED = f"WITH decoded AS ({DECODED_FLIGHTS_SQL})"
+
+STREAM_TOP_AIRPORTS_SQL = f"""{_DECODED}, traffic AS (
+  SELECT airport, count(*) AS flights
+  FROM (SELECT origin AS airport FROM decoded UNION ALL SELECT dest FROM decoded)
+  GROUP BY airport)
+SELECT CAST(row_number() OVER (ORDER BY flights DESC, airport DESC) AS INT) AS rank, airport, flights
+FROM traffic ORDER BY flights DESC, airport DESC LIMIT 10"""
+
+STREAM_TOP_CARRIERS_SQL = f"""{_DECODED}, means AS (
+  SELECT carrier, avg(arr_delay) AS arr_delay, count(*) AS flights
+  FROM decoded WHERE arr_delay IS NOT NULL GROUP BY carrier)
+SELECT CAST(row_number() OVER (ORDER BY arr_delay, carrier) AS INT) AS rank, carrier, arr_delay,
+       flights
+FROM means ORDER BY arr_delay, carrier LIMIT 10"""
+
+STREAM_TOP_CARRIERS_BY_ORIGIN_SQL = f"""{_DECODED}, means AS (
+  SELECT origin AS airport, carrier, avg(dep_delay) AS dep_delay
+  FROM decoded WHERE dep_delay IS NOT NULL GROUP BY origin, carrier)
+SELECT airport, carrier, dep_delay, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY airport ORDER BY dep_delay, carrier) AS INT)
+         AS rank FROM means) WHERE rank <= 10"""
+
+STREAM_TOP_DESTINATIONS_BY_ORIGIN_SQL = f"""{_DECODED}, means AS (
+  SELECT origin AS airport, dest AS airport_to, avg(dep_delay) AS dep_delay
+  FROM decoded WHERE dep_delay IS NOT NULL GROUP BY origin, dest)
+SELECT airport, airport_to, dep_delay, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY airport ORDER BY dep_delay, airport_to) AS INT)
+         AS rank FROM means) WHERE rank <= 10"""
+
+STREAM_ROUTE_ARRIVAL_DELAY_SQL = f"""{_DECODED}
+SELECT origin AS airport, dest AS airport_to, avg(arr_delay) AS arr_delay
+FROM decoded WHERE arr_delay IS NOT NULL GROUP BY origin, dest"""
+
+_STREAM_BEST = f"""{_DECODED}, eligible AS (
+  SELECT origin AS airport_from, dest AS airport_to, flight_date AS given_date,
+         CASE WHEN CAST(sched_dep[1:2] AS INT) < 12 THEN 'AM' ELSE 'PM' END AS am_or_pm,
+         carrier, flight_num, sched_dep[1:2] || ':' || sched_dep[3:4] AS departure_time, arr_delay
+  FROM decoded WHERE arr_delay IS NOT NULL AND regexp_full_match(sched_dep, '[0-9]{{4}}')),
+streamed AS (
+  SELECT airport_from, airport_to, given_date, am_or_pm, carrier, flight_num, departure_time,
+         arr_delay
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY airport_from, airport_to, given_date, am_or_pm
+          ORDER BY arr_delay, carrier NULLS LAST, flight_num NULLS LAST, departure_time) AS pick
+        FROM eligible) WHERE pick = 1)"""
+
+STREAM_BEST_FLIGHTS_SQL = f"""{_STREAM_BEST}
+SELECT * FROM streamed"""
+
+STREAM_UPSERT_BEST_FLIGHT_STORE_SQL = f"""{_STREAM_BEST},
+new AS (SELECT airport_from, airport_to, given_date, am_or_pm, carrier, flight_num,
+               departure_time, CAST(arr_delay AS DECIMAL(12, 2)) AS arr_delay
+        FROM streamed WHERE given_date BETWEEN DATE '2008-01-01' AND DATE '2008-12-31'),
+stored AS (SELECT DISTINCT airport_from, airport_to, given_date, am_or_pm, carrier, flight_num,
+                  departure_time, arr_delay FROM best_flight_store)
+SELECT * FROM new
+UNION ALL
+SELECT s.* FROM stored s ANTI JOIN new n
+  ON s.airport_from = n.airport_from AND s.airport_to = n.airport_to
+ AND s.given_date = n.given_date AND s.am_or_pm = n.am_or_pm"""
+
+STREAM_INGEST_LINES_SQL = PUBLISH_FLIGHT_MESSAGES_SQL
+
+
+def _newest_snapshot_sql(topic: str, names: list[str], number: str) -> str:
+    parsed = result_messages_sql(topic, names, number)
+    return f"""WITH parsed AS ({parsed})
+SELECT {", ".join(names)} FROM parsed
+WHERE timestamp = (SELECT max(timestamp) FROM parsed)"""
+
+
+def _latest_per_key_sql(topic: str, names: list[str], number: str, keys: list[str],
+                        convert: str = "") -> str:
+    parsed = result_messages_sql(topic, names, number)
+    return f"""WITH parsed AS ({parsed}), typed AS (SELECT * {convert} FROM parsed)
+SELECT {", ".join(names)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)}
+                               ORDER BY timestamp DESC, "offset" DESC) AS pick FROM typed)
+WHERE pick = 1"""
+
+
+STORE_CARRIER_DEPARTURE_TOPK_SQL = _newest_snapshot_sql(
+    "carrier_departure_top", ["airport", "carrier", "dep_delay"], "dep_delay")
+
+STORE_DESTINATION_DEPARTURE_TOPK_SQL = _newest_snapshot_sql(
+    "destination_departure_top", ["airport", "airport_to", "dep_delay"], "dep_delay")
+
+STORE_ROUTE_ARRIVAL_SQL = _latest_per_key_sql(
+    "route_arrival", ["airport", "airport_to", "arr_delay"], "arr_delay",
+    ["airport", "airport_to"])
+
+STORE_BEST_FLIGHTS_SQL = _latest_per_key_sql(
+    "best_flights",
+    ["airport_from", "airport_to", "given_date", "am_or_pm", "carrier", "flight_num",
+     "departure_time", "arr_delay"], "arr_delay",
+    ["airport_from", "airport_to", "given_date", "am_or_pm"],
+    "REPLACE (TRY_CAST(given_date AS DATE) AS given_date)",
+).replace("WHERE pick = 1", "WHERE pick = 1 AND given_date IS NOT NULL")
