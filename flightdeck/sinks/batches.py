@@ -1,0 +1,67 @@
+"""Per-batch outputs written exactly once.
+
+A streaming ``foreachBatch`` function may run again for a batch it already
+handled (after a failure and restart). Each batch's output goes to a new
+folder and is then committed with one row in a log; a batch that is already
+in the log is skipped, and readers only see committed folders. Nothing is
+ever overwritten or deleted: a folder left by an attempt that died before
+committing is simply never read.
+"""
+
+from __future__ import annotations
+
+import datetime
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightdeck.workspace import read_parquet_or_none
+
+LOG_SCHEMA = "batch_id long, path string, committed_at timestamp"
+
+
+class BatchFolder:
+    """Committed per-batch outputs under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fmt = fmt
+
+    def _log(self) -> DataFrame | None:
+        return read_parquet_or_none(self.spark, f"{self.root}/_commits")
+
+    def has(self, batch_id: int) -> bool:
+        """True when this batch's output is already committed."""
+        log = self._log()
+        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Write and commit one batch's output; False when it was committed
+        before and nothing was written."""
+        if self.has(batch_id):
+            return False
+        path = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.format(self.fmt).save(path)
+        self.spark.createDataFrame(
+            [(batch_id, path, datetime.datetime.now(datetime.timezone.utc))], LOG_SCHEMA
+        ).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return True
+
+    def paths(self) -> list[tuple[int, str]]:
+        """Committed (batch id, folder) pairs in batch order."""
+        log = self._log()
+        if log is None:
+            return []
+        return [(r["batch_id"], r["path"]) for r in log.orderBy("batch_id").collect()]
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        """All committed outputs, or None before the first commit."""
+        paths = [p for _, p in self.paths()]
+        if not paths:
+            return None
+        reader = self.spark.read.format(self.fmt)
+        if schema:
+            reader = reader.schema(schema)
+        return reader.load(paths)

@@ -1,23 +1,32 @@
 """Publishing messages to a topic.
 
 With ``fmt='kafka'`` the values are written through Spark's Kafka sink
-without keys. Any other format writes Kafka-shaped records (topic, value,
-timestamp) into a folder that stands in for the topic; each publication goes
-to its own sub-folder, so a replayed batch rewrites only its own output.
+without keys. Otherwise a folder stands in for the topic: each publication
+is one committed batch of Kafka-shaped records (topic, key, value,
+timestamp), written once (see :class:`flightdeck.sinks.batches.BatchFolder`),
+so a replayed streaming batch does not publish twice.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.sinks.batches import BatchFolder
+
+RECORDS_SCHEMA = "topic string, key binary, value binary, timestamp timestamp"
+
 
 def publish(values: DataFrame, topic: str, fmt: str = "parquet",
             options: Mapping[str, str] | None = None, path: str | None = None,
-            batch: str | None = None) -> None:
-    """Publish the string column ``value`` of ``values`` to ``topic``."""
+            batch: int | None = None) -> None:
+    """Publish the string column ``value`` of ``values`` to ``topic``.
+
+    ``batch`` identifies a streaming batch; without it the publication gets a
+    new, increasing id of its own."""
     options = dict(options or {})
     if fmt == "kafka":
         (values.select(F.col("value").cast("binary").alias("value"))
@@ -31,5 +40,11 @@ def publish(values: DataFrame, topic: str, fmt: str = "parquet",
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.current_timestamp().alias("timestamp"),
     )
-    target = f"{path.rstrip('/')}/{topic}" + (f"/batch={batch}" if batch is not None else "")
-    records.write.mode("overwrite").format(fmt).options(**options).save(target)
+    publication = batch if batch is not None else time.time_ns()
+    BatchFolder(values.sparkSession, f"{path.rstrip('/')}/{topic}", fmt).write(records, publication)
+
+
+def read_published(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Every committed publication of a folder-backed topic."""
+    found = BatchFolder(spark, f"{path.rstrip('/')}/{topic}").read(RECORDS_SCHEMA)
+    return found if found is not None else spark.createDataFrame([], RECORDS_SCHEMA)

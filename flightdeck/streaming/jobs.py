@@ -35,6 +35,7 @@ from flightdeck.operators.best import BEST_COLUMNS, best_flights, in_year
 from flightdeck.operators.ranking import top_k
 from flightdeck.operators.watch import filter_keys
 from flightdeck.operators.traffic import airport_traffic, popularity_order
+from flightdeck.sinks.batches import BatchFolder
 from flightdeck.sinks.keyed import KeyedTable
 from flightdeck.sinks.topics import publish
 from flightdeck.sources import archives as archive_source
@@ -128,7 +129,7 @@ def top_per_origin_stream(records: DataFrame, name: str, target: str, checkpoint
         if topic_path is not None:
             publish(top.select(encode(F.col("airport"), F.col(name),
                                       F.col("dep_delay")).alias("value")),
-                    topic or f"{name}_departure_top", path=topic_path, batch=str(batch_id))
+                    topic or f"{name}_departure_top", path=topic_path, batch=batch_id)
         table.replace(top, tag=tag)
         top.unpersist()
 
@@ -188,7 +189,7 @@ def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
                 F.col("airport_from"), F.col("airport_to"), F.col("given_date"),
                 F.col("am_or_pm"), F.col("carrier"), F.col("flight_num"),
                 F.col("departure_time"), F.col("arr_delay")).alias("value")),
-                topic, path=topic_path, batch=str(batch_id))
+                topic, path=topic_path, batch=batch_id)
         table.upsert(rows, tag=tag)
         rows.unpersist()
 
@@ -201,19 +202,25 @@ def ingest_lines_stream(lines: DataFrame, out: str, checkpoint: str,
                         topic: str = "ontime_flights",
                         trigger: Mapping | None = None) -> StreamingQuery:
     """Clean each new raw line and publish its flight message. Per batch the
-    messages go to ``out/topics/<topic>/batch=<id>`` and the dropped lines,
-    counted by reason, to ``out/rejects/batch=<id>``; a replayed batch
-    rewrites only its own folders."""
+    messages are published to ``out/topics/<topic>`` and the dropped lines,
+    counted by reason, committed to ``out/rejects``; a replayed batch writes
+    nothing twice."""
     parsed = parse_lines(lines)
 
+    rejects = BatchFolder(lines.sparkSession, f"{out}/rejects")
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         kept = df.where(F.col("reject_reason").isNull())
         publish(kept.select(encode_flight().alias("value")), topic,
-                path=f"{out}/topics", batch=str(batch_id))
-        (df.where(F.col("reject_reason").isNotNull())
-         .groupBy(F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("lines"))
-         .write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}"))
+                path=f"{out}/topics", batch=batch_id)
+        rejects.write(
+            df.where(F.col("reject_reason").isNotNull())
+            .groupBy(F.col("reject_reason").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("lines"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+            batch_id,
+        )
         df.unpersist()
 
     return start(parsed, on_batch, checkpoint, "append", trigger)
@@ -222,16 +229,20 @@ def ingest_lines_stream(lines: DataFrame, out: str, checkpoint: str,
 def token_counts_stream(records: DataFrame, out: str, checkpoint: str,
                         trigger: Mapping | None = None) -> StreamingQuery:
     """Per micro-batch, occurrences of each space-separated token of the
-    message values, written to ``out/batch=<id>``; no state across batches."""
+    message values, committed to ``out``; no state across batches."""
     tokens = records.select(
         F.explode(split_fields(F.decode(F.col("value"), "UTF-8"))).alias("token")
     )
 
+    counts = BatchFolder(records.sparkSession, out)
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        (df.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
-         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .select("batch_id", "token", "count")
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+        counts.write(
+            df.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .select("batch_id", "token", "count"),
+            batch_id,
+        )
 
     return start(tokens, on_batch, checkpoint, "append", trigger)
 
@@ -242,14 +253,18 @@ def peek_stream(records: DataFrame, out: str, checkpoint: str, n: int = 10,
     values = records.select(F.decode(F.col("value"), "UTF-8").alias("value"))
     spark = records.sparkSession
 
+    peeks = BatchFolder(spark, out)
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        if peeks.has(batch_id):
+            return
         df = df.persist()
         count = df.count()
         if count:
             sample = [r["value"] for r in df.limit(n).collect()]
-            spark.createDataFrame(
+            peeks.write(spark.createDataFrame(
                 [(batch_id, count, sample)], "batch_id bigint, records bigint, sample array<string>"
-            ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+            ), batch_id)
         df.unpersist()
 
     return start(values, on_batch, checkpoint, "append", trigger)
@@ -259,15 +274,18 @@ def topk_report_stream(records: DataFrame, out: str, checkpoint: str, k: int = 1
                        origins: Sequence[str] | None = None,
                        trigger: Mapping | None = None) -> StreamingQuery:
     """After each non-empty batch, rewrite a readable per-origin report of the
-    k carriers with the lowest running mean departure delay, as text at
-    ``out/report-<batch id>``; the highest batch id is the current report."""
+    k carriers with the lowest running mean departure delay, as a committed
+    text folder per batch under ``out``; the highest batch id is the current
+    report."""
     spark = records.sparkSession
     flights = _watched(decode_flights(records), spark, origins, ["origin"])
     means = delays.mean_by(flights, {"airport": "origin", "carrier": "carrier"}, "dep_delay",
                            rounded=False)
 
+    reports = BatchFolder(spark, out, fmt="text")
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
+        if reports.has(batch_id) or df.isEmpty():
             return
         top = delays.lowest_means_per_airport(df, "carrier", "dep_delay", k)
         lines = top.select(
@@ -275,8 +293,9 @@ def topk_report_stream(records: DataFrame, out: str, checkpoint: str, k: int = 1
             F.format_string("%s %2d %s %.2f", F.col("airport"), F.col("rank"), F.col("carrier"),
                             F.col("dep_delay")).alias("line"),
         )
-        lines.repartition(1).sortWithinPartitions("airport", "rank").select("line") \
-            .write.mode("overwrite").text(f"{out}/report-{batch_id:012d}")
+        # The report has at most k lines per origin; one file keeps it readable.
+        reports.write(lines.repartition(1).sortWithinPartitions("airport", "rank").select("line"),
+                      batch_id)
 
     return start(means, on_batch, checkpoint, "complete", trigger)
 
@@ -284,19 +303,21 @@ def topk_report_stream(records: DataFrame, out: str, checkpoint: str, k: int = 1
 def archive_ingest_stream(listing: DataFrame, out: str, checkpoint: str,
                           members: str = "*.csv", encoding: str = "utf-8",
                           trigger: Mapping | None = None) -> StreamingQuery:
-    """Extract each newly listed archive; per batch, append its lines to
+    """Extract each newly listed archive; per batch, commit its lines to
     ``out/lines`` and one report row per archive to ``out/reports``. A bad
-    archive is reported, never fatal."""
+    archive is reported, never fatal, and a replayed batch extracts nothing
+    again once its expansion is committed."""
+
+    spark = listing.sparkSession
+    expanded_out = BatchFolder(spark, f"{out}/expanded")
+    lines_out = BatchFolder(spark, f"{out}/lines")
+    reports_out = BatchFolder(spark, f"{out}/reports")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        expanded_path = f"{out}/expanded/batch={batch_id}"
-        archive_source.expand_archives(df, members, encoding) \
-            .write.mode("overwrite").parquet(expanded_path)
-        expanded = df.sparkSession.read.parquet(expanded_path)
-        archive_source.archive_lines(expanded) \
-            .write.mode("overwrite").parquet(f"{out}/lines/batch={batch_id}")
-        archive_source.ingest_report(expanded) \
-            .write.mode("overwrite").parquet(f"{out}/reports/batch={batch_id}")
+        expanded_out.write(archive_source.expand_archives(df, members, encoding), batch_id)
+        expanded = spark.read.parquet(dict(expanded_out.paths())[batch_id])
+        lines_out.write(archive_source.archive_lines(expanded), batch_id)
+        reports_out.write(archive_source.ingest_report(expanded), batch_id)
 
     return start(listing, on_batch, checkpoint, "append", trigger)
 

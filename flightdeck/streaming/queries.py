@@ -18,9 +18,11 @@ from flightdeck.functions.values import to_date_strict
 from flightdeck.plans.messages import PUBLISH_FLIGHT_MESSAGES_SQL
 from flightdeck.plans.serving import BEST_STORE_SCHEMA, one_row_per_key
 from flightdeck.sources.topics import DECODED_FLIGHTS_SQL, result_messages_sql
+from flightdeck.sinks.batches import BatchFolder
 from flightdeck.sinks.keyed import KeyedTable
+from flightdeck.sinks.topics import read_published
 from flightdeck.streaming import jobs
-from flightdeck.workspace import job_folder, read_parquet_or_none, table_path
+from flightdeck.workspace import job_folder, table_path
 
 
 def table_stream(spark: SparkSession, tables: str, name: str,
@@ -44,7 +46,7 @@ def _stored(spark: SparkSession, path: str, keys: list[str], schema: str,
 
 
 def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    found = read_parquet_or_none(spark, path)
+    found = BatchFolder(spark, path).read()
     if found is None:
         return spark.createDataFrame([], schema)
     return found.select(*[f.split(" ")[0] for f in schema.split(", ")])
@@ -135,10 +137,8 @@ def stream_ingest_lines(spark: SparkSession, tables: str) -> DataFrame:
     out = job_folder(spark, "stream_ingest_lines")
     lines = table_stream(spark, tables, "ontime_lines")
     jobs.finish(jobs.ingest_lines_stream(lines, out, f"{out}/checkpoint"))
-    found = read_parquet_or_none(spark, f"{out}/topics/ontime_flights")
-    if found is None:
-        return spark.createDataFrame([], "value string")
-    return found.select(F.decode("value", "UTF-8").alias("value"))
+    return read_published(spark, f"{out}/topics", "ontime_flights") \
+        .select(F.decode("value", "UTF-8").alias("value"))
 
 
 def stream_token_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -162,13 +162,10 @@ def topk_report_text(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
     out = job_folder(spark, "topk_report_text")
     records = table_stream(spark, tables, "feed_records")
     jobs.finish(jobs.topk_report_stream(records, f"{out}/reports", f"{out}/checkpoint", k))
-    try:
-        reports = spark.read.text(f"{out}/reports/report-*").select(
-            F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-    except Exception:
+    reports = BatchFolder(spark, f"{out}/reports", fmt="text").paths()
+    if not reports:
         return spark.createDataFrame([], "line string")
-    latest = reports.agg(F.max(F.regexp_extract("file", r"report-(\d+)", 1))).first()[0]
-    return reports.where(F.regexp_extract("file", r"report-(\d+)", 1) == latest).select("line")
+    return spark.read.text(reports[-1][1]).select(F.col("value").alias("line"))
 
 
 def stream_archive_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from flightdeck.operators import delays
+from flightdeck.sinks.batches import BatchFolder
 from flightdeck.sinks.keyed import KeyedTable
 from flightdeck.sources.topics import RECORD_SCHEMA, decode_flights
 from flightdeck.streaming import jobs
@@ -103,9 +104,10 @@ def test_token_counts_sum_to_whole_table(spark, scratch):
     out = f"{scratch}/counts"
     jobs.finish(jobs.token_counts_stream(topic_stream(spark, f"{scratch}/topic"), out,
                                          f"{scratch}/ck"))
+    counts = BatchFolder(spark, out).read()
     got = Counter()
-    for r in spark.read.parquet(out).collect():
+    for r in counts.collect():
         got[r.token] += r["count"]
     want = Counter(tok for v in t.column("value").to_pylist() for tok in v.decode().split(" "))
     assert got == want
-    assert spark.read.parquet(out).select("batch_id").distinct().count() == 3
+    assert counts.select("batch_id").distinct().count() == 3
