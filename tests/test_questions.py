@@ -3,7 +3,6 @@ import datetime
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from conftest import tables

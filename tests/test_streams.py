@@ -1,6 +1,4 @@
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from conftest import tables
 from flightdeck.operators import delays
