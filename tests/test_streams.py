@@ -109,3 +109,28 @@ def test_token_counts_sum_to_whole_table(spark, scratch):
     want = Counter(tok for v in t.column("value").to_pylist() for tok in v.decode().split(" "))
     assert got == want
     assert counts.select("batch_id").distinct().count() == 3
+
+
+def test_carrier_pushed_out_of_top_k_leaves_the_table(spark, scratch):
+    import datetime
+    import os
+
+    os.makedirs(f"{scratch}/topic")
+    ts = datetime.datetime(2008, 1, 1)
+
+    def rec(off, carrier, dep):
+        # Invented flight messages: origin, dest, date, carrier, number, times, delays.
+        value = f"AAA BBB 2008-01-01 {carrier} 1 0600 0600 {dep} 0.00"
+        return ("ontime_flights", 0, off, ts, None, value.encode())
+
+    batches = [[rec(0, "C1", "1.00"), rec(1, "C2", "5.00")],
+               [rec(2, "C3", "-3.00")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/f{i}")
+    stream = (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{scratch}/topic"))
+    target = f"{scratch}/table"
+    jobs.finish(jobs.top_per_origin_stream(stream, "carrier", target, f"{scratch}/ck", k=2))
+    table = KeyedTable(spark, target, ["airport", "carrier"])
+    assert table.version() == 2
+    assert {(r.carrier, r.rank) for r in table.read().collect()} == {("C3", 1), ("C1", 2)}
