@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightdeck.workspace import read_parquet_or_none
 
@@ -38,56 +37,61 @@ class KeyedTable:
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _log(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, self._log_path)
+    def _entries(self) -> list:
+        """The commit log: one small row per committed change."""
+        log = read_parquet_or_none(self.spark, self._log_path)
+        return [] if log is None else log.select("version", "tag", "path").collect()
 
-    def _latest(self) -> tuple[int, str | None]:
-        log = self._log()
-        if log is None:
+    @staticmethod
+    def _latest_of(entries: list) -> tuple[int, str | None]:
+        if not entries:
             return 0, None
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-        return (row["version"], row["path"]) if row else (0, None)
+        last = max(entries, key=lambda e: e["version"])
+        return last["version"], last["path"]
 
     def version(self) -> int:
         """Number of committed changes."""
-        return self._latest()[0]
+        return self._latest_of(self._entries())[0]
 
     def has_commit(self, tag: str) -> bool:
         """True when a change with this tag was already committed."""
-        log = self._log()
-        return log is not None and not log.where(F.col("tag") == tag).isEmpty()
+        return any(e["tag"] == tag for e in self._entries())
 
     def read(self) -> DataFrame | None:
         """The current snapshot, or None before the first commit."""
-        path = self._latest()[1]
+        path = self._latest_of(self._entries())[1]
         return self.spark.read.parquet(path) if path else None
 
-    def _commit(self, rows: DataFrame, tag: str | None) -> DataFrame:
-        version = self.version() + 1
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
+    def _change(self, make_rows, tag: str | None) -> DataFrame:
+        """Commit ``make_rows(current)`` as the next snapshot, unless ``tag``
+        is already committed."""
+        entries = self._entries()
+        version, path = self._latest_of(entries)
+        current = self.spark.read.parquet(path) if path else None
+        if tag is not None and any(e["tag"] == tag for e in entries):
+            return current
+        rows = make_rows(current)
+        if rows is None:
+            return current
+        new_path = f"{self.root}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(new_path)
         entry = self.spark.createDataFrame(
-            [(version, tag, path, datetime.datetime.now(datetime.timezone.utc))], LOG_SCHEMA
+            [(version + 1, tag, new_path, datetime.datetime.now(datetime.timezone.utc))],
+            LOG_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(new_path)
 
     def replace(self, rows: DataFrame, tag: str | None = None,
                 skip_empty: bool = False) -> DataFrame:
         """Make ``rows`` the whole table; a replayed tag changes nothing, and
         with ``skip_empty`` an empty ``rows`` leaves the table as it is."""
-        if tag is not None and self.has_commit(tag):
-            return self.read()
-        if skip_empty and rows.isEmpty():
-            return self.read()
-        return self._commit(rows, tag)
+        return self._change(lambda current: None if skip_empty and rows.isEmpty() else rows, tag)
 
     def replace_groups(self, rows: DataFrame, group_cols: Sequence[str],
                        groups: DataFrame | None = None, tag: str | None = None) -> DataFrame:
         """Replace the stored rows of each listed group with ``rows``."""
-        if tag is not None and self.has_commit(tag):
-            return self.read()
-        return self._commit(replace_groups(self.read(), rows, group_cols, groups), tag)
+        return self._change(lambda current: replace_groups(current, rows, group_cols, groups), tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Insert ``rows`` or replace the stored rows with the same key.
@@ -95,15 +99,10 @@ class KeyedTable:
         ``rows`` must hold at most one row per key. The merge is one anti-join
         on the key plus a union, written as a new snapshot.
         """
-        if tag is not None and self.has_commit(tag):
-            return self.read()
-        current = self.read()
-        if current is None:
-            merged = rows
-        else:
-            kept = current.join(rows.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(rows.select(*current.columns))
-        return self._commit(merged, tag)
+        return self._change(
+            lambda current: rows if current is None else upsert_by_key(current, rows, self.keys),
+            tag,
+        )
 
 
 def replace_groups(current: DataFrame | None, rows: DataFrame, group_cols: Sequence[str],
