@@ -68,6 +68,15 @@ def quote_if_needed(value: Column) -> Column:
     ).otherwise(value)
 
 
+def rewrite_tokens(line: Column, raw: Column) -> Column:
+    """``line`` re-written with minimal quoting from its ``raw_fields``; a
+    malformed line is returned unchanged."""
+    return F.when(
+        is_record_of(line, raw),
+        F.array_join(F.transform(F.transform(raw, unquote), quote_if_needed), ","),
+    ).otherwise(line)
+
+
 def rewrite_minimal(line: Column) -> Column:
     """The line re-written with minimal quoting; a malformed line is unchanged."""
     return F.when(

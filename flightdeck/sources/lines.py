@@ -139,8 +139,16 @@ def reject_metrics(parsed: DataFrame) -> list[Column]:
 
 
 def normalize_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines re-written with minimal CSV quoting; malformed lines unchanged."""
-    return lines.withColumn(line_col, csvtext.rewrite_minimal(F.col(line_col)))
+    """Lines re-written with minimal CSV quoting; malformed lines unchanged.
+
+    The line is tokenised once; the rewrite reads the tokens from their own
+    projection."""
+    others = [c for c in lines.columns if c != line_col]
+    tokens = lines.select(*others, F.col(line_col).alias("_line"),
+                          csvtext.raw_fields(F.col(line_col)).alias("_raw"))
+    return tokens.select(
+        *others, csvtext.rewrite_tokens(F.col("_line"), F.col("_raw")).alias(line_col)
+    ).select(*lines.columns)
 
 
 # DuckDB SQL for the flights table over a view ``ontime_lines``: the same
