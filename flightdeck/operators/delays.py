@@ -77,3 +77,8 @@ def lowest_means_at(means: DataFrame, airport: str, name: str, metric: str,
     one = means.where(F.col("airport") == F.lit(airport))
     ranked = top_k(one, (F.col(metric).asc(), F.col(name).asc()), k)
     return ranked.select("airport", name, metric, F.col("rank").cast("int"))
+
+
+def route_delay(means: DataFrame, origin: str, dest: str) -> DataFrame:
+    """The row of a per-route means table for one directed route, or no row."""
+    return means.where((F.col("airport") == F.lit(origin)) & (F.col("airport_to") == F.lit(dest)))

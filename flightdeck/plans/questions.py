@@ -166,8 +166,7 @@ def route_arrival_lookup(spark: SparkSession, tables: str, origin: str | None =
     if origin is None or dest is None:
         route = busiest_route_from(flights, origin or busiest_origin(flights))
         origin, dest = route if route else ("", "")
-    means = delays.route_arrival_delay(flights)
-    return means.where((F.col("airport") == origin) & (F.col("airport_to") == dest))
+    return delays.route_delay(delays.route_arrival_delay(flights), origin, dest)
 
 
 # -- 3.2 best flights and trips -------------------------------------------------

@@ -23,3 +23,41 @@ def write_results(df: DataFrame, path: str, fmt: str = "parquet",
     v = F.col(value)
     text = two_decimals(v) if dict(df.dtypes)[value] in ("double", "float") else v.cast("string")
     df.select(F.concat(F.concat_ws(" ", *keys), F.lit("\t"), text).alias("value")).write.text(path)
+
+
+def report_lines(df: DataFrame, layout: str) -> DataFrame:
+    """Readable report lines (column ``line``) for one of the result layouts:
+
+    * ``top``: ``rank. name value`` for a ranked list (rank, then a name and
+      a value column);
+    * ``per_origin``: ``AIRPORT rank name value`` for per-origin rankings
+      (airport, a name column, a value column, rank);
+    * ``route``: ``FROM -> TO value`` for per-route means;
+    * ``flight``: ``FROM -> TO date slot carrier number HH:mm delay`` for best
+      flights.
+    Values are written with two decimals. The lines are not ordered; order
+    them by the returned sort columns when writing a single report file.
+    """
+    if layout == "top":
+        rank, name, value = df.columns[:3]
+        line = F.format_string("%d. %s %.2f", F.col(rank), F.col(name), F.col(value).cast("double"))
+        keys = [F.col(rank).alias("_k1"), F.lit("").alias("_k2")]
+    elif layout == "per_origin":
+        airport, name, value, rank = df.columns[:4]
+        line = F.format_string("%s %2d %s %.2f", F.col(airport), F.col(rank), F.col(name),
+                               F.col(value).cast("double"))
+        keys = [F.col(airport).alias("_k1"), F.lpad(F.col(rank).cast("string"), 10, "0").alias("_k2")]
+    elif layout == "route":
+        origin, dest, value = df.columns[:3]
+        line = F.format_string("%s -> %s %.2f", F.col(origin), F.col(dest), F.col(value).cast("double"))
+        keys = [F.col(origin).alias("_k1"), F.col(dest).alias("_k2")]
+    elif layout == "flight":
+        line = F.format_string(
+            "%s -> %s %s %s %s %s %s %.2f", F.col("airport_from"), F.col("airport_to"),
+            F.date_format("given_date", "yyyy-MM-dd"), F.col("am_or_pm"), F.col("carrier"),
+            F.col("flight_num"), F.col("departure_time"), F.col("arr_delay").cast("double"))
+        keys = [F.concat_ws(" ", "airport_from", "airport_to").alias("_k1"),
+                F.concat_ws(" ", F.col("given_date").cast("string"), "am_or_pm").alias("_k2")]
+    else:
+        raise ValueError(f"unknown report layout {layout!r}")
+    return df.select(line.alias("line"), *keys)

@@ -110,6 +110,13 @@ def flights_from_lines(lines: DataFrame, line_col: str = "line",
     )
 
 
+def valid_airports(flights: DataFrame) -> DataFrame:
+    """Flights whose origin and destination are both airport codes (three
+    upper-case letters or digits). Loading already applies this rule; use it
+    for flights that come from elsewhere."""
+    return flights.where(is_airport_code(F.col("origin")) & is_airport_code(F.col("dest")))
+
+
 def read_flights(spark, path: str, layout: Layout = ONTIME_LAYOUT) -> DataFrame:
     """Flights from raw CSV files in a folder or glob, read as text lines.
 

@@ -37,6 +37,7 @@ from flightdeck.operators.watch import filter_keys
 from flightdeck.operators.traffic import airport_traffic, popularity_order
 from flightdeck.sinks.batches import BatchFolder
 from flightdeck.sinks.keyed import KeyedTable
+from flightdeck.sinks.results import report_lines
 from flightdeck.sinks.topics import publish
 from flightdeck.sources import archives as archive_source
 from flightdeck.sources.lines import parse_lines, FLIGHT_COLUMNS
@@ -288,13 +289,9 @@ def topk_report_stream(records: DataFrame, out: str, checkpoint: str, k: int = 1
         if reports.has(batch_id) or df.isEmpty():
             return
         top = delays.lowest_means_per_airport(df, "carrier", "dep_delay", k)
-        lines = top.select(
-            "airport", "rank",
-            F.format_string("%s %2d %s %.2f", F.col("airport"), F.col("rank"), F.col("carrier"),
-                            F.col("dep_delay")).alias("line"),
-        )
+        lines = report_lines(top, "per_origin")
         # The report has at most k lines per origin; one file keeps it readable.
-        reports.write(lines.repartition(1).sortWithinPartitions("airport", "rank").select("line"),
+        reports.write(lines.repartition(1).sortWithinPartitions("_k1", "_k2").select("line"),
                       batch_id)
 
     return start(means, on_batch, checkpoint, "complete", trigger)

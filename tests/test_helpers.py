@@ -70,3 +70,35 @@ def test_batch_folder_writes_each_batch_once(spark, scratch):
     assert not out.write(spark.createDataFrame([(2,)], "v int"), 0)
     assert out.write(spark.createDataFrame([(3,)], "v int"), 1)
     assert sorted(r.v for r in out.read().collect()) == [1, 3]
+
+
+def test_report_layouts(spark):
+    import datetime
+
+    from flightdeck.sinks.results import report_lines
+
+    top = spark.createDataFrame([(1, "C1", -1.5)], "rank int, carrier string, arr_delay double")
+    assert report_lines(top, "top").first().line == "1. C1 -1.50"
+    per = spark.createDataFrame([("AAA", "C2", 3.0, 2)],
+                                "airport string, carrier string, dep_delay double, rank int")
+    assert report_lines(per, "per_origin").first().line == "AAA  2 C2 3.00"
+    route = spark.createDataFrame([("AAA", "BBB", 0.255)],
+                                  "airport string, airport_to string, arr_delay double")
+    assert report_lines(route, "route").first().line == "AAA -> BBB 0.26"
+    flight = spark.createDataFrame(
+        [("AAA", "BBB", datetime.date(2008, 3, 4), "PM", "C1", "11", "24:00", -9.0)],
+        "airport_from string, airport_to string, given_date date, am_or_pm string, "
+        "carrier string, flight_num string, departure_time string, arr_delay double")
+    assert report_lines(flight, "flight").first().line == "AAA -> BBB 2008-03-04 PM C1 11 24:00 -9.00"
+
+
+def test_valid_airports_and_route_delay(spark):
+    from flightdeck.sources.lines import valid_airports
+
+    df = spark.createDataFrame([("AAA", "BBB"), ("AAAA", "BBB"), ("aaa", "BBB"), (None, "BBB")],
+                               "origin string, dest string")
+    assert [tuple(r) for r in valid_airports(df).collect()] == [("AAA", "BBB")]
+    means = spark.createDataFrame([("AAA", "BBB", 1.0), ("BBB", "AAA", 2.0)],
+                                  "airport string, airport_to string, arr_delay double")
+    assert [r.arr_delay for r in delays.route_delay(means, "BBB", "AAA").collect()] == [2.0]
+    assert delays.route_delay(means, "AAA", "CCC").count() == 0
