@@ -35,6 +35,7 @@ def test_edge_lines(spark):
         for i, v in fields.items():
             f[int(i[1:])] = v
         return ",".join(f)
+    # Raw lines made up for the test, several of them deliberately broken.
     rows = [
         line(f5="2008-03-04", f11="AAA", f17="BBB", f8='"C1"', f23="0600", f25="abc", f36="NaN"),
         line(f5="2008-02-30", f11="AAA", f17="BBB"),           # not a real date
@@ -55,6 +56,7 @@ def test_edge_lines(spark):
 
 
 def test_normalize_keeps_fields_and_is_idempotent(spark):
+    # The last three lines are made up for the test, one of them broken.
     lines = raw_lines("odd")[:3000] + ['a,"b ""q"", c",,"plain"', '"unterminated', ""]
     df = spark.createDataFrame([("a", "m", l) for l in lines], "archive string, member string, line string")
     once = normalize_lines(df)

@@ -13,6 +13,7 @@ from flightdeck.sources.topics import decode_flights
 
 
 def test_saved_counts_parse_and_rank_numerically(spark):
+    # Saved result lines made up for the test, junk keys included.
     rows = [("f1", "GDE\t6000"), ("f1", "AAA\t900"), ("f2", "\t12"), ("f2", " QK\t7"),
             ("f2", "Origin\t3"), ("f3", "BBB\tabc"), ("f3", "no tab here"), ("f3", "CCC\t0900")]
     df = parse_counts(spark.createDataFrame(rows, "file string, line string"))
@@ -45,6 +46,7 @@ def test_messages_round_trip(spark):
 
 
 def test_decode_keeps_positions_and_drops_bad_messages(spark):
+    # Flight messages made up for the test, some of them malformed.
     values = ["AAA BBB 2008-03-04 C1 10 0600  -2.00 -5.00",      # empty dep_time
               "AAA BBB 2008-03-04 C1 10 0600 0558 abc NaN",
               "AAA BBB 2008-03-04 C1 10 0600 0558 1.00",          # eight fields

@@ -72,6 +72,8 @@ def test_snapshot_store_keeps_only_newest_snapshot(spark, scratch):
 
     os.makedirs(f"{scratch}/topic")
     t1, t2 = datetime.datetime(2008, 1, 1), datetime.datetime(2008, 1, 2)
+
+    # Result messages made up for the test, one with a non-numeric mean.
     def rec(off, ts, value):
         return ("carrier_departure_top", 0, off, ts, None, value.encode())
     files = [
