@@ -2,10 +2,11 @@
 
 A raw on-time line is one CSV record: fields separated by commas, a field may
 be wrapped in double quotes, and inside quotes a doubled quote stands for one
-quote. These helpers tokenise and rewrite such lines with JVM regular
-expressions, so parsing stays inside whole-stage code generation instead of a
-Python UDF. Possessive quantifiers keep the Java regex engine from recursing
-on long fields.
+quote. These helpers tokenise and rewrite such lines with one JVM regular
+expression pass per line, so parsing stays on the JVM instead of in a Python
+UDF. Possessive quantifiers keep the Java regex engine from recursing on long
+fields. Tokenise once in its own projection (``raw_fields``) and build on the
+tokens, so the expression is not evaluated again for every use.
 """
 
 from __future__ import annotations
@@ -16,18 +17,11 @@ from pyspark.sql import functions as F
 # One field: a quoted run with doubled inner quotes, or unquoted text without
 # commas or quotes.
 FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-# A whole line that is a well-formed record.
-RECORD = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 # Each field preceded by its separator; a comma is put in front of the line so
 # that every match consumes one and empty fields are never skipped.
 SEPARATED_FIELD = rf",({FIELD})"
 
 
-def is_record(line: Column) -> Column:
-    """True when the line parses as one CSV record."""
-    return line.rlike(RECORD)
-
-
 def raw_fields(line: Column) -> Column:
     """The fields of a well-formed line as written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(SEPARATED_FIELD), 1)
@@ -54,10 +48,6 @@ def fields_of(line: Column, raw: Column) -> Column:
     return F.when(is_record_of(line, raw), F.transform(raw, unquote))
 
 
-def fields(line: Column) -> Column:
-    """Array of field values with quotes removed; null for a malformed line."""
-    return F.when(is_record(line), F.transform(raw_fields(line), unquote))
-
 
 def quote_if_needed(value: Column) -> Column:
     """A field written with minimal quoting: quoted only when it holds a comma,
@@ -75,11 +65,3 @@ def rewrite_tokens(line: Column, raw: Column) -> Column:
         is_record_of(line, raw),
         F.array_join(F.transform(F.transform(raw, unquote), quote_if_needed), ","),
     ).otherwise(line)
-
-
-def rewrite_minimal(line: Column) -> Column:
-    """The line re-written with minimal quoting; a malformed line is unchanged."""
-    return F.when(
-        is_record(line),
-        F.array_join(F.transform(fields(line), quote_if_needed), ","),
-    ).otherwise(line)
