@@ -47,13 +47,21 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
 def decode_flights(records: DataFrame, topic: str = FLIGHTS_TOPIC) -> DataFrame:
     """Flight messages of a topic as typed rows: partition, offset and the nine
     flight columns. Messages without nine fields, two airport codes and a real
-    date are dropped; replayed messages are kept."""
-    parts = messages.split_fields(F.col("text"))
+    date are dropped; replayed messages are kept.
+
+    Each message is split once; an ``inline`` generator carries the typed row
+    and its validity, so the filter does not split the message again."""
+    parts = F.col("_parts")
+    row = F.struct(
+        messages.is_valid_flight_message(parts).alias("_ok"),
+        *messages.decode_flight_columns(parts),
+    )
     return (
         of_topic(records, topic)
-        .select("partition", "offset", parts.alias("_parts"))
-        .where(messages.is_valid_flight_message(F.col("_parts")))
-        .select("partition", "offset", *messages.decode_flight_columns(F.col("_parts")))
+        .select("partition", "offset", messages.split_fields(F.col("text")).alias("_parts"))
+        .select("partition", "offset", F.inline(F.array(row)))
+        .where(F.col("_ok"))
+        .drop("_ok")
     )
 
 
@@ -62,17 +70,19 @@ def decode_results(records: DataFrame, topic: str, names: list[str],
     """Result messages of a topic split on single spaces into ``names``; rows
     with another field count or a non-numeric ``number`` field are dropped.
     Keeps partition, offset and timestamp for ordering."""
-    parts = messages.split_fields(F.col("text"))
+    parts = F.col("_parts")
     cols = []
     for i, name in enumerate(names):
-        raw = F.get(F.col("_parts"), i)
+        raw = F.get(parts, i)
         cols.append((to_double_or_null(raw) if name == number else raw).alias(name))
+    row = F.struct((F.size(parts) == len(names)).alias("_ok"), *cols)
     return (
         of_topic(records, topic)
-        .select("partition", "offset", "timestamp", parts.alias("_parts"))
-        .where(F.size("_parts") == len(names))
-        .select("partition", "offset", "timestamp", *cols)
-        .where(F.col(number).isNotNull())
+        .select("partition", "offset", "timestamp",
+                messages.split_fields(F.col("text")).alias("_parts"))
+        .select("partition", "offset", "timestamp", F.inline(F.array(row)))
+        .where(F.col("_ok") & F.col(number).isNotNull())
+        .drop("_ok")
     )
 
 
