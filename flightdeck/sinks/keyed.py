@@ -1,11 +1,19 @@
 """Keyed serving tables stored as Parquet snapshots.
 
-A serving table has a primary key. Each change writes a whole new snapshot
-folder and then appends one row to the table's commit log, so readers only
-ever see complete snapshots, a table is never overwritten while it is being
-read, and a change that is replayed (same tag, such as a streaming batch id)
-is recognised and skipped. ``upsert`` keeps every stored row whose key is not
-in the new rows; ``replace`` swaps in the new rows wholesale.
+A serving table has a primary key. Each change writes new data folders and
+then appends one row to the table's commit log listing the folders that make
+up the new snapshot, so readers only ever see complete snapshots, a table is
+never overwritten while it is being read, and a change that is replayed (same
+tag, such as a streaming batch id) is recognised and skipped. ``upsert`` keeps
+every stored row whose key is not in the new rows; ``replace`` swaps in the
+new rows wholesale.
+
+A table may be partitioned by one column (``partition_by``, e.g. the flight
+date of a best-flight table). Its snapshot is then a list of partition
+folders, and an upsert rewrites only the partitions its rows fall in; every
+other folder of the previous snapshot is reused as it is. Stream batches
+mostly touch recent dates, so each batch costs the size of those partitions,
+not of the whole history.
 
 With a database connector on the classpath (Cassandra, DynamoDB), the same
 DataFrames can be appended through the connector instead, since those stores
@@ -18,20 +26,25 @@ import datetime
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightdeck.workspace import read_parquet_or_none
 
-LOG_SCHEMA = "version long, tag string, path string, committed_at timestamp"
+LOG_SCHEMA = "version long, tag string, path string, parts array<string>, committed_at timestamp"
+PART = "_part"
 
 
 class KeyedTable:
-    """A table with primary key ``keys`` kept under folder ``root``."""
+    """A table with primary key ``keys`` kept under folder ``root``,
+    optionally partitioned by the column ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
+                 partition_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.partition_by = partition_by
 
     @property
     def _log_path(self) -> str:
@@ -40,14 +53,19 @@ class KeyedTable:
     def _entries(self) -> list:
         """The commit log: one small row per committed change."""
         log = read_parquet_or_none(self.spark, self._log_path)
-        return [] if log is None else log.select("version", "tag", "path").collect()
+        return [] if log is None else log.select("version", "tag", "parts").collect()
 
     @staticmethod
-    def _latest_of(entries: list) -> tuple[int, str | None]:
+    def _latest_of(entries: list) -> tuple[int, list[str] | None]:
         if not entries:
             return 0, None
         last = max(entries, key=lambda e: e["version"])
-        return last["version"], last["path"]
+        return last["version"], list(last["parts"])
+
+    def _load(self, parts: list[str] | None) -> DataFrame | None:
+        if not parts:
+            return None
+        return self.spark.read.parquet(*parts)
 
     def version(self) -> int:
         """Number of committed changes."""
@@ -59,28 +77,43 @@ class KeyedTable:
 
     def read(self) -> DataFrame | None:
         """The current snapshot, or None before the first commit."""
-        path = self._latest_of(self._entries())[1]
-        return self.spark.read.parquet(path) if path else None
+        return self._load(self._latest_of(self._entries())[1])
+
+    def _token(self) -> Column:
+        """A folder-safe name for the partition value of a row."""
+        return F.regexp_replace(F.col(self.partition_by).cast("string"), "[^A-Za-z0-9_.-]", "_")
+
+    def _write(self, rows: DataFrame, path: str) -> list[str]:
+        """Write ``rows`` under ``path``; return the data folders written."""
+        if self.partition_by is None:
+            rows.write.parquet(path)
+            return [path]
+        tokens = [r[0] for r in rows.select(self._token()).distinct().collect()]
+        rows.withColumn(PART, self._token()).write.partitionBy(PART).parquet(path)
+        return [f"{path}/{PART}={t}" for t in tokens]
+
+    def _commit(self, version: int, tag: str | None, path: str, parts: list[str]) -> None:
+        entry = self.spark.createDataFrame(
+            [(version, tag, path, parts, datetime.datetime.now(datetime.timezone.utc))],
+            LOG_SCHEMA,
+        )
+        entry.coalesce(1).write.mode("append").parquet(self._log_path)
 
     def _change(self, make_rows, tag: str | None) -> DataFrame:
-        """Commit ``make_rows(current)`` as the next snapshot, unless ``tag``
-        is already committed."""
+        """Commit ``make_rows(current)`` as the whole next snapshot, unless
+        ``tag`` is already committed."""
         entries = self._entries()
-        version, path = self._latest_of(entries)
-        current = self.spark.read.parquet(path) if path else None
+        version, parts = self._latest_of(entries)
+        current = self._load(parts)
         if tag is not None and any(e["tag"] == tag for e in entries):
             return current
         rows = make_rows(current)
         if rows is None:
             return current
-        new_path = f"{self.root}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(new_path)
-        entry = self.spark.createDataFrame(
-            [(version + 1, tag, new_path, datetime.datetime.now(datetime.timezone.utc))],
-            LOG_SCHEMA,
-        )
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        return self.spark.read.parquet(new_path)
+        path = f"{self.root}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        new_parts = self._write(rows, path)
+        self._commit(version + 1, tag, path, new_parts)
+        return self._load(new_parts)
 
     def replace(self, rows: DataFrame, tag: str | None = None,
                 skip_empty: bool = False) -> DataFrame:
@@ -97,12 +130,29 @@ class KeyedTable:
         """Insert ``rows`` or replace the stored rows with the same key.
 
         ``rows`` must hold at most one row per key. The merge is one anti-join
-        on the key plus a union, written as a new snapshot.
+        on the key plus a union. A partitioned table merges and rewrites only
+        the partitions that ``rows`` fall in.
         """
-        return self._change(
-            lambda current: rows if current is None else upsert_by_key(current, rows, self.keys),
-            tag,
-        )
+        if self.partition_by is None:
+            return self._change(
+                lambda current: rows if current is None else upsert_by_key(current, rows, self.keys),
+                tag,
+            )
+        entries = self._entries()
+        version, parts = self._latest_of(entries)
+        if tag is not None and any(e["tag"] == tag for e in entries):
+            return self._load(parts)
+        leaves = {p.rsplit(f"/{PART}=", 1)[1]: p for p in parts or []}
+        touched = {r[0] for r in rows.select(self._token()).distinct().collect()}
+        if not touched:
+            return self._load(parts)
+        old = [leaves[t] for t in sorted(touched) if t in leaves]
+        merged = rows if not old else upsert_by_key(self.spark.read.parquet(*old), rows, self.keys)
+        path = f"{self.root}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        written = self._write(merged, path)
+        kept = [p for t, p in sorted(leaves.items()) if t not in touched]
+        self._commit(version + 1, tag, path, kept + written)
+        return self._load(kept + written)
 
 
 def replace_groups(current: DataFrame | None, rows: DataFrame, group_cols: Sequence[str],

@@ -175,7 +175,8 @@ def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
             ["origin", "dest", "flight_date", "_slot"], ["string", "string", "date", "string"],
         ).drop("_slot")
     best = best_flights(flights)
-    table = KeyedTable(spark, target, BEST_KEY)
+    # Partitioned by date: a batch rewrites only the dates it touched.
+    table = KeyedTable(spark, target, BEST_KEY, partition_by="given_date")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"

@@ -16,3 +16,23 @@ def test_upsert_replace_and_replay(spark, scratch):
     assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 20), ("c", 3)]
     table.replace(spark.createDataFrame([("z", 0)], "k string, v long"), tag="3")
     assert [tuple(r) for r in table.read().collect()] == [("z", 0)]
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark, scratch):
+    import datetime
+
+    d1, d2, d3 = (datetime.date(2008, 1, i) for i in (1, 2, 3))
+    schema = "k string, d date, v long"
+    table = KeyedTable(spark, f"{scratch}/p", ["k", "d"], partition_by="d")
+    table.upsert(spark.createDataFrame([("a", d1, 1), ("b", d1, 2), ("a", d2, 3)], schema), tag="1")
+    first = table._latest_of(table._entries())[1]
+    table.upsert(spark.createDataFrame([("b", d1, 20), ("c", d3, 4)], schema), tag="2")
+    assert sorted(map(tuple, table.read().collect())) == [
+        ("a", d1, 1), ("a", d2, 3), ("b", d1, 20), ("c", d3, 4)]
+    second = table._latest_of(table._entries())[1]
+    untouched = [p for p in first if p.endswith("_part=2008-01-02")]
+    assert untouched and untouched[0] in second
+    assert len(second) == 3
+    table.upsert(spark.createDataFrame([("b", d1, 99)], schema), tag="2")
+    assert sorted(map(tuple, table.read().collect()))[2] == ("b", d1, 20)
+    assert table.read().columns == ["k", "d", "v"]
