@@ -14,9 +14,8 @@ import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flightdeck.workspace import read_parquet_or_none
+from flightdeck.sinks.commitlog import CommitLog
 
 LOG_SCHEMA = "batch_id long, path string, committed_at timestamp"
 
@@ -29,13 +28,13 @@ class BatchFolder:
         self.root = root.rstrip("/")
         self.fmt = fmt
 
-    def _log(self) -> DataFrame | None:
-        return read_parquet_or_none(self.spark, f"{self.root}/_commits")
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.root}/_commits", LOG_SCHEMA)
 
     def has(self, batch_id: int) -> bool:
         """True when this batch's output is already committed."""
-        log = self._log()
-        return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+        return any(e["batch_id"] == batch_id for e in self._log.group_of(batch_id))
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write and commit one batch's output; False when it was committed
@@ -44,17 +43,12 @@ class BatchFolder:
             return False
         path = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.write.format(self.fmt).save(path)
-        self.spark.createDataFrame(
-            [(batch_id, path, datetime.datetime.now(datetime.timezone.utc))], LOG_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._log.append((batch_id, path, datetime.datetime.now(datetime.timezone.utc)), batch_id)
         return True
 
     def paths(self) -> list[tuple[int, str]]:
         """Committed (batch id, folder) pairs in batch order."""
-        log = self._log()
-        if log is None:
-            return []
-        return [(r["batch_id"], r["path"]) for r in log.orderBy("batch_id").collect()]
+        return sorted((r["batch_id"], r["path"]) for r in self._log.all())
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         """All committed outputs, or None before the first commit."""

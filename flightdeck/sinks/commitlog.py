@@ -1,0 +1,70 @@
+"""An append-only log of small commit rows, read in bounded pieces.
+
+Serving tables and per-batch outputs commit each change by appending one row.
+Rows are numbered (a table version or a stream batch id) and kept in groups
+of ``GROUP`` consecutive numbers, and a marker row records each group that
+exists. Finding the newest entry reads the markers (one per group) and the
+newest group; looking up one number reads only its group. So a stream that
+has committed a million batches still reads a few thousand small files per
+batch, and nothing is ever overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Row, SparkSession
+
+from flightdeck.workspace import read_parquet_or_none
+
+GROUP = 1000
+
+
+class CommitLog:
+    """Commit rows with a numeric ``seq`` column, stored under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _group_path(self, group: int) -> str:
+        return f"{self.root}/entries/group={group:012d}"
+
+    def _groups(self) -> list[int]:
+        markers = read_parquet_or_none(self.spark, f"{self.root}/groups")
+        if markers is None:
+            return []
+        return sorted({r["group"] for r in markers.select("group").collect()})
+
+    def _read_group(self, group: int) -> list[Row]:
+        found = read_parquet_or_none(self.spark, self._group_path(group))
+        return [] if found is None else found.collect()
+
+    def group_of(self, seq: int) -> list[Row]:
+        """Every entry whose number falls in the same group as ``seq``."""
+        return self._read_group(seq // GROUP)
+
+    def recent(self) -> list[Row]:
+        """The entries of the newest group that has any (and of the group
+        before it, so that a number just across a group boundary is seen)."""
+        groups = self._groups()
+        for i in range(len(groups) - 1, -1, -1):
+            rows = self._read_group(groups[i])
+            if rows:
+                if i > 0:
+                    rows = self._read_group(groups[i - 1]) + rows
+                return rows
+        return []
+
+    def all(self) -> list[Row]:
+        """Every entry; this reads the whole log."""
+        found = read_parquet_or_none(self.spark, f"{self.root}/entries")
+        return [] if found is None else found.drop("group").collect()
+
+    def append(self, values: tuple, seq: int) -> None:
+        """Append one entry (``values`` in schema order, ``seq`` its number)."""
+        group = seq // GROUP
+        if group not in self._groups():
+            self.spark.createDataFrame([(group,)], "group long") \
+                .coalesce(1).write.mode("append").parquet(f"{self.root}/groups")
+        self.spark.createDataFrame([values], self.schema) \
+            .coalesce(1).write.mode("append").parquet(self._group_path(group))

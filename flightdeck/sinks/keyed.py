@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.workspace import read_parquet_or_none
+from flightdeck.sinks.commitlog import CommitLog
 
 LOG_SCHEMA = "version long, tag string, path string, parts array<string>, committed_at timestamp"
 PART = "_part"
@@ -47,13 +47,13 @@ class KeyedTable:
         self.partition_by = partition_by
 
     @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.root}/_commits", LOG_SCHEMA)
 
     def _entries(self) -> list:
-        """The commit log: one small row per committed change."""
-        log = read_parquet_or_none(self.spark, self._log_path)
-        return [] if log is None else log.select("version", "tag", "parts").collect()
+        """The newest commits: enough to find the current snapshot and to
+        recognise a replay of a recent change."""
+        return self._log.recent()
 
     @staticmethod
     def _latest_of(entries: list) -> tuple[int, list[str] | None]:
@@ -93,11 +93,9 @@ class KeyedTable:
         return [f"{path}/{PART}={t}" for t in tokens]
 
     def _commit(self, version: int, tag: str | None, path: str, parts: list[str]) -> None:
-        entry = self.spark.createDataFrame(
-            [(version, tag, path, parts, datetime.datetime.now(datetime.timezone.utc))],
-            LOG_SCHEMA,
+        self._log.append(
+            (version, tag, path, parts, datetime.datetime.now(datetime.timezone.utc)), version
         )
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
 
     def _change(self, make_rows, tag: str | None) -> DataFrame:
         """Commit ``make_rows(current)`` as the whole next snapshot, unless

@@ -36,3 +36,20 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, scratch):
     table.upsert(spark.createDataFrame([("b", d1, 99)], schema), tag="2")
     assert sorted(map(tuple, table.read().collect()))[2] == ("b", d1, 20)
     assert table.read().columns == ["k", "d", "v"]
+
+
+def test_commit_log_reads_bounded_groups(spark, scratch, monkeypatch):
+    from flightdeck.sinks import commitlog
+
+    monkeypatch.setattr(commitlog, "GROUP", 3)
+    log = commitlog.CommitLog(spark, f"{scratch}/log", "seq long, note string")
+    for seq in range(1, 8):
+        log.append((seq, f"n{seq}"), seq)
+    assert sorted(r["seq"] for r in log.recent()) == [3, 4, 5, 6, 7]
+    assert sorted(r["seq"] for r in log.group_of(4)) == [3, 4, 5]
+    assert sorted(r["seq"] for r in log.all()) == list(range(1, 8))
+    table = KeyedTable(spark, f"{scratch}/t", ["k"])
+    for v in range(5):
+        table.upsert(spark.createDataFrame([("a", v)], "k string, v long"), tag=f"b{v}")
+    assert table.version() == 5 and [tuple(r) for r in table.read().collect()] == [("a", 4)]
+    assert table.has_commit("b4") and table.has_commit("b3")
