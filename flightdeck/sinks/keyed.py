@@ -40,11 +40,13 @@ class KeyedTable:
     optionally partitioned by the column ``partition_by``."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
-                 partition_by: str | None = None):
+                 partition_by: str | None = None, partition_format: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.partition_by = partition_by
+        # For a date column, e.g. "yyyy-MM": one partition per month.
+        self.partition_format = partition_format
 
     @property
     def _log(self) -> CommitLog:
@@ -80,16 +82,25 @@ class KeyedTable:
         return self._load(self._latest_of(self._entries())[1])
 
     def _token(self) -> Column:
-        """A folder-safe name for the partition value of a row."""
-        return F.regexp_replace(F.col(self.partition_by).cast("string"), "[^A-Za-z0-9_.-]", "_")
+        """A folder-safe name for the partition a row belongs to."""
+        value = F.col(self.partition_by)
+        value = (F.date_format(value, self.partition_format) if self.partition_format
+                 else value.cast("string"))
+        return F.regexp_replace(value, "[^A-Za-z0-9_.-]", "_")
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
-        """Write ``rows`` under ``path``; return the data folders written."""
+        """Write ``rows`` under ``path``; return the data folders written.
+
+        Partitioned rows are range-partitioned on (partition, key) first, so
+        each task writes into one or two partition folders instead of all of
+        them, and a large partition is still spread over several tasks."""
         if self.partition_by is None:
             rows.write.parquet(path)
             return [path]
-        tokens = [r[0] for r in rows.select(self._token()).distinct().collect()]
-        rows.withColumn(PART, self._token()).write.partitionBy(PART).parquet(path)
+        tagged = rows.withColumn(PART, self._token())
+        tokens = [r[0] for r in tagged.select(PART).distinct().collect()]
+        (tagged.repartitionByRange(F.col(PART), *[F.col(k) for k in self.keys])
+         .write.partitionBy(PART).parquet(path))
         return [f"{path}/{PART}={t}" for t in tokens]
 
     def _commit(self, version: int, tag: str | None, path: str, parts: list[str]) -> None:

@@ -175,8 +175,9 @@ def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
             ["origin", "dest", "flight_date", "_slot"], ["string", "string", "date", "string"],
         ).drop("_slot")
     best = best_flights(flights)
-    # Partitioned by date: a batch rewrites only the dates it touched.
-    table = KeyedTable(spark, target, BEST_KEY, partition_by="given_date")
+    # Partitioned by month: a batch rewrites only the months it touched.
+    table = KeyedTable(spark, target, BEST_KEY, partition_by="given_date",
+                       partition_format="yyyy-MM")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"

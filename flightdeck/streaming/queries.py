@@ -123,7 +123,8 @@ def stream_upsert_best_flight_store(spark: SparkSession, tables: str,
                                     year: int = 2008) -> DataFrame:
     """The stored best-flight table kept current from the flight topic."""
     out = job_folder(spark, "stream_upsert_best_flight_store")
-    table = KeyedTable(spark, f"{out}/table", jobs.BEST_KEY, partition_by="given_date")
+    table = KeyedTable(spark, f"{out}/table", jobs.BEST_KEY, partition_by="given_date",
+                       partition_format="yyyy-MM")
     stored = spark.read.parquet(table_path(tables, "best_flight_store")).select(*BEST_STORE_SCHEMA)
     table.replace(one_row_per_key(stored, jobs.BEST_KEY), tag="initial")
     records = table_stream(spark, tables, "feed_records")
