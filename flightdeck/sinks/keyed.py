@@ -9,11 +9,12 @@ every stored row whose key is not in the new rows; ``replace`` swaps in the
 new rows wholesale.
 
 A table may be partitioned by one column (``partition_by``, e.g. the flight
-date of a best-flight table). Its snapshot is then a list of partition
-folders, and an upsert rewrites only the partitions its rows fall in; every
-other folder of the previous snapshot is reused as it is. Stream batches
-mostly touch recent dates, so each batch costs the size of those partitions,
-not of the whole history.
+date of a best-flight table, optionally coarsened with ``partition_format``
+such as ``yyyy-MM`` for one partition per month). Its snapshot is then a list
+of partition folders, and an upsert rewrites only the partitions its rows fall
+in; every other folder of the previous snapshot is reused as it is. Stream
+batches mostly touch recent months, so each batch costs the size of those
+partitions, not of the whole history.
 
 With a database connector on the classpath (Cassandra, DynamoDB), the same
 DataFrames can be appended through the connector instead, since those stores
