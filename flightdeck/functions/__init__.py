@@ -1,0 +1 @@
+"""Column expressions: CSV tokenising, value checks, rounding, slots, messages."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators that answer the on-time questions."""

@@ -1,0 +1 @@
+"""Writers: keyed serving tables, write-once batch outputs, topics, text results."""

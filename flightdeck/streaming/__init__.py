@@ -1,0 +1 @@
+"""Structured Streaming jobs (``jobs``) and whole-run entry points (``queries``)."""
