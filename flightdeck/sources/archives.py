@@ -104,15 +104,18 @@ def _expand(path: str, content: bytes, members: str, encoding: str) -> Iterator[
         if not fnmatch.fnmatchcase(name, members):
             continue
         message = None
+        count = 0
         try:
             with archive.open(name) as stream:
                 for n, line in enumerate(_lines_of(stream, encoding)):
+                    count = n + 1
                     yield {"archive": path, "kind": "line", "member": name,
                            "line_no": n, "line": line}
         except (UnicodeDecodeError, zipfile.BadZipFile, OSError, EOFError,
                 ValueError, NotImplementedError, RuntimeError) as err:
             message = f"{name}: {type(err).__name__}: {err}"
-        yield {"archive": path, "kind": "member", "member": name,
+        # The member's status row carries its line count in ``line_no``.
+        yield {"archive": path, "kind": "member", "member": name, "line_no": count,
                "failed": message is not None, "message": message}
     yield {"archive": path, "kind": "archive", "failed": False, "message": None}
 
@@ -165,30 +168,28 @@ def archive_lines(expanded: DataFrame) -> DataFrame:
 
 def ingest_report(expanded: DataFrame) -> DataFrame:
     """Per archive: matching members, failed members (ascending), lines kept,
-    status 'OK' or 'ERROR', and a message explaining an error."""
+    status 'OK' or 'ERROR', and a message explaining an error.
+
+    Built from the status rows alone (one per member and per archive), which
+    carry each member's line count, so the lines are not read again."""
+    status = expanded.where(F.col("kind") != "line")
     is_member = F.col("kind") == "member"
     failed_member = is_member & F.col("failed")
-    per_member = expanded.groupBy("archive").agg(
+    report = status.groupBy("archive").agg(
         F.count_if(is_member).cast("int").alias("members"),
         F.sort_array(F.collect_list(F.when(failed_member, F.col("member")))).alias("failed_members"),
         F.count_if((F.col("kind") == "archive") & F.col("failed")).alias("_archive_failed"),
-        F.count_if(F.col("kind") == "line").alias("_all_lines"),
+        F.coalesce(F.sum(F.when(is_member & ~F.col("failed"), F.col("line_no"))), F.lit(0))
+        .cast("bigint").alias("lines"),
         F.concat_ws("; ", F.collect_list(F.when(F.col("failed"), F.col("message"))))
         .alias("_messages"),
     )
-    failed_lines = (
-        expanded.where(F.col("kind") == "line")
-        .join(expanded.where(failed_member).select("archive", "member"),
-              ["archive", "member"], "left_semi")
-        .groupBy("archive").agg(F.count(F.lit(1)).alias("_failed_lines"))
-    )
-    report = per_member.join(failed_lines, "archive", "left")
     error = (F.col("_archive_failed") > 0) | (F.size("failed_members") > 0)
     return report.select(
         "archive",
         "members",
         "failed_members",
-        (F.col("_all_lines") - F.coalesce(F.col("_failed_lines"), F.lit(0))).alias("lines"),
+        "lines",
         F.when(error, F.lit("ERROR")).otherwise(F.lit("OK")).alias("status"),
         F.when(error, F.col("_messages")).otherwise(F.lit("")).alias("message"),
     )
