@@ -89,17 +89,19 @@ class KeyedTable:
                  else value.cast("string"))
         return F.regexp_replace(value, "[^A-Za-z0-9_.-]", "_")
 
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
+    def _write(self, rows: DataFrame, path: str, tokens: list[str] | None = None) -> list[str]:
         """Write ``rows`` under ``path``; return the data folders written.
 
         Partitioned rows are range-partitioned on (partition, key) first, so
         each task writes into one or two partition folders instead of all of
-        them, and a large partition is still spread over several tasks."""
+        them, and a large partition is still spread over several tasks.
+        ``tokens`` names the partitions ``rows`` fall in, when already known."""
         if self.partition_by is None:
             rows.write.parquet(path)
             return [path]
         tagged = rows.withColumn(PART, self._token())
-        tokens = [r[0] for r in tagged.select(PART).distinct().collect()]
+        if tokens is None:
+            tokens = [r[0] for r in tagged.select(PART).distinct().collect()]
         (tagged.repartitionByRange(F.col(PART), *[F.col(k) for k in self.keys])
          .write.partitionBy(PART).parquet(path))
         return [f"{path}/{PART}={t}" for t in tokens]
@@ -159,7 +161,7 @@ class KeyedTable:
         old = [leaves[t] for t in sorted(touched) if t in leaves]
         merged = rows if not old else upsert_by_key(self.spark.read.parquet(*old), rows, self.keys)
         path = f"{self.root}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        written = self._write(merged, path)
+        written = self._write(merged, path, sorted(touched))
         kept = [p for t, p in sorted(leaves.items()) if t not in touched]
         self._commit(version + 1, tag, path, kept + written)
         return self._load(kept + written)
