@@ -10,11 +10,13 @@ storing happen in ``foreachBatch`` on the aggregate's output:
   of keys (codes and code pairs), so they run in ``complete`` mode and every
   batch re-ranks the whole result;
 * best flights are keyed by date, an unbounded key set, so they run in
-  ``update`` mode and only changed keys are upserted.
+  ``update`` mode and only changed keys are upserted, into a table
+  partitioned by month so a batch rewrites only the months it touched.
 
-Writes inside ``foreachBatch`` are tagged with the batch id, and a replayed
-batch (after a failure) is recognised and skipped, so every sink is written
-exactly once per batch. Streams start with ``trigger`` (default: process
+Writes inside ``foreachBatch`` are tagged with the batch id (keyed tables,
+:class:`flightdeck.sinks.batches.BatchFolder` outputs and folder topics), and
+a replayed batch (after a failure) is recognised and skipped, so every sink
+is written exactly once per batch. Streams start with ``trigger`` (default: process
 what is available, then stop); pass e.g. ``{"processingTime": "1 second"}``
 to keep a job running.
 """
