@@ -71,3 +71,22 @@ def test_decode_matches_brute_force(spark):
         if len(parts) == 9 and brute.is_code(parts[0]) and brute.is_code(parts[1]) and brute.to_date(parts[2]):
             expected += 1
     assert messages.decode_flight_messages(spark, tables("sf0.01")).count() == expected
+
+
+def test_read_topic_from_a_folder_in_batch_and_stream(spark, scratch):
+    from flightdeck.sources.topics import RECORD_SCHEMA, read_topic
+    from flightdeck.streaming import jobs
+
+    # Flight messages made up for the test.
+    rows = [("ontime_flights", 0, i, datetime.datetime(2008, 1, 1), None,
+             f"AAA BBB 2008-03-0{i + 1} C1 1{i} 0600 0600 1.00 2.00".encode()) for i in range(3)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic")
+    batch = read_topic(spark, "parquet", {}, stream=False, path=f"{scratch}/topic")
+    assert decode_flights(batch).count() == 3
+    stream = read_topic(spark, "parquet", {"maxFilesPerTrigger": "1"}, path=f"{scratch}/topic")
+    assert stream.isStreaming
+    jobs.finish(jobs.token_counts_stream(stream, f"{scratch}/counts", f"{scratch}/ck"))
+    from flightdeck.sinks.batches import BatchFolder
+
+    counts = {r.token: r["count"] for r in BatchFolder(spark, f"{scratch}/counts").read().collect()}
+    assert counts["AAA"] == 3 and counts["0600"] == 6
