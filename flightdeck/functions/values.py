@@ -11,6 +11,8 @@ AIRPORT_CODE = r"^[A-Z0-9]{3}\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A scheduled time written HHmm with exactly four digits.
 FOUR_DIGITS = r"^[0-9]{4}\z"
+# A decimal number, with or without an exponent.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def is_airport_code(code: Column) -> Column:
@@ -25,9 +27,8 @@ def to_date_strict(text: Column) -> Column:
 
 
 def to_double_or_null(text: Column) -> Column:
-    """A number as a double; null when empty, not a number, or NaN."""
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """A number as a double; null when empty, not a number, NaN or infinite."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -64,9 +64,10 @@ def ingest_archives(listing: DataFrame, target: str, members: str = "*.csv",
     ``target`` keeps a flights table partitioned by load run and year, the
     per-archive reports, the reject counts and a ledger of loaded archives.
     A run writes everything into its own ``run=<id>`` folders and commits by
-    appending its archives to the ledger last; readers
+    appending the archives it could open to the ledger last; readers
     (:func:`loaded_flights`) only see committed runs. Archives already in the
-    ledger are skipped, so running again adds nothing, and a run that stopped
+    ledger are skipped, so running again adds nothing, one that could not be
+    opened is tried again until a repaired file lies at its path, and a run that stopped
     before committing is simply redone. Returns the flights added by this run.
     """
     spark = listing.sparkSession
@@ -85,7 +86,8 @@ def ingest_archives(listing: DataFrame, target: str, members: str = "*.csv",
     report.write.parquet(f"{target}/reports/run={run}")
     spark.read.schema("reason string, lines bigint").parquet(f"{work}/load/rejects") \
         .write.parquet(f"{target}/rejects/run={run}")
-    report.select("archive", F.lit(run).alias("run")) \
+    opened = report.where("status = 'OK' OR members > 0")
+    opened.select("archive", F.lit(run).alias("run")) \
         .write.mode("append").parquet(f"{target}/ledger")
     return spark.read.schema(f"{FLIGHTS_SCHEMA}, year int") \
         .parquet(f"{target}/flights/run={run}").select(*FLIGHTS_SCHEMA_COLUMNS)

@@ -5,7 +5,8 @@ handled (after a failure and restart). Each batch's output goes to a new
 folder and is then committed with one row in a log; a batch that is already
 in the log is skipped, and readers only see committed folders. Nothing is
 ever overwritten or deleted: a folder left by an attempt that died before
-committing is simply never read.
+committing is simply never read. Batch numbers start again with each new
+checkpoint, so a batch is known by its number and the stream that wrote it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.sinks.commitlog import CommitLog
 
-LOG_SCHEMA = "batch_id long, path string, committed_at timestamp"
+LOG_SCHEMA = "batch_id long, path string, committed_at timestamp, writer string"
 
 
 class BatchFolder:
@@ -32,23 +33,32 @@ class BatchFolder:
     def _log(self) -> CommitLog:
         return CommitLog(self.spark, f"{self.root}/_commits", LOG_SCHEMA)
 
-    def has(self, batch_id: int) -> bool:
+    def path_of(self, batch_id: int, writer: str = "") -> str | None:
+        """Folder of this batch's committed output, or None."""
+        for e in self._log.group_of(batch_id):
+            if (e["batch_id"], e["writer"]) == (batch_id, writer):
+                return e["path"]
+        return None
+
+    def has(self, batch_id: int, writer: str = "") -> bool:
         """True when this batch's output is already committed."""
-        return any(e["batch_id"] == batch_id for e in self._log.group_of(batch_id))
+        return self.path_of(batch_id, writer) is not None
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
+    def write(self, df: DataFrame, batch_id: int, writer: str = "") -> bool:
         """Write and commit one batch's output; False when it was committed
         before and nothing was written."""
-        if self.has(batch_id):
+        if self.has(batch_id, writer):
             return False
         path = f"{self.root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.write.format(self.fmt).save(path)
-        self._log.append((batch_id, path, datetime.datetime.now(datetime.timezone.utc)), batch_id)
+        now = datetime.datetime.now(datetime.timezone.utc)
+        self._log.append((batch_id, path, now, writer), batch_id)
         return True
 
     def paths(self) -> list[tuple[int, str]]:
-        """Committed (batch id, folder) pairs in batch order."""
-        return sorted((r["batch_id"], r["path"]) for r in self._log.all())
+        """Committed (batch id, folder) pairs in the order of their commits."""
+        rows = sorted(self._log.all(), key=lambda r: (r["committed_at"], r["batch_id"]))
+        return [(r["batch_id"], r["path"]) for r in rows]
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         """All committed outputs, or None before the first commit."""

@@ -22,11 +22,11 @@ RECORDS_SCHEMA = "topic string, key binary, value binary, timestamp timestamp"
 
 def publish(values: DataFrame, topic: str, fmt: str = "parquet",
             options: Mapping[str, str] | None = None, path: str | None = None,
-            batch: int | None = None) -> None:
+            batch: int | None = None, writer: str = "") -> None:
     """Publish the string column ``value`` of ``values`` to ``topic``.
 
-    ``batch`` identifies a streaming batch; without it the publication gets a
-    new, increasing id of its own."""
+    ``batch`` and ``writer`` identify a streaming batch; without them the
+    publication gets a new, increasing id of its own."""
     options = dict(options or {})
     if fmt == "kafka":
         (values.select(F.col("value").cast("binary").alias("value"))
@@ -41,7 +41,8 @@ def publish(values: DataFrame, topic: str, fmt: str = "parquet",
         F.current_timestamp().alias("timestamp"),
     )
     publication = batch if batch is not None else time.time_ns()
-    BatchFolder(values.sparkSession, f"{path.rstrip('/')}/{topic}", fmt).write(records, publication)
+    BatchFolder(values.sparkSession, f"{path.rstrip('/')}/{topic}", fmt) \
+        .write(records, publication, writer)
 
 
 def read_published(spark: SparkSession, path: str, topic: str) -> DataFrame:

@@ -38,7 +38,7 @@ LISTING_COLUMNS = ["path", "modification_time", "length", "content"]
 # Rows emitted by extraction: 'line' rows carry text; 'member' rows carry the
 # status of one matching member; 'archive' rows the status of one archive.
 EXTRACT_SCHEMA = (
-    "archive string, kind string, member string, line_no long, line string, "
+    "archive string, kind string, member string, member_no long, line_no long, line string, "
     "failed boolean, message string"
 )
 
@@ -95,38 +95,40 @@ def _lines_of(stream, encoding: str) -> Iterator[str]:
 def _expand(path: str, content: bytes, members: str, encoding: str) -> Iterator[dict]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        names = [i.filename for i in archive.infolist() if not i.is_dir()]
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError) as err:
+        entries = [entry for entry in archive.infolist() if not entry.is_dir()]
+    except Exception as err:  # whatever a broken archive raises, the others go on
         yield {"archive": path, "kind": "archive", "failed": True,
                "message": f"cannot open archive: {err}"}
         return
-    for name in names:
+    for number, entry in enumerate(entries):
+        name = entry.filename
         if not fnmatch.fnmatchcase(name, members):
             continue
         message = None
         count = 0
         try:
-            with archive.open(name) as stream:
+            with archive.open(entry) as stream:
                 for n, line in enumerate(_lines_of(stream, encoding)):
                     count = n + 1
                     yield {"archive": path, "kind": "line", "member": name,
-                           "line_no": n, "line": line}
-        except (UnicodeDecodeError, zipfile.BadZipFile, OSError, EOFError,
-                ValueError, NotImplementedError, RuntimeError) as err:
+                           "member_no": number, "line_no": n, "line": line}
+        except Exception as err:  # damaged, encrypted or wrongly encoded: only this member fails
             message = f"{name}: {type(err).__name__}: {err}"
         # The member's status row carries its line count in ``line_no``.
-        yield {"archive": path, "kind": "member", "member": name, "line_no": count,
+        yield {"archive": path, "kind": "member", "member": name,
+               "member_no": number, "line_no": count,
                "failed": message is not None, "message": message}
     yield {"archive": path, "kind": "archive", "failed": False, "message": None}
 
 
-COLUMNS = ["archive", "kind", "member", "line_no", "line", "failed", "message"]
+COLUMNS = ["archive", "kind", "member", "member_no", "line_no", "line", "failed", "message"]
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
     """A batch of extraction rows with explicit column types, so that a column
     that happens to be all null keeps its type."""
     data = {c: pd.Series([r.get(c) for r in rows], dtype=object) for c in COLUMNS}
+    data["member_no"] = pd.array([r.get("member_no") for r in rows], dtype="Int64")
     data["line_no"] = pd.array([r.get("line_no") for r in rows], dtype="Int64")
     data["failed"] = pd.array([r.get("failed") for r in rows], dtype="boolean")
     return pd.DataFrame(data, columns=COLUMNS)
@@ -160,9 +162,9 @@ def expand_archives(listing: DataFrame, members: str = "*.csv",
 def archive_lines(expanded: DataFrame) -> DataFrame:
     """The lines of all members that decoded completely: archive, member, line."""
     failed = expanded.where((F.col("kind") == "member") & F.col("failed")) \
-        .select("archive", "member")
+        .select("archive", "member_no")
     lines = expanded.where(F.col("kind") == "line")
-    return lines.join(failed, ["archive", "member"], "left_anti") \
+    return lines.join(failed, ["archive", "member_no"], "left_anti") \
         .select("archive", "member", "line")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions import messages
@@ -37,10 +37,15 @@ def read_topic(spark: SparkSession, fmt: str, options: Mapping[str, str],
     return reader.load(path) if path else reader.load()
 
 
+def utf8_text(value: Column) -> Column:
+    """Bytes as text; invalid UTF-8 becomes replacement characters instead of an error."""
+    return F.make_valid_utf8(value.cast("string"))
+
+
 def of_topic(records: DataFrame, topic: str) -> DataFrame:
     """Records of one topic with the value decoded as UTF-8 text."""
     return records.where(F.col("topic") == topic).select(
-        "partition", "offset", "timestamp", F.decode(F.col("value"), "UTF-8").alias("text")
+        "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("text")
     )
 
 

@@ -13,10 +13,10 @@ storing happen in ``foreachBatch`` on the aggregate's output:
   ``update`` mode and only changed keys are upserted, into a table
   partitioned by month so a batch rewrites only the months it touched.
 
-Writes inside ``foreachBatch`` are tagged with the batch id (keyed tables,
-:class:`flightdeck.sinks.batches.BatchFolder` outputs and folder topics), and
-a replayed batch (after a failure) is recognised and skipped, so every sink
-is written exactly once per batch. Streams start with ``trigger`` (default: process
+Writes inside ``foreachBatch`` are tagged with the stream's own id and the batch
+id (keyed tables, :class:`flightdeck.sinks.batches.BatchFolder` outputs and folder
+topics), and a replayed batch (after a failure) is recognised and not written
+again, so every sink is written exactly once per batch. Streams start with ``trigger`` (default: process
 what is available, then stop); pass e.g. ``{"processingTime": "1 second"}``
 to keep a job running.
 """
@@ -24,6 +24,8 @@ to keep a job running.
 from __future__ import annotations
 
 import datetime
+import functools
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +45,35 @@ from flightdeck.sinks.results import report_lines
 from flightdeck.sinks.topics import publish
 from flightdeck.sources import archives as archive_source
 from flightdeck.sources.lines import parse_lines, FLIGHT_COLUMNS
-from flightdeck.sources.topics import decode_flights, decode_results
+from flightdeck.sources.topics import decode_flights, decode_results, utf8_text
 
 AVAILABLE_NOW = {"availableNow": True}
 BEST_KEY = ["airport_from", "airport_to", "given_date", "am_or_pm"]
 
 
-def start(df: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-          mode: str = "complete", trigger: Mapping | None = None) -> StreamingQuery:
-    """Start ``df`` with a foreachBatch sink and a checkpoint."""
+def start(df: DataFrame, on_batch: Callable[[DataFrame, int, str], None], checkpoint: str,
+          mode: str = "complete", trigger: Mapping | None = None,
+          committed: Callable[[int, str], bool] | None = None) -> StreamingQuery:
+    """Start ``df`` with a foreachBatch sink and a checkpoint.
+
+    ``on_batch`` gets each batch with its number and the id that the checkpoint
+    gives the stream. A batch for which ``committed`` is true was stored before
+    a failure: it only runs through, so that the running state takes it in."""
+    spark = df.sparkSession
+
+    @functools.cache
+    def stream_id() -> str:
+        return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if committed is not None and committed(batch_id, stream_id()):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            on_batch(batch, batch_id, stream_id())
+
     writer = (
         df.writeStream.outputMode(mode)
-        .foreachBatch(on_batch)
+        .foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(**dict(trigger or AVAILABLE_NOW))
     )
@@ -84,12 +103,13 @@ def top_airports_stream(records: DataFrame, target: str, checkpoint: str, k: int
     counts = airport_traffic(decode_flights(records))
     table = KeyedTable(records.sparkSession, target, ["airport"])
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         top = top_k(df, popularity_order(), k)
         table.replace(top.select(F.col("rank").cast("int"), "airport", "flights"),
-                      tag=f"batch-{batch_id}")
+                      tag=f"{writer}-{batch_id}")
 
-    return start(counts, on_batch, checkpoint, "complete", trigger)
+    return start(counts, on_batch, checkpoint, "complete", trigger,
+                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
 
 
 def top_carriers_stream(records: DataFrame, target: str, checkpoint: str, k: int = 10,
@@ -101,12 +121,13 @@ def top_carriers_stream(records: DataFrame, target: str, checkpoint: str, k: int
                            count_col="flights")
     table = KeyedTable(records.sparkSession, target, ["carrier"])
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         top = top_k(df, (F.col("arr_delay").asc(), F.col("carrier").asc()), k)
         table.replace(top.select(F.col("rank").cast("int"), "carrier", "arr_delay", "flights"),
-                      tag=f"batch-{batch_id}")
+                      tag=f"{writer}-{batch_id}")
 
-    return start(means, on_batch, checkpoint, "complete", trigger)
+    return start(means, on_batch, checkpoint, "complete", trigger,
+                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
 
 
 def top_per_origin_stream(records: DataFrame, name: str, target: str, checkpoint: str,
@@ -124,19 +145,18 @@ def top_per_origin_stream(records: DataFrame, name: str, target: str, checkpoint
                            rounded=False)
     table = KeyedTable(spark, target, ["airport", name])
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_commit(tag):
-            return
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
+        tag = f"{writer}-{batch_id}"
         top = delays.lowest_means_per_airport(df, name, "dep_delay", k).persist()
         if topic_path is not None:
             publish(top.select(encode(F.col("airport"), F.col(name),
                                       F.col("dep_delay")).alias("value")),
-                    topic or f"{name}_departure_top", path=topic_path, batch=batch_id)
+                    topic or f"{name}_departure_top", path=topic_path, batch=batch_id, writer=writer)
         table.replace(top, tag=tag)
         top.unpersist()
 
-    return start(means, on_batch, checkpoint, "complete", trigger)
+    return start(means, on_batch, checkpoint, "complete", trigger,
+                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
 
 
 def route_arrival_stream(records: DataFrame, target: str, checkpoint: str,
@@ -150,10 +170,11 @@ def route_arrival_stream(records: DataFrame, target: str, checkpoint: str,
                            rounded=False)
     table = KeyedTable(spark, target, ["airport", "airport_to"])
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        table.upsert(df, tag=f"batch-{batch_id}")
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
+        table.upsert(df, tag=f"{writer}-{batch_id}")
 
-    return start(means, on_batch, checkpoint, "update", trigger)
+    return start(means, on_batch, checkpoint, "update", trigger,
+                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
 
 
 def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
@@ -181,10 +202,8 @@ def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
     table = KeyedTable(spark, target, BEST_KEY, partition_by="given_date",
                        partition_format="yyyy-MM")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_commit(tag):
-            return
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
+        tag = f"{writer}-{batch_id}"
         rows = df.select(*BEST_COLUMNS)
         if decimal_delay:
             rows = rows.withColumn("arr_delay", F.col("arr_delay").cast("decimal(12,2)"))
@@ -194,11 +213,12 @@ def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
                 F.col("airport_from"), F.col("airport_to"), F.col("given_date"),
                 F.col("am_or_pm"), F.col("carrier"), F.col("flight_num"),
                 F.col("departure_time"), F.col("arr_delay")).alias("value")),
-                topic, path=topic_path, batch=batch_id)
+                topic, path=topic_path, batch=batch_id, writer=writer)
         table.upsert(rows, tag=tag)
         rows.unpersist()
 
-    return start(best, on_batch, checkpoint, "update", trigger)
+    return start(best, on_batch, checkpoint, "update", trigger,
+                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
 
 
 # -- stateless streams ------------------------------------------------------------
@@ -214,17 +234,17 @@ def ingest_lines_stream(lines: DataFrame, out: str, checkpoint: str,
 
     rejects = BatchFolder(lines.sparkSession, f"{out}/rejects")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         df = df.persist()
         kept = df.where(F.col("reject_reason").isNull())
         publish(kept.select(encode_flight().alias("value")), topic,
-                path=f"{out}/topics", batch=batch_id)
+                path=f"{out}/topics", batch=batch_id, writer=writer)
         rejects.write(
             df.where(F.col("reject_reason").isNotNull())
             .groupBy(F.col("reject_reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("lines"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            batch_id,
+            batch_id, writer,
         )
         df.unpersist()
 
@@ -236,17 +256,17 @@ def token_counts_stream(records: DataFrame, out: str, checkpoint: str,
     """Per micro-batch, occurrences of each space-separated token of the
     message values, committed to ``out``; no state across batches."""
     tokens = records.select(
-        F.explode(split_fields(F.decode(F.col("value"), "UTF-8"))).alias("token")
+        F.explode(split_fields(utf8_text(F.col("value")))).alias("token")
     )
 
     counts = BatchFolder(records.sparkSession, out)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         counts.write(
             df.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .select("batch_id", "token", "count"),
-            batch_id,
+            batch_id, writer,
         )
 
     return start(tokens, on_batch, checkpoint, "append", trigger)
@@ -255,24 +275,23 @@ def token_counts_stream(records: DataFrame, out: str, checkpoint: str,
 def peek_stream(records: DataFrame, out: str, checkpoint: str, n: int = 10,
                 trigger: Mapping | None = None) -> StreamingQuery:
     """Per non-empty micro-batch: its record count and up to ``n`` values."""
-    values = records.select(F.decode(F.col("value"), "UTF-8").alias("value"))
+    values = records.select(utf8_text(F.col("value")).alias("value"))
     spark = records.sparkSession
 
     peeks = BatchFolder(spark, out)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        if peeks.has(batch_id):
-            return
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         df = df.persist()
         count = df.count()
         if count:
             sample = [r["value"] for r in df.limit(n).collect()]
             peeks.write(spark.createDataFrame(
                 [(batch_id, count, sample)], "batch_id bigint, records bigint, sample array<string>"
-            ), batch_id)
+            ), batch_id, writer)
         df.unpersist()
 
-    return start(values, on_batch, checkpoint, "append", trigger)
+    return start(values, on_batch, checkpoint, "append", trigger,
+                 committed=peeks.has)
 
 
 def topk_report_stream(records: DataFrame, out: str, checkpoint: str, k: int = 10,
@@ -289,16 +308,19 @@ def topk_report_stream(records: DataFrame, out: str, checkpoint: str, k: int = 1
 
     reports = BatchFolder(spark, out, fmt="text")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        if reports.has(batch_id) or df.isEmpty():
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
+        df = df.persist()
+        if not df.count():
             return
         top = delays.lowest_means_per_airport(df, "carrier", "dep_delay", k)
         lines = report_lines(top, "per_origin")
         # The report has at most k lines per origin; one file keeps it readable.
         reports.write(lines.repartition(1).sortWithinPartitions("_k1", "_k2").select("line"),
-                      batch_id)
+                      batch_id, writer)
+        df.unpersist()
 
-    return start(means, on_batch, checkpoint, "complete", trigger)
+    return start(means, on_batch, checkpoint, "complete", trigger,
+                 committed=reports.has)
 
 
 def archive_ingest_stream(listing: DataFrame, out: str, checkpoint: str,
@@ -314,11 +336,11 @@ def archive_ingest_stream(listing: DataFrame, out: str, checkpoint: str,
     lines_out = BatchFolder(spark, f"{out}/lines")
     reports_out = BatchFolder(spark, f"{out}/reports")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        expanded_out.write(archive_source.expand_archives(df, members, encoding), batch_id)
-        expanded = spark.read.parquet(dict(expanded_out.paths())[batch_id])
-        lines_out.write(archive_source.archive_lines(expanded), batch_id)
-        reports_out.write(archive_source.ingest_report(expanded), batch_id)
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
+        expanded_out.write(archive_source.expand_archives(df, members, encoding), batch_id, writer)
+        expanded = spark.read.parquet(expanded_out.path_of(batch_id, writer))
+        lines_out.write(archive_source.archive_lines(expanded), batch_id, writer)
+        reports_out.write(archive_source.ingest_report(expanded), batch_id, writer)
 
     return start(listing, on_batch, checkpoint, "append", trigger)
 
@@ -347,10 +369,8 @@ def snapshot_store_stream(records: DataFrame, topic: str, names: list[str], numb
     parsed = decode_results(records, topic, names, number)
     table = KeyedTable(spark, target, keys)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_commit(tag):
-            return
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
+        tag = f"{writer}-{batch_id}"
         newest = df.agg(F.max("timestamp").alias("t")).first()["t"]
         if newest is None:
             return
@@ -366,7 +386,8 @@ def snapshot_store_stream(records: DataFrame, topic: str, names: list[str], numb
         table.replace(latest_per_key(rows.select(*keys, *[n for n in names if n not in keys],
                                                  "timestamp", "offset"), keys), tag=tag)
 
-    return start(parsed, on_batch, checkpoint, "append", trigger)
+    return start(parsed, on_batch, checkpoint, "append", trigger,
+                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
 
 
 def latest_store_stream(records: DataFrame, topic: str, names: list[str], number: str,
@@ -382,10 +403,8 @@ def latest_store_stream(records: DataFrame, topic: str, names: list[str], number
         parsed = convert(parsed)
     table = KeyedTable(spark, target, keys)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if table.has_commit(tag):
-            return
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
+        tag = f"{writer}-{batch_id}"
         cols = list(keys) + [n for n in names if n not in keys] + ["timestamp", "offset"]
         batch = latest_per_key(df.select(*cols), keys)
         current = table.read()
@@ -393,7 +412,8 @@ def latest_store_stream(records: DataFrame, topic: str, names: list[str], number
             current.unionByName(batch.select(*current.columns)), keys)
         table.replace(merged, tag=tag)
 
-    return start(parsed, on_batch, checkpoint, "append", trigger)
+    return start(parsed, on_batch, checkpoint, "append", trigger,
+                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -404,6 +424,8 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
 
 def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """New ZIP archives appearing under a landing folder, as a listing stream."""
-    return (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zip")
+    return (spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("pathGlobFilter", "*.zip")
             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
             .load(folder).withColumnRenamed("modificationTime", "modification_time"))

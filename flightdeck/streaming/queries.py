@@ -30,10 +30,10 @@ def table_stream(spark: SparkSession, tables: str, name: str,
     """The Parquet table ``name`` of a folder, read as a stream of new files."""
     schema = spark.read.parquet(table_path(tables, name)).schema
     return (
+        # As a pattern, the path fits both a single file and a folder of part files.
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables)
+        .parquet(f"{tables.rstrip('/')}/{name}.parque[t]")
     )
 
 

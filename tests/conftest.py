@@ -1,17 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    """Folder of the test tables at one scale ('sf0.001', 'sf0.01', 'sf0.1' or 'odd')."""
-    return os.path.join(DATA_DIR, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

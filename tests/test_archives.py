@@ -78,3 +78,32 @@ def test_latin1_and_rerun_adds_nothing(spark, scratch):
     again = ingest_archives(listing, target)
     assert again.count() == 0
     assert loaded_flights(spark, target).count() == 4
+
+
+def test_damaged_members_fail_alone_and_a_repaired_archive_loads(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    good = "\n".join([HEADER, flight_line("AAA", "BBB")]) + "\n"
+    make_zip(f"{scratch}/landing/good.zip", {"g.csv": good.encode()})
+    with zipfile.ZipFile(f"{scratch}/landing/mixed.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("same.csv", "first\n")
+        z.writestr("same.csv", "second\n")
+        z.writestr("bad.csv", "a line that is damaged below\n" * 200)
+        damaged = z.getinfo("bad.csv").header_offset + 30 + len("bad.csv")
+    with open(f"{scratch}/landing/mixed.zip", "r+b") as f:  # deliberately corrupted for the test
+        f.seek(damaged)
+        f.write(b"\xff" * 12)
+    with open(f"{scratch}/landing/late.zip", "wb") as f:
+        f.write(b"not an archive yet")
+    listing = read_landing(spark, f"{scratch}/landing")
+    lines, report = extract_to(listing, f"{scratch}/out")
+    assert sorted(r.line for r in lines.collect() if r.member == "same.csv") == ["first", "second"]
+    assert {r.line for r in lines.collect() if r.member == "g.csv"} == set(good.splitlines())
+    assert {r.archive.rsplit("/")[-1]: (r.status, r.failed_members) for r in report.collect()} == {
+        "good.zip": ("OK", []), "mixed.zip": ("ERROR", ["bad.csv"]), "late.zip": ("ERROR", [])}
+
+    target = f"{scratch}/warehouse"
+    assert ingest_archives(listing, target).count() == 1
+    make_zip(f"{scratch}/landing/late.zip", {"l.csv": "\n".join([HEADER, flight_line("CCC", "DDD")]).encode() + b"\n"})
+    listing = read_landing(spark, f"{scratch}/landing")
+    assert [r.origin for r in ingest_archives(listing, target).collect()] == ["CCC"]
+    assert ingest_archives(listing, target).count() == 0

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from conftest import tables
+from datasets import tables
 from flightdeck.plans import ingest
 from flightdeck.sources.lines import flights_from_lines, normalize_lines, reject_counts
 

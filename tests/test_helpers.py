@@ -3,7 +3,7 @@ import os
 import pyarrow.parquet as pq
 
 import brute
-from conftest import tables
+from datasets import tables
 from flightdeck.operators import delays
 from flightdeck.operators.watch import filter_keys
 from flightdeck.sinks.batches import BatchFolder
@@ -102,3 +102,13 @@ def test_valid_airports_and_route_delay(spark):
                                   "airport string, airport_to string, arr_delay double")
     assert [r.arr_delay for r in delays.route_delay(means, "BBB", "AAA").collect()] == [2.0]
     assert delays.route_delay(means, "AAA", "CCC").count() == 0
+
+
+def test_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from flightdeck.functions.values import to_double_or_null
+
+    texts = ["12.50", "-3", ".5", "1e2", " 7 ", "12d", "1f", "NaN", "Infinity", "", "abc", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_double_or_null(F.col("t")))
+    assert [r[0] for r in rows.collect()] == [12.5, -3.0, 0.5, 100.0, 7.0] + [None] * 7

@@ -5,7 +5,7 @@ import io
 import pytest
 
 import brute
-from conftest import tables
+from datasets import tables
 from flightdeck.operators import best as best_ops
 from flightdeck.operators import delays, traffic, trips
 from flightdeck.sources.lines import FLIGHTS_SCHEMA

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import brute
-from conftest import tables
+from datasets import tables
 from flightdeck.functions.messages import encode_flight
 from flightdeck.plans import messages, saved
 from flightdeck.sources.lines import FLIGHT_COLUMNS, flights_from_lines

@@ -1,6 +1,6 @@
 import pyarrow.parquet as pq
 
-from conftest import tables
+from datasets import tables
 from flightdeck.operators import delays
 from flightdeck.sinks.batches import BatchFolder
 from flightdeck.sinks.keyed import KeyedTable
