@@ -134,7 +134,10 @@ def lines_of(page: str) -> tuple[list[str], list[int], bool]:
 
 
 def main_text(page: str) -> str:
-    """The lines between the surge and the dive that have the most text between them."""
+    """The lines between the surge and the dive that have the most text between them.
+
+    Short lines less than a window before a surge, such as a heading, belong to it.
+    """
     lines, weights, marked = lines_of(page)
     if not lines:
         return ""
@@ -146,7 +149,10 @@ def main_text(page: str) -> str:
     while at < len(lines):
         if weights[at] and ahead[at] >= least:
             dive = at + int(np.argmax(np.append(ahead[at:] == 0, True)))
-            best = max(best, (int(total[dive] - total[at]), -at, dive))
+            surge = at
+            while total[surge] > total[max(0, surge - WINDOW)]:
+                surge -= 1
+            best = max(best, (int(total[dive] - total[surge]), -surge, dive))
             at = dive
         at += 1
     return " ".join(line for line in lines[-best[1] : best[2]] if line)

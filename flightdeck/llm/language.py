@@ -113,7 +113,7 @@ def fit_on(
     counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
     shares = {r["lang"]: min(1.0, 1.2 * per_language / r["count"]) for r in counts}
     sample = rows.sampleBy("lang", shares, seed=7).toPandas() if shares else pd.DataFrame({"text": [], "lang": []})
-    sample = sample[sample["text"].map(lambda t: bool(_LETTER.search(t)))].sort_values(["lang", "text"])
+    sample = sample[sample["text"].map(lambda t: bool(_LETTER.search(t))).astype(bool)].sort_values(["lang", "text"])
     sample = sample.groupby("lang").head(per_language)
     texts, langs = sample["text"].tolist(), sample["lang"].tolist()
     passages = [t[len(t) // 2 :][:80] for t in texts]

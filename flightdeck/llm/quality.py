@@ -34,6 +34,9 @@ LABELLERS = {
     "odd_words": (0.08, 0.25, 5),
 }
 
+#: Log odds that an objection takes from a text at least.
+OBJECTION = np.log(200)
+
 #: Capitals, small letters (all bytes beyond ASCII too) and digits become ``A``, ``a`` and ``0``.
 _SHAPES = bytes(
     65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else b for b in range(256)
@@ -94,7 +97,8 @@ def label_model(votes: list[str], counts: list[int], rounds: int = 100) -> dict[
 
     Where a labeller votes, it has its own accuracy on good and on bad texts, and votes
     independently of the others; silence says nothing. Since each knows one symptom
-    only, the first guess is that one objection makes a text bad.
+    only, the first guess is that one objection makes a text bad, and objections to a
+    rare kind of junk keep a least weight against the many labellers that do not see it.
     """
     cast = np.array([["+-.".index(v) for v in pattern] for pattern in votes])
     weight = np.array(counts, float)
@@ -106,7 +110,7 @@ def label_model(votes: list[str], counts: list[int], rounds: int = 100) -> dict[
             on_good = (good * weight) @ is_vote + 1
             on_bad = ((1 - good) * weight) @ is_vote + 1
             evidence = np.log(on_good / on_good.sum() / (on_bad / on_bad.sum()))
-            odds += np.append(evidence, 0)[cast[:, j]]
+            odds += np.array([evidence[0], min(evidence[1], -OBJECTION), 0])[cast[:, j]]
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return dict(zip(votes, good))
 
@@ -168,7 +172,7 @@ def fit_on(docs: DataFrame, text: str = "text", sample: int = 4000, longest: int
     return train(vectors, np.array([good.get(r.votes(), 0.5) for r in readings]))
 
 
-def judge(model: QualityModel, text: str | Column, least: float = 0.3) -> Column:
+def judge(model: QualityModel, text: str | Column, least: float = 0.4) -> Column:
     """Score (0 to 1) of each whole text and whether it reaches ``least``, as ``(score, kept)``.
 
     A null text and a text without words score 0 and are not kept.
