@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flightdeck.llm.words import in_repeated_runs, mix, word_hashes
 
 SCHEMA = "score double, kept boolean"
-BUCKETS = 4096
+BUCKETS = 2048
 
 #: Per labeller: the measure it looks at, good up to, bad from, and the fewest words it judges.
 LABELLERS = {
@@ -136,7 +136,7 @@ def train(vectors: np.ndarray, good: np.ndarray, steps: int = 400, decay: float
     """
     share = np.clip(good.mean(), 0.01, 0.99) if len(good) else 0.5
     weights, bias = np.zeros(vectors.shape[1], np.float32), np.float32(np.log(share / (1 - share)))
-    vectors, good = vectors.astype(np.float32), good.astype(np.float32)
+    good = good.astype(np.float32)
     pull = np.where(good > 0.5, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) / max(1, len(good))
     speed = np.zeros_like(weights)
     for _ in range(steps):
@@ -167,9 +167,11 @@ def fit_on(docs: DataFrame, text: str = "text", sample: int = 4000, longest: int
     good = label_model(patterns["votes"].tolist(), patterns["count"].tolist())
     share = min(1.0, sample / patterns["count"].sum())
     rows = texts.where(F.length("text") <= longest).sample(share, seed=11).toPandas()["text"]
-    readings = [Reading(t) for t in rows]
-    vectors = np.array([r.vector() for r in readings], np.float32).reshape(-1, BUCKETS)
-    return train(vectors, np.array([good.get(r.votes(), 0.5) for r in readings]))
+    vectors, labels = np.zeros((len(rows), BUCKETS), np.float32), np.zeros(len(rows))
+    for row, reading in enumerate(map(Reading, rows)):
+        vectors[row] = reading.vector()
+        labels[row] = good.get(reading.votes(), 0.5)
+    return train(vectors, labels)
 
 
 def judge(model: QualityModel, text: str | Column, least: float = 0.4) -> Column:
