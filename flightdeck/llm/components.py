@@ -28,10 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Nodes of the edges ``(a, b)`` with the least node reachable from each, as ``(node, component)``.
 
     Both steps keep the components and only ever move edges to smaller nodes, so the
-    graph ends as one star per component. Each round is written to the shared folder.
+    graph ends as one star per component. The edges and each round are written to the shared folder.
     Edges from a node to itself or to null are ignored.
     """
     edges = edges.select(F.greatest("a", "b").alias("big"), F.least("a", "b").alias("small")).where("a <> b").distinct()
+    edges = staged(edges, "components")
     state = None
     while True:
         edges = staged(_small_star(_large_star(edges)), "components")

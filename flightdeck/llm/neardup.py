@@ -120,7 +120,7 @@ def _links(blocks: DataFrame, values: str, prepare: Callable) -> DataFrame:
             yield pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
 
     rows = blocks.select("block", "node", values).repartition("block").sortWithinPartitions("block")
-    return rows.mapInPandas(joined, "a long, b long").distinct()
+    return rows.mapInPandas(joined, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
