@@ -51,13 +51,14 @@ def mix(
     docs: DataFrame,
     weight: Column | None = None,
     source: str = "source",
-    text: str = "text",
+    size: Column | None = None,
     block_chars: int = 65_536,
     cycle: int = 1_000,
 ) -> DataFrame:
     """Place of every row in a mix of sources at target weights.
 
-    ``weight`` is an expression over a source's name ``source`` and its characters
+    ``size`` is what a row counts for, by default the characters of ``text``. ``weight``
+    is an expression over a source's name ``source`` and its characters
     ``size``; the default is their power 0.7, which lifts small sources. Returns ``row``
     (the input row as a struct), ``slot`` (the row's block comes in this slot of the mix),
     ``block`` (number of the block within its source) and ``start`` (characters of the
@@ -74,7 +75,7 @@ def mix(
         F.struct("*").alias("row"),
         F.col("doc_id").alias("id"),
         F.col(source).alias("source"),
-        F.coalesce(F.length(text), F.lit(0)).cast("long").alias("chars"),
+        F.coalesce(F.length("text") if size is None else size, F.lit(0)).cast("long").alias("chars"),
     )
     sizes = rows.groupBy("source").agg(F.sum("chars").alias("size"))
     largest = sizes.orderBy(F.desc("size"), "source").limit(MOST_SOURCES).withColumn("named", F.lit(True))

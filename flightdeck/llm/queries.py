@@ -19,7 +19,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every document in a mix of all sources."""
-    mixed = mixing.mix(read_table(spark, tables, "documents"))
+    docs = read_table(spark, tables, "documents").select("doc_id", "source", F.length("text").alias("chars"))
+    mixed = mixing.mix(docs, size=F.col("chars"))
     return mixed.select("row.doc_id", "row.source", "slot", "block", "start")
 
 
