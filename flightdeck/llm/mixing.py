@@ -57,12 +57,11 @@ def mix(
 ) -> DataFrame:
     """Place of every row in a mix of sources at target weights.
 
-    ``size`` is what a row counts for, by default the characters of ``text``. ``weight``
-    is an expression over a source's name ``source`` and its characters
-    ``size``; the default is their power 0.7, which lifts small sources. Returns ``row``
-    (the input row as a struct), ``slot`` (the row's block comes in this slot of the mix),
-    ``block`` (number of the block within its source) and ``start`` (characters of the
-    source before the row).
+    ``size`` is what a row counts for, by default the characters of ``text``. ``weight`` is
+    an expression over a source's name ``source`` and its total ``size``; the default is
+    the total's power 0.7, which lifts small sources. Returns ``row`` (the input row as a
+    struct), ``slot`` (the row's block comes in this slot of the mix), ``block`` (number of
+    the block within its source) and ``start`` (size of the source before the row).
 
     Up to every slot, each source that still has blocks differs from its weight by less
     than one block. A source that has run out leaves its slots empty, and the others keep
