@@ -16,8 +16,7 @@ BEST_COLUMNS = BEST_KEY + ["carrier", "flight_num", "departure_time", "arr_delay
 def in_year(df: DataFrame, year: int | None, date_col: str = "flight_date") -> DataFrame:
     """Rows whose date falls in ``year`` (all rows when it is None).
 
-    A plain date range, so it reaches the Parquet scan as a pushed filter and,
-    on a flights table partitioned by year, prunes the other years.
+    A plain date range, so it reaches the Parquet scan as a pushed filter.
     """
     if year is None:
         return df
