@@ -4,7 +4,8 @@ Ordinary prose shrinks to about half its size, a little more the longer it is.
 Text that repeats itself shrinks far more, and random or encoded text hardly at all.
 A text passes if the ratio of its size to its zstandard size lies in the band for its
 length, and so does that of most of its chunks of fixed size; the chunks show junk that
-a long clean text around it would hide.
+a long clean text around it would hide. The last chunk ends where the text ends and
+counts for the part that no chunk before it covers.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ BANDS = [
     (float("inf"), 1.4, 5.0),
 ]
 CHUNK = 4_096
-#: Share of whole chunks that may lie outside their band.
+#: Share of a text that may lie in chunks outside their band.
 CHUNKS_OUTSIDE = 0.25
 
 FEWEST_WORDS = 50
@@ -64,8 +65,10 @@ def measure(text: str) -> tuple:
 
     zstd = zstandard.ZstdCompressor(level=3)
     compressed = len(zstd.compress(data))
-    chunks = [data[at : at + CHUNK] for at in range(0, len(data) - CHUNK + 1, CHUNK)]
-    strange = sum(outside(CHUNK, len(zstd.compress(chunk))) for chunk in chunks) / max(1, len(chunks))
+    ends = [*range(CHUNK, len(data), CHUNK), len(data)] if len(data) >= CHUNK else []
+    strange = sum(
+        end - before for before, end in zip([0, *ends], ends) if outside(CHUNK, len(zstd.compress(data[end - CHUNK : end])))
+    ) / max(1, len(data))
     kept = not base_failed and not outside(len(data), compressed) and strange <= CHUNKS_OUTSIDE
     return (
         len(words),

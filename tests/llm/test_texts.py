@@ -1,5 +1,6 @@
 """Operators that judge or change one text at a time. All texts are made up for the tests."""
 
+import base64
 import re
 from collections import Counter
 
@@ -95,6 +96,16 @@ def test_compression_bands(spark):
     assert compression.measure(prose)[7] == len(prose) / len(zstandard.ZstdCompressor(level=3).compress(prose.encode()))
 
 
+def test_compression_reaches_the_end_of_a_text():
+    random = np.random.default_rng(1)
+    prose = " ".join("".join(chr(97 + c) for c in random.geometric(0.12, random.integers(2, 9)) % 26) for _ in range(900))
+    encoded = base64.b64encode(random.bytes(2_925)).decode()  # made up: random bytes after clean text
+    spoilt = compression.measure(prose[:4_100] + encoded)
+    assert not compression.outside(8_000, round(8_000 / spoilt[7])) and not spoilt[5]
+    assert spoilt[8] == 3_904 / 8_000 and not spoilt[6]
+    assert compression.measure(prose[:4_100])[6] and compression.measure(prose[:4_096])[8] == 0
+
+
 @pytest.mark.parametrize("by_bytes", [True, False])
 def test_token_counts_equal_a_tokenizer(by_bytes):
     scores = {"a": -1.0, "b": -1.0, "ab": -2.0, "ba": -2.0, "aba": -3.0, "▁": -1.0, "▁a": -2.0, "bb": -1.5, "é": -2.0}
