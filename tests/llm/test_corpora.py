@@ -2,6 +2,7 @@
 
 import collections
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -126,6 +127,20 @@ def test_licence_notices(spark):
         (2 * i + k, 1, family) for i, family in enumerate(licences.TEMPLATES) for k in (0, 1)}
 
 
+def test_wrapped_licence_notices(spark):
+    prose = "They walked along the river until dusk.\nThen they went home by the old road."
+    notices = [(family, notice) for family, known in licences.TEMPLATES.items() for notice in known if len(notice) > 140]
+    headers = ["\n".join(f" * {line}" for line in textwrap.wrap(notice, 72)) for _, notice in notices]
+    short = "Released under the MIT License."
+    texts = [f"{prose}\n *\n{header}\n *\n{prose}" for header in headers] + [f"{prose}\n{header}\n{prose}" for header in headers]
+    texts += [f"{prose}\n{short}\n{prose}"] + [prose] * 60
+    found = licences.find_notices(docs_of(spark, texts)).collect()
+    n = len(notices)
+    want = [(i, 3, family) for i, (family, _) in enumerate(notices)] + [(n + i, 0, family) for i, (family, _) in enumerate(notices)]
+    alone = [(0, 3, "Apache"), (n, 2, "Apache"), (2 * n, 2, "MIT")]  # lines that say enough by themselves
+    assert sorted((r.doc_id, r.line_no, r.family) for r in found) == sorted([*want, *alone])
+
+
 def test_url_filter(spark):
     urls = ["HTTPS://WWW.Example.com/en/a?b#c", None, "no", "a://b", "http://x.org#y/z", "http://q.net/es/1", "http://ex.org:80/p/index.html", "https://en.example.com/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("key", F.lit("clash"))
