@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Lines per window, and the text a window needs for a surge where the page marks no article.
+#: Lines per window, and the text a window needs for a surge on pages where any has as much.
 WINDOW = 3
 SURGE = 80
 
@@ -64,17 +64,16 @@ def _names_furniture(attributes: str) -> bool:
     return any(FURNITURE_NAMES.search(value) for value in _NAMED.findall(attributes))
 
 
-def lines_of(page: str) -> tuple[list[str], list[int], bool]:
-    """The text lines of a page without markup, how much text each counts for, and
-    whether the page marks an article.
+def lines_of(page: str) -> tuple[list[str], list[int]]:
+    """The text lines of a page without markup, and how much text each counts for.
 
     Furniture leaves an empty line, or none inside an article. Lines that are links
-    altogether count for nothing. Where the page marks an article, so does all else,
-    and the article's end leaves a gap as long as the window.
+    altogether count for nothing. A marked article has a gap as long as the window
+    before and after it, which keeps text around it out; whether it is the main text
+    is for the text lengths to decide.
     """
     lines: list[str] = []
     weights: list[int] = []
-    inside: list[bool] = []
     buffer: list[str] = []
     article = skipped = linked = links = 0
     skipping = ""
@@ -85,13 +84,11 @@ def lines_of(page: str) -> tuple[list[str], list[int], bool]:
         if text:
             lines.append(text)
             weights.append(0 if linked >= len("".join(buffer).strip()) else len(text))
-            inside.append(article > 0)
         buffer.clear()
         linked = 0
         for _ in range(blank):
             lines.append("")
             weights.append(0)
-            inside.append(False)
 
     def add(text: str) -> None:
         nonlocal linked
@@ -122,15 +119,13 @@ def lines_of(page: str) -> tuple[list[str], list[int], bool]:
         elif name == "br":
             add(" ")
         elif name in ARTICLE:
-            end_line(blank=WINDOW if closes and article == 1 else 0)
+            end_line(blank=WINDOW if article == closes else 0)
             article = max(0, article - 1) if closes else article + 1
         elif name not in INLINE:
             end_line()
     add(page[at:])
     end_line()
-    if any(inside):
-        weights = [len(line) if within else 0 for line, within in zip(lines, inside)]
-    return lines, weights, any(inside)
+    return lines, weights
 
 
 def main_text(page: str) -> str:
@@ -138,13 +133,13 @@ def main_text(page: str) -> str:
 
     Short lines less than a window before a surge, such as a heading, belong to it.
     """
-    lines, weights, marked = lines_of(page)
+    lines, weights = lines_of(page)
     if not lines:
         return ""
     total = np.concatenate([[0], np.cumsum(weights)])
     starts = np.arange(len(lines))
     ahead = total[np.minimum(starts + WINDOW, len(lines))] - total[starts]
-    least = 1 if marked or ahead.max() < SURGE else SURGE
+    least = 1 if ahead.max() < SURGE else SURGE
     best, at = (0, 0, 0), 0
     while at < len(lines):
         if weights[at] and ahead[at] >= least:

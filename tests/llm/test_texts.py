@@ -138,3 +138,10 @@ def test_page_text(spark):
     found = applied(spark, html.extract("text"), [marked, plain, cut, None, "", "<p", "text", "<b>" * 9000])
     assert [r.text for r in found] == [text, f"{text} {PROSE.strip()}", text[:-1], "", "", "", "text", ""]
     assert [r.n_chars for r in found] == [len(r.text) for r in found]
+
+
+def test_page_text_outside_the_marked_articles():
+    cards = "".join(f"<article><h3>Card {i}</h3><p>A teaser for story {i}.</p></article>" for i in range(4))
+    story = f"<div><h1>Story</h1><p>{PROSE}</p><p>{PROSE}</p></div>"
+    for body in (story + cards, cards + story):
+        assert html.main_text(PAGE % body) == f"Story {PROSE}{PROSE}".strip()
