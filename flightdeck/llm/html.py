@@ -3,8 +3,8 @@
 Markup is stripped so that every block element gives one line. Page furniture
 (menus, adverts, forms, comments, ...) can be told by its element or class name; its
 lines count as empty. Summing text lengths over a window that slides across the lines
-shows where text surges and where it dives to nothing; the lines between the surge and
-the dive with the most text between them are the article.
+shows where text surges and where it dives to nothing; the lines between each surge and
+its dive are the article.
 """
 
 from __future__ import annotations
@@ -129,28 +129,34 @@ def lines_of(page: str) -> tuple[list[str], list[int]]:
 
 
 def main_text(page: str) -> str:
-    """The lines between the surge and the dive that have the most text between them.
+    """The lines between every surge and its dive, in page order.
 
-    Short lines less than a window before a surge, such as a heading, belong to it.
+    Short lines less than a window before a surge, such as a heading, belong to it. Lines
+    that are links altogether neither make a surge nor a dive: those between lines of text
+    belong to the text.
     """
     lines, weights = lines_of(page)
-    if not lines:
+    texts = [at for at, line in enumerate(lines) if weights[at] or not line]
+    if not texts:
         return ""
     total = np.concatenate([[0], np.cumsum(weights)])
-    starts = np.arange(len(lines))
-    ahead = total[np.minimum(starts + WINDOW, len(lines))] - total[starts]
+    within = np.concatenate([[0], np.cumsum([weights[at] for at in texts])])
+    starts = np.arange(len(texts))
+    ahead = within[np.minimum(starts + WINDOW, len(texts))] - within[starts]
     least = 1 if ahead.max() < SURGE else SURGE
-    best, at = (0, 0, 0), 0
-    while at < len(lines):
-        if weights[at] and ahead[at] >= least:
-            dive = at + int(np.argmax(np.append(ahead[at:] == 0, True)))
-            surge = at
-            while total[surge] > total[max(0, surge - WINDOW)]:
+    dives = np.append(np.flatnonzero(ahead == 0), len(texts))
+    kept: list[str] = []
+    at = end = 0
+    while at < len(texts):
+        if weights[texts[at]] and ahead[at] >= least:
+            surge = texts[at]
+            while surge > end and total[surge] > total[max(end, surge - WINDOW)]:
                 surge -= 1
-            best = max(best, (int(total[dive] - total[surge]), -surge, dive))
-            at = dive
+            at = int(dives[np.searchsorted(dives, at)])
+            end = texts[at - 1] + 1
+            kept += lines[surge:end]
         at += 1
-    return " ".join(line for line in lines[-best[1] : best[2]] if line)
+    return " ".join(line for line in kept if line)
 
 
 def extract(page: str | Column) -> Column:

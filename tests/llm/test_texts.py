@@ -145,3 +145,13 @@ def test_page_text_outside_the_marked_articles():
     story = f"<div><h1>Story</h1><p>{PROSE}</p><p>{PROSE}</p></div>"
     for body in (story + cards, cards + story):
         assert html.main_text(PAGE % body) == f"Story {PROSE}{PROSE}".strip()
+
+
+def test_page_text_in_several_stretches():
+    links = "<ul><li><a href=x>One</a></li><li><a href=y>Two</a></li><li><a href=z>Three</a></li></ul>"
+    adverts = "<div class=ad>Buy</div>" * 3
+    first, second = f"<p>First. {PROSE}</p>", f"<p>Second. {PROSE}</p>"
+    both = f"First. {PROSE}Second. {PROSE}".strip()
+    assert html.main_text(PAGE % f"<div>{first}{adverts}{second}</div>") == both
+    assert html.main_text(PAGE % f"<article>{first}</article><article>{second}</article>") == both
+    assert html.main_text(PAGE % f"{links}<div>{first}{links}<p>End.</p></div>{links}") == f"First. {PROSE}One Two Three End."
