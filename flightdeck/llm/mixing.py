@@ -1,13 +1,11 @@
 """Interleave the sources of a corpus at target weights.
 
-Each source is cut into blocks of equal size. As in proportionate-fair (Pfair)
-scheduling, block k of a source with weight w may not start before slot (k - 1) / w and
-is due by slot k / w. Giving each slot to the block that is free and due first keeps
-every source, at every slot, within one block of its weight.
-
-Weights are rounded to whole blocks per cycle, after which every source is level again.
-So one cycle is scheduled, in a single row whose size does not depend on the corpus, and
-all blocks look their slot up in it.
+Each source is cut into blocks of equal size, and a binary tree deals the slots of the
+mix to the sources. A node passes the slots it gets on to its two branches in proportion
+to their weights, rounded to the nearest slot at every point. So errors never add up over
+time, and the slot of any block follows from its number and the weights on its source's
+way to the root: blocks are placed independently of each other, however many sources
+there are. Branches of similar weight keep the errors passed down from above small.
 """
 
 from __future__ import annotations
@@ -15,36 +13,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Sources scheduled by name; the smaller ones beyond them share one place.
-MOST_SOURCES = 500
+from flightdeck.llm.staging import staged
+
 #: Rows numbered together in one task.
 ROWS_PER_CELL = 10_000
+#: Weights are whole numbers that add up to about ``2**WEIGHT_BITS``; none is below ``2**LEAST_BITS``.
+WEIGHT_BITS, LEAST_BITS = 48, 18
 
-#: From ``quotas``, the blocks of each source per cycle, the source and its turn for every slot.
-_EARLIEST_DEADLINE_FIRST = """
-    aggregate(
-        sequence(0L, cycle - 1),
-        struct(transform(quotas, q -> 0L) AS done, CAST(array() AS array<struct<pool: int, turn: bigint>>) AS slots),
-        (state, slot) -> transform(
-            array(array_min(transform(quotas, (q, i) ->
-                if(state.done[i] < q AND state.done[i] * cycle div q <= slot,
-                   struct(((state.done[i] + 1) * cycle + q - 1) div q AS deadline, i AS pool), NULL)
-            )).pool),
-            next -> struct(
-                transform(state.done, (d, i) -> if(i = next, d + 1, d)) AS done,
-                concat(state.slots, array(struct(next AS pool, state.done[next] AS turn))) AS slots
-            )
-        )[0]
-    ).slots
-"""
 
+def ways_to_root(weights: DataFrame) -> DataFrame:
+    """``(pool, way)`` for the sources ``(pool, weight)``: the branches from each source up to the root.
 
-def schedule(quotas: DataFrame) -> DataFrame:
-    """One cycle: ``(pool, turn, slot, cycle)`` for the single row ``quotas`` of block counts per cycle."""
-    slots = quotas.withColumn("cycle", F.expr("aggregate(quotas, 0L, (a, q) -> a + q)"))
-    return slots.select("cycle", F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("slot", "s")).select(
-        "s.pool", "s.turn", "slot", "cycle"
-    )
+    A source's place in the tree is given by the bits of the middle of its stretch when
+    all weights are laid end to end, heavy ones first. ``way`` has for each branch its
+    weight ``part``, that of the node above, ``whole``, and the ``offset`` for rounding.
+    """
+    share = F.col("weight") / F.col("total")
+    units = F.greatest(F.round(share * F.lit(float(1 << WEIGHT_BITS))).cast("long"), F.lit(1 << LEAST_BITS))
+    cells = F.floor(F.col("pools") / ROWS_PER_CELL) + 1
+    totals = weights.agg(F.sum("weight").alias("total"), F.count("*").alias("pools"))
+    sources = weights.crossJoin(F.broadcast(totals)).select("pool", units.alias("units"), F.pmod(F.xxhash64("pool"), cells).alias("cell"))
+    sources = staged(sources.withColumn("size_class", F.floor(F.log2("units"))), "source_weights")
+
+    cell = ["size_class", "cell"]
+    earlier = Window.orderBy(F.desc("size_class"), "cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sources.groupBy(cell).agg(F.sum("units").alias("units"))
+    offsets = offsets.select(*cell, F.coalesce(F.sum("units").over(earlier), F.lit(0)).alias("before"))
+    upto = Window.partitionBy(cell).orderBy(F.desc("units"), "pool").rowsBetween(Window.unboundedPreceding, 0)
+    placed = sources.withColumn("upto", F.sum("units").over(upto)).join(offsets, cell)
+    placed = placed.select("pool", "units", (2 * (F.col("before") + F.col("upto")) - F.col("units")).alias("code"))
+
+    levels = placed.select("pool", "units", "code", F.explode(F.sequence(F.lit(0), F.lit(WEIGHT_BITS + 4))).alias("level"))
+    levels = levels.withColumn("node", F.expr("shiftright(code, level)"))
+    nodes = levels.groupBy("level", "node").agg(F.sum("units").alias("part"))
+    above = nodes.groupBy((F.col("level") + 1).alias("upper"), F.expr("shiftright(node, 1)").alias("parent")).agg(
+        F.sum("part").alias("whole"))
+    branches = nodes.join(above, (F.col("upper") == F.col("level") + 1) & (F.col("parent") == F.expr("shiftright(node, 1)")))
+    offset = F.expr("if(node % 2 = 0, whole - whole div 2 - 1, whole div 2)")
+    branches = branches.where("part < whole").select("level", "node", "part", "whole", offset.alias("offset"))
+    steps = levels.join(branches, ["level", "node"], "left").groupBy("pool")
+    step = F.when(F.col("part").isNotNull(), F.struct("level", "part", "whole", "offset"))
+    return steps.agg(F.sort_array(F.collect_list(step)).alias("way"))
 
 
 def mix(
@@ -53,7 +62,6 @@ def mix(
     source: str = "source",
     size: Column | None = None,
     block_chars: int = 65_536,
-    cycle: int = 1_000,
 ) -> DataFrame:
     """Place of every row in a mix of sources at target weights.
 
@@ -63,39 +71,25 @@ def mix(
     struct), ``slot`` (the row's block comes in this slot of the mix), ``block`` (number of
     the block within its source) and ``start`` (size of the source before the row).
 
-    Up to every slot, each source that still has blocks differs from its weight by less
-    than one block. A source that has run out leaves its slots empty, and the others keep
-    their weights relative to each other. Every row is placed exactly once; a text belongs
-    to the block in which it starts. Rows without a source are a source of their own, and
-    null texts have size 0. Within a source the order is by a hash of ``doc_id``.
+    Up to every slot, a source that still has blocks differs from its weight by at most half
+    the sum of w / W over the branches on its way to the root, where w is its own weight and
+    W the branch's: half a block for one of two sources, and about one and a half at worst among
+    many. This holds however long the corpus is. A source that has run out leaves its slots empty, and
+    the others keep their weights relative to each other. Every row is placed exactly once; a
+    text belongs to the block in which it starts. Rows without a source are a source of their
+    own, and null texts have size 0. Within a source the order is by a hash of ``doc_id``.
     """
     weight = F.pow("size", F.lit(0.7)) if weight is None else weight
+    pool = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col("doc_id").alias("id"),
         F.col(source).alias("source"),
+        pool.alias("pool"),
         F.coalesce(F.length("text") if size is None else size, F.lit(0)).cast("long").alias("chars"),
     )
-    sizes = rows.groupBy("source").agg(F.sum("chars").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "source").limit(MOST_SOURCES).withColumn("named", F.lit(True))
-    rest = sizes.join(largest.select(F.col("source").alias("known")), F.col("source").eqNullSafe(F.col("known")), "left_anti")
-    rest = rest.agg(F.sum("size").alias("size")).where("size IS NOT NULL")
-    pools = largest.unionByName(rest.withColumns({"source": F.lit(None).cast("string"), "named": F.lit(False)}))
-
-    share = F.greatest(weight, F.lit(1e-9)).cast("double").alias("weight")
-    ranked = pools.select(F.struct(share, "named", "source").alias("p")).agg(F.sort_array(F.collect_list("p"), asc=False).alias("p"))
-    quotas = F.expr(f"""transform(p, x -> greatest(1L, CAST(round(
-        {cycle} * x.weight / aggregate(p, 0D, (a, y) -> a + y.weight)) AS bigint)))""")
-    ranked = ranked.select("p", quotas.alias("quotas"))
-    places = ranked.select("quotas", F.posexplode("p").alias("pool", "x")).select(
-        "pool", F.expr("quotas[pool]").alias("quota"), "x.named", F.col("x.source").alias("known")
-    )
-
-    # At most MOST_SOURCES + 1 places and as many slots more than the cycle: both fit any executor.
-    named = F.broadcast(places.where("named").drop("named"))
-    others = F.broadcast(places.where("NOT named").select(F.col("pool").alias("other"), F.col("quota").alias("other_quota")))
-    rows = rows.join(named, F.col("source").eqNullSafe(F.col("known")), "left").join(others, F.lit(True), "left")
-    rows = rows.withColumns({"pool": F.coalesce("pool", "other"), "quota": F.coalesce("quota", "other_quota")})
+    sizes = rows.groupBy("pool", "source").agg(F.sum("chars").alias("size"))
+    ways = ways_to_root(sizes.select("pool", F.greatest(weight, F.lit(1e-9)).cast("double").alias("weight")))
 
     cells = 1 + docs.count() // ROWS_PER_CELL
     rows = rows.withColumn("hash", F.xxhash64("id")).withColumn("cell", F.pmod("hash", F.lit(cells)))
@@ -103,12 +97,12 @@ def mix(
     earlier = Window.partitionBy("pool").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("pool", "cell").agg(F.sum("chars").alias("chars"))
     offsets = offsets.select("pool", "cell", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("offset"))
+    slot = F.expr("""aggregate(way, block, (at, step) ->
+        (CAST(at AS decimal(19, 0)) * CAST(step.whole AS decimal(18, 0)) + step.offset) div step.part)""")
     return (
         rows.withColumn("inside", F.coalesce(F.sum("chars").over(before), F.lit(0)))
-        .join(offsets, ["pool", "cell"])
+        .join(offsets.join(ways, "pool"), ["pool", "cell"])
         .withColumn("start", F.col("offset") + F.col("inside"))
         .withColumn("block", F.expr(f"start div {block_chars}"))
-        .withColumn("turn", F.expr("block % quota"))
-        .join(F.broadcast(schedule(ranked)), ["pool", "turn"])
-        .select("row", F.expr("block div quota * cycle + slot").alias("slot"), "block", "start")
+        .select("row", slot.alias("slot"), "block", "start")
     )

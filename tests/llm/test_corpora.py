@@ -104,7 +104,7 @@ def test_mix_stays_within_one_block(spark):
         "id AS doc_id", "repeat('x', 40 + int(id % 30)) AS text",
         "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 = 1 THEN NULL ELSE concat('s', id % 4) END AS source", "1 AS slot")
     weight = F.when(F.col("source") == "hot", 5).when(F.col("source").isNull(), 1).otherwise(2)
-    found = mixing.mix(docs, weight, block_chars=500, cycle=140).select("row.*", F.col("slot").alias("place"), "block").drop("slot")
+    found = mixing.mix(docs, weight, block_chars=500).select("row.*", F.col("slot").alias("place"), "block").drop("slot")
     rows = found.collect()
     assert sorted(r.doc_id for r in rows) == list(range(3000))
     blocks = collections.defaultdict(set)
