@@ -119,6 +119,18 @@ def test_mix_stays_within_one_block(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_of_many_sources_keeps_each_weight(spark):
+    docs = spark.range(9000).selectExpr(
+        "id AS doc_id", "repeat('x', 100) AS text", "if(id < 6000, concat('big', id % 3), concat('s', id % 700)) AS source")
+    weight = F.when(F.col("source").startswith("big"), F.lit(271.3)).when(F.col("source") == "s5", 9.7).otherwise(1.1)
+    rows = mixing.mix(docs, weight, block_chars=100).select("row.source", "slot", "block").collect()
+    assert len(rows) == len({r.slot for r in rows}) == 9000
+    total = 3 * 271.3 + 9.7 + 699 * 1.1
+    for r in rows:
+        share = (271.3 if r.source[0] == "b" else 9.7 if r.source == "s5" else 1.1) / total
+        assert r.block + 1 - (r.slot + 1) * share < 1.5 and r.slot * share - r.block < 1.5
+
+
 def test_licence_notices(spark):
     prose = ["They walked along the river until dusk.", "The driving licence had expired."]
     docs = docs_of(spark, [f"{p}\n{n}\n\n{p}" for notices in licences.TEMPLATES.values() for n in notices[:1] for p in prose] + prose * 30 + [None, ""])
