@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm import compression, html, language, leaks, licences, mixing, neardup, quality, tokens
+from flightdeck.llm import audit, compression, html, language, leaks, licences, mixing, neardup, quality, repeats, tokens
 from flightdeck.workspace import read_table
 
 
@@ -66,3 +66,14 @@ def compression_rules(spark: SparkSession, tables: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices in all documents."""
     return licences.find_notices(read_table(spark, tables, "documents"))
+
+
+def passage_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that stand in runs of 13 which an earlier document has, and a digest of the rest."""
+    cleaned = repeats.drop_repeats(read_table(spark, tables, "documents"), size=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five filters removes from the documents of each language, in every order."""
+    return audit.audit_filters(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
