@@ -138,15 +138,16 @@ def repeats(docs: DataFrame, size: int) -> DataFrame:
     share = min(1.0, SAMPLE / max(1, docs.count()))
     sample = docs.sample(share, seed=3)
     often = F.count("*") / F.lit(max(1, sample.count()) * COMMON)
-    counted = pieces(sample, size, {}).groupBy("anchor").agg(F.ceil(often).alias("parts"), F.count("*").alias("found"))
+    counted = pieces(sample, size, {}).select("anchor", "doc_id").distinct().groupBy("anchor").agg(F.ceil(often).alias("parts"), F.count("*").alias("found"))
     common = dict(map(tuple, counted.where("parts > 1 AND found >= 10").select("anchor", "parts").collect()))
 
     dealt = pieces(docs, size, common).repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id")
     found = staged(dealt.mapInPandas(factors, FACTOR), "repeats")
-    # What no other document in its part has may stand in another part: at most one row for each of them is left.
-    least = F.min("doc_id").over(Window.partitionBy("open"))
-    late = found.where("open IS NOT NULL").withColumn("least", least).where("doc_id > least")
-    return found.where("open IS NULL").drop("open").unionByName(late.drop("open", "least"))
+    # What no earlier document in its part has may stand in another part: one document for each of them is left.
+    left = found.where("open IS NOT NULL").groupBy("open", "doc_id", "version").agg(F.collect_list("place").alias("places"))
+    late = left.withColumn("least", F.min("doc_id").over(Window.partitionBy("open"))).where("doc_id > least")
+    late = late.select("doc_id", "version", F.explode("places").alias("place"), F.lit(1).alias("length"))
+    return found.where("open IS NULL").drop("open").unionByName(late)
 
 
 def drop_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
