@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.messages import encode_flight
 from flightdeck.operators.best import in_year
-from flightdeck.sinks.topics import publish, read_published
+from flightdeck.sinks.topics import Topics
 from flightdeck.sources.lines import FLIGHTS_SQL, flights_from_lines
 from flightdeck.sources.topics import DECODED_FLIGHTS_SQL, decode_flights
 from flightdeck.workspace import job_folder, read_table
@@ -23,10 +23,9 @@ def publish_flight_messages(spark: SparkSession, tables: str, topic: str = "onti
     """Encode the flights loaded from raw lines and publish them, without keys,
     to the flights topic (a folder topic under the job's output here)."""
     flights = in_year(flights_from_lines(read_table(spark, tables, "ontime_lines")), year)
-    out = job_folder(spark, "publish_flight_messages")
-    publish(flight_messages(flights), topic, path=f"{out}/topics")
-    return read_published(spark, f"{out}/topics", topic) \
-        .select(F.decode("value", "UTF-8").alias("value"))
+    topics = Topics(job_folder(spark, "publish_flight_messages"))
+    topics.publish(flight_messages(flights), topic)
+    return topics.published(spark, topic).select(F.decode("value", "UTF-8").alias("value"))
 
 
 def publish_flight_messages_2008(spark: SparkSession, tables: str, year: int = 2008) -> DataFrame:

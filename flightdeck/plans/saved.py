@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators.ranking import rank_small, top_k
 from flightdeck.operators.traffic import popularity_order
-from flightdeck.sinks.keyed import KeyedTable
+from flightdeck.sinks import changes
 from flightdeck.sources.saved import airport_counts, parse_counts
 from flightdeck.workspace import job_folder, read_table
 
@@ -46,8 +46,9 @@ def load_saved_counts_table(spark: SparkSession, tables: str) -> DataFrame:
     and return the stored rows."""
     counts = airport_counts(read_saved_counts(spark, tables))
     one_per_key = counts.groupBy("airport").agg(F.max("flights").alias("flights"))
-    table = KeyedTable(spark, job_folder(spark, "saved_counts_table"), ["airport"])
-    return table.upsert(one_per_key)
+    table = job_folder(spark, "saved_counts_table")
+    changes.upsert(one_per_key, table, ["airport"])
+    return changes.latest(spark, table, ["airport"])
 
 
 # -- DuckDB SQL stating what the jobs return, over a view ``saved_counts`` -----

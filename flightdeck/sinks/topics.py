@@ -1,51 +1,62 @@
-"""Publishing messages to a topic.
+"""Publishing messages to topics.
 
-With ``fmt='kafka'`` the values are written through Spark's Kafka sink
-without keys. Otherwise a folder stands in for the topic: each publication
-is one committed batch of Kafka-shaped records (topic, key, value,
-timestamp), written once (see :class:`flightdeck.sinks.batches.BatchFolder`),
-so a replayed streaming batch does not publish twice.
+A topic lives on a Kafka cluster or, for tests and single runs, in a folder of records with
+the columns of a Kafka source. Both may hold the messages of a batch twice after a failure.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.sinks.batches import BatchFolder
-
-RECORDS_SCHEMA = "topic string, key binary, value binary, timestamp timestamp"
-
-
-def publish(values: DataFrame, topic: str, fmt: str = "parquet",
-            options: Mapping[str, str] | None = None, path: str | None = None,
-            batch: int | None = None, writer: str = "") -> None:
-    """Publish the string column ``value`` of ``values`` to ``topic``.
-
-    ``batch`` and ``writer`` identify a streaming batch; without them the
-    publication gets a new, increasing id of its own."""
-    options = dict(options or {})
-    if fmt == "kafka":
-        (values.select(F.col("value").cast("binary").alias("value"))
-         .write.format("kafka").options(topic=topic, **options).save())
-        return
-    if path is None:
-        raise ValueError("a file-backed topic needs a path")
-    records = values.select(
-        F.lit(topic).alias("topic"),
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(F.col("value"), "UTF-8").alias("value"),
-        F.current_timestamp().alias("timestamp"),
-    )
-    publication = batch if batch is not None else time.time_ns()
-    BatchFolder(values.sparkSession, f"{path.rstrip('/')}/{topic}", fmt) \
-        .write(records, publication, writer)
-
-
-def read_published(spark: SparkSession, path: str, topic: str) -> DataFrame:
-    """Every committed publication of a folder-backed topic."""
-    found = BatchFolder(spark, f"{path.rstrip('/')}/{topic}").read(RECORDS_SCHEMA)
-    return found if found is not None else spark.createDataFrame([], RECORDS_SCHEMA)
+from flightdeck.sinks import changes
+from flightdeck.sources.topics import RECORD_SCHEMA, read_topic
+
+#: Last message of a snapshot, followed by its number of messages.
+END = "end-of-snapshot"
+
+
+@dataclass(frozen=True)
+class Topics:
+    """Where topics lie: a ``folder``, or a cluster given by ``kafka`` (options of Spark's Kafka source and sink)."""
+
+    folder: str | None = None
+    kafka: Mapping[str, str] = field(default_factory=dict)
+
+    def publish(self, values: DataFrame, topic: str, writer: str = "job", batch: int | None = None,
+                snapshot: bool = False) -> None:
+        """Publish the string column ``value``, without keys.
+
+        The messages of a ``snapshot`` count only together; a last one tells how many they are.
+        """
+        values = values.select("value")
+        if snapshot:
+            values = values.unionByName(values.agg(F.concat(F.lit(f"{END} "), F.count("*").cast("string")).alias("value")))
+        if self.folder is None:
+            values.write.format("kafka").options(**self.kafka).option("topic", topic).save()
+            return
+        records = values.select(
+            F.lit(topic).alias("topic"),
+            F.lit(0).alias("partition"),
+            F.monotonically_increasing_id().alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(None).cast("binary").alias("key"),
+            F.encode("value", "UTF-8").alias("value"),
+        )
+        changes.append(records, f"{self.folder}/{topic}", writer, batch)
+
+    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The records of a topic as a stream, from its start."""
+        if self.folder is None:
+            return read_topic(spark, "kafka", {"subscribe": topic, "startingOffsets": "earliest", **self.kafka})
+        # A file stream needs its folder to exist.
+        changes.append(spark.createDataFrame([], RECORD_SCHEMA), f"{self.folder}/{topic}", "reader", 0)
+        return read_topic(spark, "parquet", {"recursiveFileLookup": "true"}, path=f"{self.folder}/{topic}")
+
+    def published(self, spark: SparkSession, topic: str) -> DataFrame:
+        """All records of a folder's topic, those of each batch once."""
+        found = changes.outputs(spark, f"{self.folder}/{topic}")
+        return spark.createDataFrame([], RECORD_SCHEMA) if found is None else found

@@ -10,15 +10,13 @@ storing happen in ``foreachBatch`` on the aggregate's output:
   of keys (codes and code pairs), so they run in ``complete`` mode and every
   batch re-ranks the whole result;
 * best flights are keyed by date, an unbounded key set, so they run in
-  ``update`` mode and only changed keys are upserted, into a table
-  partitioned by month so a batch rewrites only the months it touched.
-
-Writes inside ``foreachBatch`` are tagged with the stream's own id and the batch
-id (keyed tables, :class:`flightdeck.sinks.batches.BatchFolder` outputs and folder
-topics), and a replayed batch (after a failure) is recognised and not written
-again, so every sink is written exactly once per batch. Streams start with ``trigger`` (default: process
-what is available, then stop); pass e.g. ``{"processingTime": "1 second"}``
-to keep a job running.
+  ``update`` mode, keep their state in RocksDB instead of memory, and only
+  changed keys are upserted.
+
+``foreachBatch`` may run again for a batch after a failure. All sinks allow for that
+(:mod:`flightdeck.sinks.changes`): readers see each batch once. Topics may hold its messages
+twice, as on any cluster. Streams start with ``trigger`` (default: process what is
+available, then stop); pass e.g. ``{"processingTime": "1 second"}`` to keep a job running.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from __future__ import annotations
 import datetime
 import functools
 import json
+from contextlib import contextmanager
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,30 +34,40 @@ from pyspark.sql.streaming import StreamingQuery
 from flightdeck.functions.messages import encode, encode_flight, split_fields
 from flightdeck.functions.slots import am_or_pm
 from flightdeck.operators import delays
-from flightdeck.operators.best import BEST_COLUMNS, best_flights, in_year
+from flightdeck.operators.best import BEST_COLUMNS, BEST_KEY, best_flights, in_year
 from flightdeck.operators.ranking import top_k
 from flightdeck.operators.watch import filter_keys
 from flightdeck.operators.traffic import airport_traffic, popularity_order
-from flightdeck.sinks.batches import BatchFolder
-from flightdeck.sinks.keyed import KeyedTable
+from flightdeck.sinks import changes
 from flightdeck.sinks.results import report_lines
-from flightdeck.sinks.topics import publish
+from flightdeck.sinks.topics import END, Topics
 from flightdeck.sources import archives as archive_source
 from flightdeck.sources.lines import parse_lines, FLIGHT_COLUMNS
-from flightdeck.sources.topics import decode_flights, decode_results, utf8_text
+from flightdeck.sources.topics import decode_flights, decode_results, of_topic, utf8_text
 
 AVAILABLE_NOW = {"availableNow": True}
-BEST_KEY = ["airport_from", "airport_to", "given_date", "am_or_pm"]
+MESSAGE_ORDER = ["timestamp", "offset"]
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB, for keys that outgrow memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def start(df: DataFrame, on_batch: Callable[[DataFrame, int, str], None], checkpoint: str,
-          mode: str = "complete", trigger: Mapping | None = None,
-          committed: Callable[[int, str], bool] | None = None) -> StreamingQuery:
+          mode: str = "complete", trigger: Mapping | None = None) -> StreamingQuery:
     """Start ``df`` with a foreachBatch sink and a checkpoint.
 
     ``on_batch`` gets each batch with its number and the id that the checkpoint
-    gives the stream. A batch for which ``committed`` is true was stored before
-    a failure: it only runs through, so that the running state takes it in."""
+    gives the stream."""
     spark = df.sparkSession
 
     @functools.cache
@@ -66,10 +75,7 @@ def start(df: DataFrame, on_batch: Callable[[DataFrame, int, str], None], checkp
         return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if committed is not None and committed(batch_id, stream_id()):
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            on_batch(batch, batch_id, stream_id())
+        on_batch(batch, batch_id, stream_id())
 
     writer = (
         df.writeStream.outputMode(mode)
@@ -101,15 +107,12 @@ def top_airports_stream(records: DataFrame, target: str, checkpoint: str, k: int
     """Running flights in plus out per airport; after every batch the whole
     top k (rank, airport, flights) replaces the table at ``target``."""
     counts = airport_traffic(decode_flights(records))
-    table = KeyedTable(records.sparkSession, target, ["airport"])
 
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         top = top_k(df, popularity_order(), k)
-        table.replace(top.select(F.col("rank").cast("int"), "airport", "flights"),
-                      tag=f"{writer}-{batch_id}")
+        changes.replace(top.select(F.col("rank").cast("int"), "airport", "flights"), target, writer, batch_id)
 
-    return start(counts, on_batch, checkpoint, "complete", trigger,
-                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
+    return start(counts, on_batch, checkpoint, "complete", trigger)
 
 
 def top_carriers_stream(records: DataFrame, target: str, checkpoint: str, k: int = 10,
@@ -119,75 +122,80 @@ def top_carriers_stream(records: DataFrame, target: str, checkpoint: str, k: int
     flights = decode_flights(records)
     means = delays.mean_by(flights, {"carrier": "carrier"}, "arr_delay", rounded=False,
                            count_col="flights")
-    table = KeyedTable(records.sparkSession, target, ["carrier"])
 
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         top = top_k(df, (F.col("arr_delay").asc(), F.col("carrier").asc()), k)
-        table.replace(top.select(F.col("rank").cast("int"), "carrier", "arr_delay", "flights"),
-                      tag=f"{writer}-{batch_id}")
+        changes.replace(top.select(F.col("rank").cast("int"), "carrier", "arr_delay", "flights"),
+                        target, writer, batch_id)
 
-    return start(means, on_batch, checkpoint, "complete", trigger,
-                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
+    return start(means, on_batch, checkpoint, "complete", trigger)
 
 
-def top_per_origin_stream(records: DataFrame, name: str, target: str, checkpoint: str,
-                          topic_path: str | None = None, topic: str | None = None,
+def top_per_origin_stream(records: DataFrame, name: str, target: str | None, checkpoint: str,
+                          topics: Topics | None = None, topic: str | None = None,
                           origins: Sequence[str] | None = None, k: int = 10,
                           trigger: Mapping | None = None) -> StreamingQuery:
     """Running unrounded mean departure delay per (origin, ``name``) for the
-    watched origins. After every batch: the k lowest per origin are published
-    as 'airport name dep_delay' messages and replace the table at ``target``.
-    Means keep all history, so an entry can leave and re-enter the top k."""
+    watched origins. After every batch the k lowest per origin are published to
+    ``topics`` as a snapshot of 'airport name dep_delay' messages, and replace the
+    table at ``target``; either may be left out. Means keep all history, so an
+    entry can leave and re-enter the top k."""
     spark = records.sparkSession
     source = "carrier" if name == "carrier" else "dest"
     flights = _watched(decode_flights(records), spark, origins, ["origin"])
     means = delays.mean_by(flights, {"airport": "origin", name: source}, "dep_delay",
                            rounded=False)
-    table = KeyedTable(spark, target, ["airport", name])
 
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
-        tag = f"{writer}-{batch_id}"
         top = delays.lowest_means_per_airport(df, name, "dep_delay", k).persist()
-        if topic_path is not None:
-            publish(top.select(encode(F.col("airport"), F.col(name),
-                                      F.col("dep_delay")).alias("value")),
-                    topic or f"{name}_departure_top", path=topic_path, batch=batch_id, writer=writer)
-        table.replace(top, tag=tag)
+        if topics is not None:
+            messages = top.select(encode(F.col("airport"), F.col(name), F.col("dep_delay")).alias("value"))
+            topics.publish(messages, topic or f"{name}_departure_top", writer, batch_id, snapshot=True)
+        if target is not None:
+            changes.replace(top, target, writer, batch_id)
         top.unpersist()
 
-    return start(means, on_batch, checkpoint, "complete", trigger,
-                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
+    return start(means, on_batch, checkpoint, "complete", trigger)
 
 
-def route_arrival_stream(records: DataFrame, target: str, checkpoint: str,
+def route_arrival_stream(records: DataFrame, target: str | None, checkpoint: str,
                          routes: Sequence[tuple[str, str]] | None = None,
+                         topics: Topics | None = None, topic: str = "route_arrival",
                          trigger: Mapping | None = None) -> StreamingQuery:
     """Running unrounded mean arrival delay of the watched directed routes;
-    each batch upserts only the routes that changed."""
+    each batch publishes and upserts only the routes that changed."""
     spark = records.sparkSession
     flights = _watched(decode_flights(records), spark, routes, ["origin", "dest"])
     means = delays.mean_by(flights, {"airport": "origin", "airport_to": "dest"}, "arr_delay",
                            rounded=False)
-    table = KeyedTable(spark, target, ["airport", "airport_to"])
+    store = _publish_and_upsert(topics, topic, target, ["airport", "airport_to"])
+    return start(means, store, checkpoint, "update", trigger)
+
 
+def _publish_and_upsert(topics: Topics | None, topic: str, target: str | None,
+                        keys: list[str]) -> Callable[[DataFrame, int, str], None]:
+    """Sink that publishes changed rows, all columns in order, and upserts them; either may be left out."""
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
-        table.upsert(df, tag=f"{writer}-{batch_id}")
+        rows = df.persist()
+        if topics is not None:
+            topics.publish(rows.select(encode(*map(F.col, rows.columns)).alias("value")), topic, writer, batch_id)
+        if target is not None:
+            changes.upsert(rows, target, keys, writer, batch_id)
+        rows.unpersist()
 
-    return start(means, on_batch, checkpoint, "update", trigger,
-                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
+    return on_batch
 
 
-def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
+def best_flights_stream(records: DataFrame, target: str | None, checkpoint: str,
                         keys: Sequence[tuple] | None = None, year: int | None = None,
-                        topic_path: str | None = None, topic: str = "best_flights",
+                        topics: Topics | None = None, topic: str = "best_flights",
                         decimal_delay: bool = False,
                         trigger: Mapping | None = None) -> StreamingQuery:
     """Running best flight per route, date and slot for the watched keys
     (route, date, slot), optionally within one year. Each batch publishes
     the changed best flights and upserts them into the table at ``target``
-    (which may already hold rows). A replayed message never changes a best
-    flight; a late one updates its key."""
-    spark = records.sparkSession
+    (which may already hold rows); either may be left out. A replayed message
+    never changes a best flight; a late one updates its key."""
     flights = in_year(decode_flights(records).select(*FLIGHT_COLUMNS), year)
     if keys is not None:
         # Filter the flights before the aggregate, so unwatched keys keep no state.
@@ -197,54 +205,34 @@ def best_flights_stream(records: DataFrame, target: str, checkpoint: str,
              for a, b, d, s in keys],
             ["origin", "dest", "flight_date", "_slot"], ["string", "string", "date", "string"],
         ).drop("_slot")
-    best = best_flights(flights)
-    # Partitioned by month: a batch rewrites only the months it touched.
-    table = KeyedTable(spark, target, BEST_KEY, partition_by="given_date",
-                       partition_format="yyyy-MM")
-
-    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
-        tag = f"{writer}-{batch_id}"
-        rows = df.select(*BEST_COLUMNS)
-        if decimal_delay:
-            rows = rows.withColumn("arr_delay", F.col("arr_delay").cast("decimal(12,2)"))
-        rows = rows.persist()
-        if topic_path is not None:
-            publish(rows.select(encode(
-                F.col("airport_from"), F.col("airport_to"), F.col("given_date"),
-                F.col("am_or_pm"), F.col("carrier"), F.col("flight_num"),
-                F.col("departure_time"), F.col("arr_delay")).alias("value")),
-                topic, path=topic_path, batch=batch_id, writer=writer)
-        table.upsert(rows, tag=tag)
-        rows.unpersist()
-
-    return start(best, on_batch, checkpoint, "update", trigger,
-                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
+    best = best_flights(flights).select(*BEST_COLUMNS)
+    if decimal_delay:
+        best = best.withColumn("arr_delay", F.col("arr_delay").cast("decimal(12,2)"))
+    with state_on_disk(records.sparkSession):
+        return start(best, _publish_and_upsert(topics, topic, target, BEST_KEY), checkpoint, "update", trigger)
 
 
 # -- stateless streams ------------------------------------------------------------
 
 def ingest_lines_stream(lines: DataFrame, out: str, checkpoint: str,
-                        topic: str = "ontime_flights",
+                        topic: str = "ontime_flights", topics: Topics | None = None,
                         trigger: Mapping | None = None) -> StreamingQuery:
-    """Clean each new raw line and publish its flight message. Per batch the
-    messages are published to ``out/topics/<topic>`` and the dropped lines,
-    counted by reason, committed to ``out/rejects``; a replayed batch writes
-    nothing twice."""
+    """Clean each new raw line and publish its flight message to ``topics``
+    (default: the folder ``out/topics``). Per batch the dropped lines, counted
+    by reason, are added to ``out/rejects``."""
     parsed = parse_lines(lines)
-
-    rejects = BatchFolder(lines.sparkSession, f"{out}/rejects")
+    topics = topics or Topics(f"{out}/topics")
 
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         df = df.persist()
         kept = df.where(F.col("reject_reason").isNull())
-        publish(kept.select(encode_flight().alias("value")), topic,
-                path=f"{out}/topics", batch=batch_id, writer=writer)
-        rejects.write(
+        topics.publish(kept.select(encode_flight().alias("value")), topic, writer, batch_id)
+        changes.append(
             df.where(F.col("reject_reason").isNotNull())
             .groupBy(F.col("reject_reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("lines"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            batch_id, writer,
+            f"{out}/rejects", writer, batch_id,
         )
         df.unpersist()
 
@@ -254,19 +242,17 @@ def ingest_lines_stream(lines: DataFrame, out: str, checkpoint: str,
 def token_counts_stream(records: DataFrame, out: str, checkpoint: str,
                         trigger: Mapping | None = None) -> StreamingQuery:
     """Per micro-batch, occurrences of each space-separated token of the
-    message values, committed to ``out``; no state across batches."""
+    message values, added to ``out``; no state across batches."""
     tokens = records.select(
         F.explode(split_fields(utf8_text(F.col("value")))).alias("token")
     )
 
-    counts = BatchFolder(records.sparkSession, out)
-
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
-        counts.write(
+        changes.append(
             df.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .select("batch_id", "token", "count"),
-            batch_id, writer,
+            out, writer, batch_id,
         )
 
     return start(tokens, on_batch, checkpoint, "append", trigger)
@@ -278,142 +264,121 @@ def peek_stream(records: DataFrame, out: str, checkpoint: str, n: int = 10,
     values = records.select(utf8_text(F.col("value")).alias("value"))
     spark = records.sparkSession
 
-    peeks = BatchFolder(spark, out)
-
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         df = df.persist()
         count = df.count()
         if count:
             sample = [r["value"] for r in df.limit(n).collect()]
-            peeks.write(spark.createDataFrame(
+            changes.append(spark.createDataFrame(
                 [(batch_id, count, sample)], "batch_id bigint, records bigint, sample array<string>"
-            ), batch_id, writer)
+            ), out, writer, batch_id)
         df.unpersist()
 
-    return start(values, on_batch, checkpoint, "append", trigger,
-                 committed=peeks.has)
+    return start(values, on_batch, checkpoint, "append", trigger)
 
 
 def topk_report_stream(records: DataFrame, out: str, checkpoint: str, k: int = 10,
                        origins: Sequence[str] | None = None,
                        trigger: Mapping | None = None) -> StreamingQuery:
     """After each non-empty batch, rewrite a readable per-origin report of the
-    k carriers with the lowest running mean departure delay, as a committed
-    text folder per batch under ``out``; the highest batch id is the current
-    report."""
+    k carriers with the lowest running mean departure delay: the lines of the
+    newest change at ``out``, in order of ``position``."""
     spark = records.sparkSession
     flights = _watched(decode_flights(records), spark, origins, ["origin"])
     means = delays.mean_by(flights, {"airport": "origin", "carrier": "carrier"}, "dep_delay",
                            rounded=False)
 
-    reports = BatchFolder(spark, out, fmt="text")
-
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         df = df.persist()
         if not df.count():
             return
         top = delays.lowest_means_per_airport(df, "carrier", "dep_delay", k)
-        lines = report_lines(top, "per_origin")
-        # The report has at most k lines per origin; one file keeps it readable.
-        reports.write(lines.repartition(1).sortWithinPartitions("_k1", "_k2").select("line"),
-                      batch_id, writer)
+        # At most k lines per origin; one file keeps the report readable.
+        lines = report_lines(top, "per_origin").repartition(1).sortWithinPartitions("_k1", "_k2")
+        changes.replace(lines.select("line", F.monotonically_increasing_id().alias("position")), out, writer, batch_id)
         df.unpersist()
 
-    return start(means, on_batch, checkpoint, "complete", trigger,
-                 committed=reports.has)
+    return start(means, on_batch, checkpoint, "complete", trigger)
 
 
 def archive_ingest_stream(listing: DataFrame, out: str, checkpoint: str,
                           members: str = "*.csv", encoding: str = "utf-8",
                           trigger: Mapping | None = None) -> StreamingQuery:
-    """Extract each newly listed archive; per batch, commit its lines to
+    """Extract each newly listed archive; per batch, its lines are added to
     ``out/lines`` and one report row per archive to ``out/reports``. A bad
-    archive is reported, never fatal, and a replayed batch extracts nothing
-    again once its expansion is committed."""
+    archive is reported, never fatal."""
 
     spark = listing.sparkSession
-    expanded_out = BatchFolder(spark, f"{out}/expanded")
-    lines_out = BatchFolder(spark, f"{out}/lines")
-    reports_out = BatchFolder(spark, f"{out}/reports")
 
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
-        expanded_out.write(archive_source.expand_archives(df, members, encoding), batch_id, writer)
-        expanded = spark.read.parquet(expanded_out.path_of(batch_id, writer))
-        lines_out.write(archive_source.archive_lines(expanded), batch_id, writer)
-        reports_out.write(archive_source.ingest_report(expanded), batch_id, writer)
+        expanded = archive_source.expand_archives(df, members, encoding)
+        expanded = spark.read.parquet(changes.append(expanded, f"{out}/expanded", writer, batch_id))
+        changes.append(archive_source.archive_lines(expanded), f"{out}/lines", writer, batch_id)
+        changes.append(archive_source.ingest_report(expanded), f"{out}/reports", writer, batch_id)
 
     return start(listing, on_batch, checkpoint, "append", trigger)
 
 
 # -- result topics to serving tables ------------------------------------------------
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row with the greatest (timestamp, offset)."""
-    rest = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*rest), F.struct("timestamp", "offset")).alias("_r")
-    ).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+def snapshot_store_stream(records: DataFrame, topic: str, names: list[str], target: str,
+                          checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
+    """Keep the table at ``target`` equal to the newest whole snapshot of a
+    result topic (all messages sharing one publish timestamp). The last of
+    ``names`` is a number, the others are the key.
+
+    Messages wait beside the table until their snapshot is whole: its last
+    message has come with as many as it tells, or a later snapshot has begun. At
+    the end of a run that took all there was, :func:`serve_waiting` serves the last one."""
+    ends = of_topic(records, topic).where(F.col("text").startswith(f"{END} ")).select(
+        *[F.lit(None).cast("string").alias(name) for name in names[:-1]], F.lit(None).cast("double").alias(names[-1]),
+        "partition", "offset", "timestamp", F.split("text", " ")[1].cast("long").alias("size"))
+    rows = decode_results(records, topic, names, names[-1]).select(
+        *names, "partition", "offset", "timestamp", F.lit(None).cast("long").alias("size"))
 
+    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
+        changes.append(df, f"{target}-waiting", writer, batch_id)
+        serve_waiting(records.sparkSession, target, names, writer, batch_id, last=False)
 
-def snapshot_store_stream(records: DataFrame, topic: str, names: list[str], number: str,
-                          keys: Sequence[str], target: str, checkpoint: str,
-                          trigger: Mapping | None = None) -> StreamingQuery:
-    """Keep the table at ``target`` equal to the newest whole snapshot of a
-    result topic (all messages sharing one publish timestamp).
+    return start(rows.unionByName(ends), on_batch, checkpoint, "append", trigger)
 
-    A batch's newest snapshot replaces the table when it is newer than the
-    stored one, is merged in when it is the same snapshot continuing across
-    batches, and is ignored when older; empty or replayed batches change
-    nothing."""
-    spark = records.sparkSession
-    parsed = decode_results(records, topic, names, number)
-    table = KeyedTable(spark, target, keys)
 
-    def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
-        tag = f"{writer}-{batch_id}"
-        newest = df.agg(F.max("timestamp").alias("t")).first()["t"]
-        if newest is None:
-            return
-        rows = df.where(F.col("timestamp") == F.lit(newest))
-        current = table.read()
-        stored = None
-        if current is not None:
-            stored = current.agg(F.max("timestamp").alias("t")).first()["t"]
-        if stored is not None and newest < stored:
-            return
-        if stored is not None and newest == stored:
-            rows = current.unionByName(rows.select(*current.columns))
-        table.replace(latest_per_key(rows.select(*keys, *[n for n in names if n not in keys],
-                                                 "timestamp", "offset"), keys), tag=tag)
+def serve_waiting(spark: SparkSession, target: str, names: list[str], writer: str = "job",
+                  batch_id: int | None = None, last: bool = True) -> None:
+    """Replace the table at ``target`` with the newest whole snapshot that waits beside it.
 
-    return start(parsed, on_batch, checkpoint, "append", trigger,
-                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
+    With ``last`` nothing more is to come, and the newest snapshot counts as whole."""
+    waiting = changes.outputs(spark, f"{target}-waiting")
+    served = changes.latest(spark, target, [])
+    if served is not None:
+        since = served.agg(F.max("timestamp")).first()[0]
+        waiting = waiting if waiting is None or since is None else waiting.where(F.col("timestamp") >= F.lit(since))
+    if waiting is None:
+        return
+    came = F.count_distinct(F.when(F.col("size").isNull(), F.struct("partition", "offset")))
+    known = waiting.groupBy("timestamp").agg((came >= F.max("size")).alias("whole")).orderBy(F.desc("timestamp")).limit(2).collect()
+    whole = [row["timestamp"] for at, row in enumerate(known) if last or at or row["whole"]]
+    if whole:
+        rows = waiting.where(F.col("timestamp").eqNullSafe(F.lit(whole[0])) & F.col("size").isNull())
+        rows = rows.groupBy(*names[:-1]).agg(F.max_by(names[-1], "offset").alias(names[-1]), F.max("timestamp").alias("timestamp"))
+        changes.replace(rows, target, writer, batch_id)
 
 
 def latest_store_stream(records: DataFrame, topic: str, names: list[str], number: str,
                         keys: Sequence[str], target: str, checkpoint: str,
                         convert: Callable[[DataFrame], DataFrame] | None = None,
                         trigger: Mapping | None = None) -> StreamingQuery:
-    """Upsert result messages into the table at ``target``: per key, the
-    message with the greatest (timestamp, offset) ever seen wins, so a
-    replayed batch changes nothing."""
-    spark = records.sparkSession
+    """Upsert result messages into the table at ``target``. Per key the message
+    with the greatest (timestamp, offset) ever seen wins (:data:`MESSAGE_ORDER`),
+    so a replayed one changes nothing."""
     parsed = decode_results(records, topic, names, number)
     if convert is not None:
         parsed = convert(parsed)
-    table = KeyedTable(spark, target, keys)
 
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
-        tag = f"{writer}-{batch_id}"
-        cols = list(keys) + [n for n in names if n not in keys] + ["timestamp", "offset"]
-        batch = latest_per_key(df.select(*cols), keys)
-        current = table.read()
-        merged = batch if current is None else latest_per_key(
-            current.unionByName(batch.select(*current.columns)), keys)
-        table.replace(merged, tag=tag)
-
-    return start(parsed, on_batch, checkpoint, "append", trigger,
-                 committed=lambda batch, writer: table.has_commit(f"{writer}-{batch}"))
+        changes.upsert(df.select(*names, *MESSAGE_ORDER), target, keys, writer, batch_id, MESSAGE_ORDER)
+
+    return start(parsed, on_batch, checkpoint, "append", trigger)
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.values import to_date_strict
 from flightdeck.plans.messages import PUBLISH_FLIGHT_MESSAGES_SQL
-from flightdeck.plans.serving import BEST_STORE_SCHEMA, one_row_per_key
+from flightdeck.plans.serving import BEST_STORE_SCHEMA, start_best_flight_store
 from flightdeck.sources.topics import DECODED_FLIGHTS_SQL, result_messages_sql
-from flightdeck.sinks.batches import BatchFolder
-from flightdeck.sinks.keyed import KeyedTable
-from flightdeck.sinks.topics import read_published
+from flightdeck.sinks import changes
+from flightdeck.sinks.topics import Topics
 from flightdeck.streaming import jobs
 from flightdeck.workspace import job_folder, table_path
 
@@ -37,19 +36,19 @@ def table_stream(spark: SparkSession, tables: str, name: str,
     )
 
 
-def _stored(spark: SparkSession, path: str, keys: list[str], schema: str,
-            columns: list[str]) -> DataFrame:
-    current = KeyedTable(spark, path, keys).read()
-    if current is None:
+def _columns(rows: DataFrame | None, spark: SparkSession, schema: str) -> DataFrame:
+    """The columns of ``schema``; no rows if nothing was stored."""
+    if rows is None:
         return spark.createDataFrame([], schema)
-    return current.select(*columns)
+    return rows.select(*[field.split(" ")[0] for field in schema.split(", ")])
+
+
+def _stored(spark: SparkSession, path: str, keys: list[str], schema: str, order=("change",)) -> DataFrame:
+    return _columns(changes.latest(spark, path, keys, order), spark, schema)
 
 
 def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    found = BatchFolder(spark, path).read()
-    if found is None:
-        return spark.createDataFrame([], schema)
-    return found.select(*[f.split(" ")[0] for f in schema.split(", ")])
+    return _columns(changes.outputs(spark, path), spark, schema)
 
 
 def stream_top_airports(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -57,8 +56,7 @@ def stream_top_airports(spark: SparkSession, tables: str, k: int = 10) -> DataFr
     out = job_folder(spark, "stream_top_airports")
     records = table_stream(spark, tables, "feed_records")
     jobs.finish(jobs.top_airports_stream(records, f"{out}/table", f"{out}/checkpoint", k))
-    return _stored(spark, f"{out}/table", ["airport"],
-                   "rank int, airport string, flights bigint", ["rank", "airport", "flights"])
+    return _stored(spark, f"{out}/table", [], "rank int, airport string, flights bigint")
 
 
 def stream_top_carriers(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -66,9 +64,8 @@ def stream_top_carriers(spark: SparkSession, tables: str, k: int = 10) -> DataFr
     out = job_folder(spark, "stream_top_carriers")
     records = table_stream(spark, tables, "feed_records")
     jobs.finish(jobs.top_carriers_stream(records, f"{out}/table", f"{out}/checkpoint", k))
-    return _stored(spark, f"{out}/table", ["carrier"],
-                   "rank int, carrier string, arr_delay double, flights bigint",
-                   ["rank", "carrier", "arr_delay", "flights"])
+    return _stored(spark, f"{out}/table", [],
+                   "rank int, carrier string, arr_delay double, flights bigint")
 
 
 def _top_per_origin(spark: SparkSession, tables: str, name: str, job: str,
@@ -76,10 +73,9 @@ def _top_per_origin(spark: SparkSession, tables: str, name: str, job: str,
     out = job_folder(spark, job)
     records = table_stream(spark, tables, "feed_records")
     jobs.finish(jobs.top_per_origin_stream(records, name, f"{out}/table", f"{out}/checkpoint",
-                                           topic_path=f"{out}/topics", origins=origins, k=k))
-    return _stored(spark, f"{out}/table", ["airport", name],
-                   f"airport string, {name} string, dep_delay double, rank int",
-                   ["airport", name, "dep_delay", "rank"])
+                                           Topics(f"{out}/topics"), origins=origins, k=k))
+    return _stored(spark, f"{out}/table", [],
+                   f"airport string, {name} string, dep_delay double, rank int")
 
 
 def stream_top_carriers_by_origin(spark: SparkSession, tables: str, origins=None,
@@ -101,8 +97,7 @@ def stream_route_arrival_delay(spark: SparkSession, tables: str, routes=None) ->
     records = table_stream(spark, tables, "feed_records")
     jobs.finish(jobs.route_arrival_stream(records, f"{out}/table", f"{out}/checkpoint", routes))
     return _stored(spark, f"{out}/table", ["airport", "airport_to"],
-                   "airport string, airport_to string, arr_delay double",
-                   ["airport", "airport_to", "arr_delay"])
+                   "airport string, airport_to string, arr_delay double")
 
 
 BEST_SCHEMA = ("airport_from string, airport_to string, given_date date, am_or_pm string, "
@@ -115,22 +110,19 @@ def stream_best_flights(spark: SparkSession, tables: str, keys=None,
     out = job_folder(spark, "stream_best_flights")
     records = table_stream(spark, tables, "feed_records")
     jobs.finish(jobs.best_flights_stream(records, f"{out}/table", f"{out}/checkpoint", keys,
-                                         year, topic_path=f"{out}/topics"))
-    return _stored(spark, f"{out}/table", jobs.BEST_KEY, BEST_SCHEMA, BEST_STORE_SCHEMA)
+                                         year, Topics(f"{out}/topics")))
+    return _stored(spark, f"{out}/table", jobs.BEST_KEY, BEST_SCHEMA)
 
 
 def stream_upsert_best_flight_store(spark: SparkSession, tables: str,
                                     year: int = 2008) -> DataFrame:
     """The stored best-flight table kept current from the flight topic."""
     out = job_folder(spark, "stream_upsert_best_flight_store")
-    table = KeyedTable(spark, f"{out}/table", jobs.BEST_KEY, partition_by="given_date",
-                       partition_format="yyyy-MM")
-    stored = spark.read.parquet(table_path(tables, "best_flight_store")).select(*BEST_STORE_SCHEMA)
-    table.replace(one_row_per_key(stored, jobs.BEST_KEY), tag="initial")
+    start_best_flight_store(spark, tables, f"{out}/table")
     records = table_stream(spark, tables, "feed_records")
     jobs.finish(jobs.best_flights_stream(records, f"{out}/table", f"{out}/checkpoint",
                                          year=year, decimal_delay=True))
-    return table.read().select(*BEST_STORE_SCHEMA)
+    return changes.latest(spark, f"{out}/table", jobs.BEST_KEY).select(*BEST_STORE_SCHEMA)
 
 
 def stream_ingest_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,7 +130,7 @@ def stream_ingest_lines(spark: SparkSession, tables: str) -> DataFrame:
     out = job_folder(spark, "stream_ingest_lines")
     lines = table_stream(spark, tables, "ontime_lines")
     jobs.finish(jobs.ingest_lines_stream(lines, out, f"{out}/checkpoint"))
-    return read_published(spark, f"{out}/topics", "ontime_flights") \
+    return Topics(f"{out}/topics").published(spark, "ontime_flights") \
         .select(F.decode("value", "UTF-8").alias("value"))
 
 
@@ -163,10 +155,8 @@ def topk_report_text(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
     out = job_folder(spark, "topk_report_text")
     records = table_stream(spark, tables, "feed_records")
     jobs.finish(jobs.topk_report_stream(records, f"{out}/reports", f"{out}/checkpoint", k))
-    reports = BatchFolder(spark, f"{out}/reports", fmt="text").paths()
-    if not reports:
-        return spark.createDataFrame([], "line string")
-    return spark.read.text(reports[-1][1]).select(F.col("value").alias("line"))
+    report = _stored(spark, f"{out}/reports", [], "line string, position bigint")
+    return report.orderBy("position").select("line")
 
 
 def stream_archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -177,44 +167,39 @@ def stream_archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
     return _written(spark, f"{out}/lines", "archive string, member string, line string")
 
 
-def _store(spark: SparkSession, tables: str, job: str, run, keys: list[str], schema: str):
-    out = job_folder(spark, job)
-    records = table_stream(spark, tables, "feed_records")
-    jobs.finish(run(records, f"{out}/table", f"{out}/checkpoint"))
-    return _stored(spark, f"{out}/table", keys, schema,
-                   [f.split(" ")[0] for f in schema.split(", ")])
+def _store_snapshots(records: DataFrame, topic: str, names: list[str], out: str) -> DataFrame:
+    """Keep the table in ``out`` equal to a topic's newest whole snapshot, to the end of the topic."""
+    spark = records.sparkSession
+    jobs.finish(jobs.snapshot_store_stream(records, topic, names, f"{out}/table", f"{out}/checkpoint"))
+    jobs.serve_waiting(spark, f"{out}/table", names)
+    return _stored(spark, f"{out}/table", [], ", ".join(f"{n} string" for n in names[:-1]) + f", {names[-1]} double")
 
 
 def store_carrier_departure_topk(spark: SparkSession, tables: str) -> DataFrame:
     """airport_carrier_departure kept equal to the newest whole snapshot of
     the per-origin top-carrier topic."""
-    names = ["airport", "carrier", "dep_delay"]
-    return _store(
-        spark, tables, "store_carrier_departure_topk",
-        lambda r, t, c: jobs.snapshot_store_stream(r, "carrier_departure_top", names,
-                                                   "dep_delay", ["airport", "carrier"], t, c),
-        ["airport", "carrier"], "airport string, carrier string, dep_delay double")
+    return _store_snapshots(table_stream(spark, tables, "feed_records"), "carrier_departure_top",
+                            ["airport", "carrier", "dep_delay"], job_folder(spark, "airport_carrier_departure"))
 
 
 def store_destination_departure_topk(spark: SparkSession, tables: str) -> DataFrame:
     """airport_airport_departure kept equal to the newest whole snapshot of
     the per-origin top-destination topic."""
-    names = ["airport", "airport_to", "dep_delay"]
-    return _store(
-        spark, tables, "store_destination_departure_topk",
-        lambda r, t, c: jobs.snapshot_store_stream(r, "destination_departure_top", names,
-                                                   "dep_delay", ["airport", "airport_to"], t, c),
-        ["airport", "airport_to"], "airport string, airport_to string, dep_delay double")
+    return _store_snapshots(table_stream(spark, tables, "feed_records"), "destination_departure_top",
+                            ["airport", "airport_to", "dep_delay"], job_folder(spark, "airport_airport_departure"))
+
+
+def _store_routes(records: DataFrame, out: str) -> DataFrame:
+    keys = ["airport", "airport_to"]
+    jobs.finish(jobs.latest_store_stream(records, "route_arrival", [*keys, "arr_delay"], "arr_delay", keys,
+                                         f"{out}/table", f"{out}/checkpoint"))
+    return _stored(records.sparkSession, f"{out}/table", keys, "airport string, airport_to string, arr_delay double",
+                   jobs.MESSAGE_ORDER)
 
 
 def store_route_arrival(spark: SparkSession, tables: str) -> DataFrame:
     """Route arrival-delay messages upserted into airport_airport_arrival."""
-    names = ["airport", "airport_to", "arr_delay"]
-    return _store(
-        spark, tables, "store_route_arrival",
-        lambda r, t, c: jobs.latest_store_stream(r, "route_arrival", names, "arr_delay",
-                                                 ["airport", "airport_to"], t, c),
-        ["airport", "airport_to"], "airport string, airport_to string, arr_delay double")
+    return _store_routes(table_stream(spark, tables, "feed_records"), job_folder(spark, "airport_airport_arrival"))
 
 
 def _best_message_types(df: DataFrame) -> DataFrame:
@@ -222,16 +207,61 @@ def _best_message_types(df: DataFrame) -> DataFrame:
         .where(F.col("given_date").isNotNull())
 
 
+def _store_best(records: DataFrame, out: str) -> DataFrame:
+    jobs.finish(jobs.latest_store_stream(records, "best_flights", BEST_STORE_SCHEMA, "arr_delay", jobs.BEST_KEY,
+                                         f"{out}/table", f"{out}/checkpoint", convert=_best_message_types))
+    return _stored(records.sparkSession, f"{out}/table", jobs.BEST_KEY, BEST_SCHEMA, jobs.MESSAGE_ORDER)
+
+
 def store_best_flights(spark: SparkSession, tables: str) -> DataFrame:
     """Best-flight messages upserted into best_flights_2008, keyed with the slot."""
-    names = ["airport_from", "airport_to", "given_date", "am_or_pm", "carrier", "flight_num",
-             "departure_time", "arr_delay"]
-    return _store(
-        spark, tables, "store_best_flights",
-        lambda r, t, c: jobs.latest_store_stream(r, "best_flights", names, "arr_delay",
-                                                 jobs.BEST_KEY, t, c,
-                                                 convert=_best_message_types),
-        jobs.BEST_KEY, BEST_SCHEMA)
+    return _store_best(table_stream(spark, tables, "feed_records"), job_folder(spark, "best_flights_2008"))
+
+
+def serve_live(records: DataFrame, out: str, year: int = 2008) -> DataFrame:
+    """Run the whole chain on the flights that are there, from its checkpoints in ``out``.
+
+    Four streams publish their running answers to a result topic each; four others keep a
+    serving table each from these topics. Returns all rows of the four tables:
+    ``stored_table``, ``row_key`` (its fields joined by spaces), ``delay`` and, for best
+    flights, ``carrier``, ``flight_num`` and ``departure_time``. On a cluster all eight
+    run side by side without end; here the second four follow the first."""
+    spark = records.sparkSession
+    topics = Topics(f"{out}/topics")
+    running = [
+        jobs.top_per_origin_stream(records, "carrier", None, f"{out}/publish_carriers", topics, "carrier_departure_top"),
+        jobs.top_per_origin_stream(records, "airport_to", None, f"{out}/publish_destinations", topics, "destination_departure_top"),
+        jobs.route_arrival_stream(records, None, f"{out}/publish_routes", topics=topics),
+        jobs.best_flights_stream(records, None, f"{out}/publish_best", year=year, topics=topics),
+    ]
+    for query in running:
+        jobs.finish(query)
+    carriers = _store_snapshots(topics.stream(spark, "carrier_departure_top"), "carrier_departure_top",
+                                ["airport", "carrier", "dep_delay"], f"{out}/airport_carrier_departure")
+    destinations = _store_snapshots(topics.stream(spark, "destination_departure_top"), "destination_departure_top",
+                                    ["airport", "airport_to", "dep_delay"], f"{out}/airport_airport_departure")
+    routes = _store_routes(topics.stream(spark, "route_arrival"), f"{out}/airport_airport_arrival")
+    best = _store_best(topics.stream(spark, "best_flights"), f"{out}/best_flights_2008")
+
+    def listed(table: str, rows: DataFrame, keys: list[str], delay: str) -> DataFrame:
+        texts = [F.coalesce(F.col(key).cast("string"), F.lit("")) for key in keys]
+        flight = [F.nullif(F.col(c), F.lit("")) if c in rows.columns and c not in keys else F.lit(None).cast("string")
+                  for c in ("carrier", "flight_num", "departure_time")]
+        return rows.select(F.lit(table).alias("stored_table"), F.concat_ws(" ", *texts).alias("row_key"),
+                           F.col(delay).alias("delay"),
+                           *[c.alias(name) for c, name in zip(flight, ("carrier", "flight_num", "departure_time"))])
+
+    return (
+        listed("airport_carrier_departure", carriers, ["airport", "carrier"], "dep_delay")
+        .unionByName(listed("airport_airport_departure", destinations, ["airport", "airport_to"], "dep_delay"))
+        .unionByName(listed("airport_airport_arrival", routes, ["airport", "airport_to"], "arr_delay"))
+        .unionByName(listed("best_flights_2008", best, jobs.BEST_KEY, "arr_delay"))
+    )
+
+
+def live_serving_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """The live jobs chained: flight topic to running answers, to result topics, to the four serving tables."""
+    return serve_live(table_stream(spark, tables, "feed_records"), job_folder(spark, "live_serving_tables"))
 
 
 # -- DuckDB SQL for the final results of the stream jobs -----------------------

@@ -6,9 +6,9 @@ import brute
 from datasets import tables
 from flightdeck.operators import delays
 from flightdeck.operators.watch import filter_keys
-from flightdeck.sinks.batches import BatchFolder
+from flightdeck.sinks import changes
 from flightdeck.sinks.results import write_results
-from flightdeck.sinks.topics import read_published
+from flightdeck.sinks.topics import Topics
 from flightdeck.sources.lines import flights_from_lines, read_flights
 from flightdeck.sources.saved import parse_results
 from flightdeck.streaming import jobs
@@ -53,23 +53,14 @@ def test_line_stream_publishes_every_kept_line(spark, scratch):
     out = f"{scratch}/out"
     jobs.finish(jobs.ingest_lines_stream(jobs.line_stream(spark, f"{scratch}/in"), out,
                                          f"{scratch}/ck"))
-    assert len(BatchFolder(spark, f"{out}/topics/ontime_flights").paths()) == 3
-    assert read_published(spark, f"{out}/topics", "ontime_flights").count() == len(brute.flights(lines))
-    rejects = BatchFolder(spark, f"{out}/rejects").read()
+    published = Topics(f"{out}/topics").published(spark, "ontime_flights")
+    assert published.count() == len(brute.flights(lines))
+    rejects = changes.outputs(spark, f"{out}/rejects")
     assert sum(r["lines"] for r in rejects.collect()) == sum(brute.rejects(lines).values())
     # Running again from the same checkpoint finds nothing new and publishes nothing.
     jobs.finish(jobs.ingest_lines_stream(jobs.line_stream(spark, f"{scratch}/in"), out,
                                          f"{scratch}/ck"))
-    assert len(BatchFolder(spark, f"{out}/topics/ontime_flights").paths()) == 3
-
-
-def test_batch_folder_writes_each_batch_once(spark, scratch):
-    out = BatchFolder(spark, f"{scratch}/b")
-    assert out.read() is None
-    assert out.write(spark.createDataFrame([(1,)], "v int"), 0)
-    assert not out.write(spark.createDataFrame([(2,)], "v int"), 0)
-    assert out.write(spark.createDataFrame([(3,)], "v int"), 1)
-    assert sorted(r.v for r in out.read().collect()) == [1, 3]
+    assert Topics(f"{out}/topics").published(spark, "ontime_flights").count() == published.count()
 
 
 def test_report_layouts(spark):

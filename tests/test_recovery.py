@@ -1,20 +1,20 @@
 """Streams that stop between storing a batch and finishing it, and tables in several files."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from datasets import tables
-from flightdeck.sinks.keyed import KeyedTable
+from flightdeck.sinks import changes
 from flightdeck.sources.topics import RECORD_SCHEMA
 from flightdeck.streaming import jobs, queries
 
-PER_ORIGIN = ["airport", "carrier"]
 JOBS = {
-    "airports": (["airport"], lambda r, t, c: jobs.top_airports_stream(r, t, c)),
-    "carriers": (["carrier"], lambda r, t, c: jobs.top_carriers_stream(r, t, c)),
-    "per_origin": (PER_ORIGIN, lambda r, t, c: jobs.top_per_origin_stream(r, "carrier", t, c)),
+    "airports": ([], lambda r, t, c: jobs.top_airports_stream(r, t, c)),
+    "carriers": ([], lambda r, t, c: jobs.top_carriers_stream(r, t, c)),
+    "per_origin": ([], lambda r, t, c: jobs.top_per_origin_stream(r, "carrier", t, c)),
     "routes": (["airport", "airport_to"], lambda r, t, c: jobs.route_arrival_stream(r, t, c)),
     "best": (jobs.BEST_KEY, lambda r, t, c: jobs.best_flights_stream(r, t, c)),
 }
@@ -34,28 +34,29 @@ def stream(spark, folder):
 
 
 def rows(spark, path, keys):
-    found = KeyedTable(spark, path, keys).read().collect()
+    found = changes.latest(spark, path, keys).collect()
     return sorted([[round(v, 9) if isinstance(v, float) else v for v in row] for row in found], key=repr)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stop_after_the_commit(spark, scratch, monkeypatch, name):
+def test_stop_after_the_write(spark, scratch, monkeypatch, name):
     keys, job = JOBS[name]
     topic(f"{scratch}/whole", [0, 1, 2])
     jobs.finish(job(stream(spark, f"{scratch}/whole"), f"{scratch}/expected", f"{scratch}/ck0"))
 
     add = topic(f"{scratch}/topic", [0, 1])
-    commit = KeyedTable._commit
+    append = changes.append
+    done = []
 
-    def fail_after(self, version, *args):
-        commit(self, version, *args)
-        if version == 2:
-            raise RuntimeError("stopped right after the commit")
+    def fail_after(*args, **options):
+        done.append(append(*args, **options))
+        if len(done) == 2:
+            raise RuntimeError("stopped right after the write")
 
-    monkeypatch.setattr(KeyedTable, "_commit", fail_after)
+    monkeypatch.setattr(changes, "append", fail_after)
     with pytest.raises(Exception, match="stopped right after"):
         jobs.finish(job(stream(spark, f"{scratch}/topic"), f"{scratch}/table", f"{scratch}/ck"))
-    monkeypatch.setattr(KeyedTable, "_commit", commit)
+    monkeypatch.setattr(changes, "append", append)
     add([2])
     jobs.finish(job(stream(spark, f"{scratch}/topic"), f"{scratch}/table", f"{scratch}/ck"))
     assert rows(spark, f"{scratch}/table", keys) == rows(spark, f"{scratch}/expected", keys)
@@ -70,7 +71,7 @@ def test_a_new_checkpoint_loses_nothing(spark, scratch):
         jobs.finish(jobs.latest_store_stream(
             stream(spark, f"{scratch}/topic{i}"), "route_arrival", [*keys, "arr_delay"], "arr_delay", keys,
             f"{scratch}/table", f"{scratch}/ck{i}"))
-    stored = KeyedTable(spark, f"{scratch}/table", keys).read()
+    stored = changes.latest(spark, f"{scratch}/table", keys, jobs.MESSAGE_ORDER)
     assert sorted(r.airport_to for r in stored.collect()) == ["B00", "B01"]
 
 
@@ -87,11 +88,46 @@ def test_landing_stream_and_invalid_text(spark, scratch):
         f.write(b"no archive")
     jobs.finish(jobs.archive_ingest_stream(
         jobs.landing_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck"))
-    assert queries.BatchFolder(spark, f"{scratch}/out/reports").read().first().status == "ERROR"
+    assert changes.outputs(spark, f"{scratch}/out/reports").first().status == "ERROR"
 
     # One message is no valid UTF-8; made up for the test.
     records = [("t", 0, 0, None, None, b"\xff x"), ("t", 0, 1, None, None, b"y")]
     spark.createDataFrame(records, RECORD_SCHEMA).write.parquet(f"{scratch}/topic")
     jobs.finish(jobs.token_counts_stream(stream(spark, f"{scratch}/topic"), f"{scratch}/counts", f"{scratch}/ck2"))
-    counts = queries.BatchFolder(spark, f"{scratch}/counts").read()
+    counts = changes.outputs(spark, f"{scratch}/counts")
     assert sorted(r.token for r in counts.collect()) == ["x", "y", "�"]
+
+
+def test_the_live_chain_goes_on_where_it_stopped(spark, scratch):
+    """Half the topic, then the rest: the served rows equal the final running answers."""
+    add = topic(f"{scratch}/topic", [0, 1])
+    half = queries.serve_live(stream(spark, f"{scratch}/topic"), f"{scratch}/live").count()
+    add([2])
+    served = queries.serve_live(stream(spark, f"{scratch}/topic"), f"{scratch}/live").collect()
+    assert 0 < half < len(served)
+
+    expected = set()
+    for table, answer, delay in (
+        ("airport_carrier_departure", queries.stream_top_carriers_by_origin, "dep_delay"),
+        ("airport_airport_departure", queries.stream_top_destinations_by_origin, "dep_delay"),
+        ("airport_airport_arrival", queries.stream_route_arrival_delay, "arr_delay"),
+        ("best_flights_2008", lambda *args: queries.stream_best_flights(*args, year=2008), "arr_delay"),
+    ):
+        for row in answer(spark, tables("sf0.001")).collect():
+            keys = 4 if table == "best_flights_2008" else 2
+            flight = tuple(row[4:7]) if keys == 4 else (None, None, None)
+            expected.add((table, " ".join(str(v or "") for v in row[:keys]), round(row[delay], 6), *flight))
+    assert {(*r[:2], round(r.delay, 6), *r[3:]) for r in served} == expected
+    assert len(served) == len(expected)
+
+
+def test_a_snapshot_is_served_when_its_end_has_come(spark, scratch):
+    """Result messages made up for the test: one snapshot in two parts, the second with its end."""
+    names, at = ["airport", "carrier", "dep_delay"], datetime.datetime(2008, 1, 1)
+    parts = [[b"AAA C1 1.5"], [b"BBB C2 2.5", b"end-of-snapshot 2"]]
+    for i, part in enumerate(parts):
+        rows = [("t", 0, 10 * i + j, at, None, value) for j, value in enumerate(part)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        jobs.finish(jobs.snapshot_store_stream(stream(spark, f"{scratch}/topic"), "t", names, f"{scratch}/table", f"{scratch}/ck"))
+        served = changes.latest(spark, f"{scratch}/table", [])
+        assert (served.count() if served is not None else 0) == 2 * i

@@ -86,7 +86,7 @@ def test_read_topic_from_a_folder_in_batch_and_stream(spark, scratch):
     stream = read_topic(spark, "parquet", {"maxFilesPerTrigger": "1"}, path=f"{scratch}/topic")
     assert stream.isStreaming
     jobs.finish(jobs.token_counts_stream(stream, f"{scratch}/counts", f"{scratch}/ck"))
-    from flightdeck.sinks.batches import BatchFolder
+    from flightdeck.sinks import changes
 
-    counts = {r.token: r["count"] for r in BatchFolder(spark, f"{scratch}/counts").read().collect()}
+    counts = {r.token: r["count"] for r in changes.outputs(spark, f"{scratch}/counts").collect()}
     assert counts["AAA"] == 3 and counts["0600"] == 6

@@ -2,8 +2,7 @@ import pyarrow.parquet as pq
 
 from datasets import tables
 from flightdeck.operators import delays
-from flightdeck.sinks.batches import BatchFolder
-from flightdeck.sinks.keyed import KeyedTable
+from flightdeck.sinks import changes
 from flightdeck.sources.topics import RECORD_SCHEMA, decode_flights
 from flightdeck.streaming import jobs
 
@@ -32,12 +31,11 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch):
     pq.write_table(t.slice(half // 2, half - half // 2), f"{src}/part-1.parquet")
     target, ck = f"{scratch}/table", f"{scratch}/ck"
     jobs.finish(jobs.top_per_origin_stream(topic_stream(spark, src), "carrier", target, ck))
-    first_version = KeyedTable(spark, target, ["airport", "carrier"]).version()
-    assert first_version == 2
+    assert len(os.listdir(f"{target}/whole=true")) == 1
     # Restart from the checkpoint after more data arrived.
     pq.write_table(t.slice(half, t.num_rows - half), f"{src}/part-2.parquet")
     jobs.finish(jobs.top_per_origin_stream(topic_stream(spark, src), "carrier", target, ck))
-    stored = KeyedTable(spark, target, ["airport", "carrier"]).read()
+    stored = changes.latest(spark, target, [])
     batch = delays.lowest_means_per_airport(
         delays.origin_carrier_departure_delay(
             decode_flights(spark.read.parquet(f"{tables('sf0.01')}/feed_records.parquet")),
@@ -59,7 +57,7 @@ def test_best_flights_stream_replay_changes_nothing(spark, scratch):
     pq.write_table(t.slice(0, 500), f"{src}/part-9.parquet")
     target = f"{scratch}/best"
     jobs.finish(jobs.best_flights_stream(topic_stream(spark, src), target, f"{scratch}/ck"))
-    stored = {tuple(r) for r in KeyedTable(spark, target, jobs.BEST_KEY).read().collect()}
+    stored = {tuple(r) for r in changes.latest(spark, target, jobs.BEST_KEY).collect()}
     from flightdeck.operators.best import best_flights
 
     batch = best_flights(decode_flights(spark.read.parquet(f"{tables('sf0.01')}/feed_records.parquet")))
@@ -88,10 +86,12 @@ def test_snapshot_store_keeps_only_newest_snapshot(spark, scratch):
               .option("recursiveFileLookup", "true").parquet(f"{scratch}/topic"))
     target = f"{scratch}/table"
     jobs.finish(jobs.snapshot_store_stream(stream, "carrier_departure_top",
-                                           ["airport", "carrier", "dep_delay"], "dep_delay",
-                                           ["airport", "carrier"], target, f"{scratch}/ck"))
+                                           ["airport", "carrier", "dep_delay"], target, f"{scratch}/ck"))
+    # The newest snapshot may still go on, so the one before it is served until the run ends.
+    assert {r.dep_delay for r in changes.latest(spark, target, []).collect()} == {1.5, 2.5}
+    jobs.serve_waiting(spark, target, ["airport", "carrier", "dep_delay"])
     got = {(r.airport, r.carrier, r.dep_delay)
-           for r in KeyedTable(spark, target, ["airport", "carrier"]).read().collect()}
+           for r in changes.latest(spark, target, []).collect()}
     assert got == {("AAA", "C1", 0.5), ("BBB", "C9", 3.0)}
 
 
@@ -104,7 +104,7 @@ def test_token_counts_sum_to_whole_table(spark, scratch):
     out = f"{scratch}/counts"
     jobs.finish(jobs.token_counts_stream(topic_stream(spark, f"{scratch}/topic"), out,
                                          f"{scratch}/ck"))
-    counts = BatchFolder(spark, out).read()
+    counts = changes.outputs(spark, out)
     got = Counter()
     for r in counts.collect():
         got[r.token] += r["count"]
@@ -133,6 +133,4 @@ def test_carrier_pushed_out_of_top_k_leaves_the_table(spark, scratch):
               .option("recursiveFileLookup", "true").parquet(f"{scratch}/topic"))
     target = f"{scratch}/table"
     jobs.finish(jobs.top_per_origin_stream(stream, "carrier", target, f"{scratch}/ck", k=2))
-    table = KeyedTable(spark, target, ["airport", "carrier"])
-    assert table.version() == 2
-    assert {(r.carrier, r.rank) for r in table.read().collect()} == {("C3", 1), ("C1", 2)}
+    assert {(r.carrier, r.rank) for r in changes.latest(spark, target, []).collect()} == {("C3", 1), ("C1", 2)}
