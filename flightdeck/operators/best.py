@@ -103,3 +103,18 @@ def best_flight_in_slot(best: DataFrame, origin: str, dest: str,
     """The best flight from origin to dest on a date in one slot, or no row."""
     return _route_day(best, origin, dest, date).where(F.col("am_or_pm") == F.lit(slot)) \
         .select(*BEST_COLUMNS)
+
+
+def compare_best_flights(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Keys on which two tables of best flights, each with one row per key, do not agree.
+
+    ``state`` is ``missing`` (only in ``current``), ``unsupported`` (only in ``stored``) or
+    ``changed``. The values of both follow, as ``stored_`` and ``current_`` columns. Two
+    nulls are equal."""
+    values = [c for c in BEST_COLUMNS if c not in BEST_KEY]
+    old = stored.select(*BEST_KEY, F.struct(*values).alias("stored"))
+    new = current.select(*BEST_KEY, F.struct(*values).alias("current"))
+    both = old.join(new, BEST_KEY, "full").where(~F.col("stored").eqNullSafe(F.col("current")))
+    state = F.when(F.col("stored").isNull(), "missing").when(F.col("current").isNull(), "unsupported").otherwise("changed")
+    return both.select(*BEST_KEY, state.alias("state"),
+                       *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("stored", "current") for c in values])

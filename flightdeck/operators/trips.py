@@ -113,3 +113,39 @@ def answer_trip_requests(requests: DataFrame, best: DataFrame) -> DataFrame:
         "inner",
     )
     return both.select(F.col("request_id"), *_trip_columns(False))
+
+
+def connection_load(best: DataFrame, gap_days: int = 2) -> DataFrame:
+    """How many trips of :func:`two_leg_trips` pass through each airport per day: via, day, trips.
+
+    ``day`` is that of the first leg. Every first leg into an airport meets every second
+    leg out of it ``gap_days`` later, so the numbers of both are multiplied and no trip
+    is built."""
+    arriving = best.where("am_or_pm = 'AM'").groupBy(F.col("airport_to").alias("via"), F.col("given_date").alias("day")).count()
+    leaving = best.where("am_or_pm = 'PM'").groupBy(
+        F.col("airport_from").alias("via"), F.date_sub("given_date", gap_days).alias("day")).agg(F.count("*").alias("onward"))
+    return arriving.join(leaving, ["via", "day"]).select("via", "day", (F.col("count") * F.col("onward")).alias("trips"))
+
+
+def best_stopovers(requests: DataFrame, best: DataFrame) -> DataFrame:
+    """The best trip for each request (request_id, origin, dest, start_date, gap_days) by any stopover.
+
+    Of all trips with a first leg on the start date and a second one ``gap_days`` later, the
+    one with the lowest total delay wins, ties by stopover. ``stopovers`` is how many there
+    were. A request with a missing value or without a trip gives no row; codes match exactly.
+
+    Equal requests are answered once. Only legs that leave or reach an asked airport on
+    an asked day take part, and the trips of a request are reduced where they are joined."""
+    asked = ["origin", "dest", "start_date", "gap_days"]
+    trips_asked = requests.select(*asked).dropna().distinct()
+    first = _leg(best.where("am_or_pm = 'AM'"), "first", False)
+    second = _leg(best.where("am_or_pm = 'PM'"), "second", False)
+    ends = trips_asked.select(F.col("dest").alias("second_to"), F.expr("date_add(start_date, gap_days)").alias("second_date"))
+    second = second.join(ends.distinct(), ["second_to", "second_date"], "left_semi")
+    out = trips_asked.join(first, (F.col("first_from") == F.col("origin")) & (F.col("first_date") == F.col("start_date")))
+    met = out.join(second, (F.col("second_from") == F.col("first_to")) & (F.col("second_to") == F.col("dest"))
+                   & (F.col("second_date") == F.expr("date_add(start_date, gap_days)")))
+    trip = F.struct(*_trip_columns(False))
+    order = F.struct(F.col("first_arr_delay") + F.col("second_arr_delay"), F.col("first_to"))
+    answers = met.groupBy(*asked).agg(F.min_by(trip, order).alias("trip"), F.count("*").alias("stopovers"))
+    return requests.select("request_id", *asked).join(answers, asked).select("request_id", "trip.*", "stopovers")

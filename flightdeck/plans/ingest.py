@@ -22,10 +22,11 @@ from flightdeck.sources.lines import (
 from flightdeck.workspace import job_folder, read_table
 
 
-def write_flights(lines: DataFrame, out: str) -> tuple[DataFrame, dict[str, int]]:
+def write_flights(lines: DataFrame, out: str, year: int | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Parse raw lines once, write the kept rows as a flights table
     partitioned by flight year, and count the dropped lines per reason in the
-    same pass (``observe``). Returns the written table and the counts."""
+    same pass (``observe``). Returns the written table, or the part of it for
+    one ``year``, and the counts."""
     parsed = parse_lines(lines)
     observation = Observation("rejected_lines")
     kept = (
@@ -39,15 +40,16 @@ def write_flights(lines: DataFrame, out: str) -> tuple[DataFrame, dict[str, int]
     spark.createDataFrame(
         [(r, n) for r, n in counts.items() if n > 0], "reason string, lines bigint"
     ).coalesce(1).write.parquet(f"{out}/rejects")
-    flights = spark.read.schema(f"{FLIGHTS_SCHEMA}, year int").parquet(f"{out}/flights") \
-        .select(*FLIGHT_COLUMNS)
-    return flights, counts
+    flights = spark.read.schema(f"{FLIGHTS_SCHEMA}, year int").parquet(f"{out}/flights")
+    if year is not None:
+        flights = flights.where(F.col("year") == year)
+    return flights.select(*FLIGHT_COLUMNS), counts
 
 
-def ingest_flights(spark: SparkSession, tables: str, job: str = "flights") -> DataFrame:
-    """Load the raw lines of ``tables`` into a new flights table."""
+def ingest_flights(spark: SparkSession, tables: str, job: str = "flights", year: int | None = None) -> DataFrame:
+    """Load the raw lines of ``tables`` into a new flights table; read it, or one ``year`` of it."""
     out = job_folder(spark, job)
-    flights, _ = write_flights(read_table(spark, tables, "ontime_lines"), out)
+    flights, _ = write_flights(read_table(spark, tables, "ontime_lines"), out, year)
     return flights
 
 

@@ -23,7 +23,8 @@ from flightdeck.operators import best as best_ops
 from flightdeck.functions.slots import am_or_pm, has_four_digit_time
 from flightdeck.operators import delays, traffic, trips
 from flightdeck.plans.ingest import ingest_flights
-from flightdeck.sources.lines import FLIGHTS_SQL, flights_from_lines
+from flightdeck.sinks import changes
+from flightdeck.sources.lines import FLAG_FIELDS, FLIGHTS_SQL, flights_from_lines
 from flightdeck.workspace import job_folder, read_table
 
 
@@ -103,6 +104,18 @@ def top_carriers_by_arrival(spark: SparkSession, tables: str, k: int = 10) -> Da
     return _save(delays.lowest_means(means, "carrier", "arr_delay", k), "top_carriers_by_arrival")
 
 
+def carrier_cancellation_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of cancelled and of diverted flights per carrier and month."""
+    flights = flights_from_lines(read_table(spark, tables, "ontime_lines"), more=FLAG_FIELDS)
+    return _save(delays.cancellation_rate(flights), "carrier_cancellation_rate")
+
+
+def carrier_delay_like_for_like(spark: SparkSession, tables: str) -> DataFrame:
+    """Each carrier's arrival delay beside that of its rivals on the same routes,
+    since question 1.2 favours carriers that fly easy ones."""
+    return _save(delays.like_for_like(_flights(spark, tables)), "carrier_delay_like_for_like")
+
+
 # -- 2.1 carriers per origin --------------------------------------------------
 
 def origin_carrier_departure_delay(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,7 +128,7 @@ def origin_carrier_departure_delay(spark: SparkSession, tables: str) -> DataFram
 def top_carriers_at_origin(spark: SparkSession, tables: str, airport: str | None = None,
                            k: int = 10) -> DataFrame:
     """Question 2.1 for one airport (default: the busiest origin)."""
-    flights = _flights(spark, tables)
+    flights = ingest_flights(spark, tables)
     airport = airport or busiest_origin(flights)
     means = delays.origin_carrier_departure_delay(flights)
     return delays.lowest_means_at(means, airport, "carrier", "dep_delay", k)
@@ -138,7 +151,7 @@ def route_departure_delay(spark: SparkSession, tables: str) -> DataFrame:
 def top_destinations_from_origin(spark: SparkSession, tables: str, airport: str | None = None,
                                  k: int = 10) -> DataFrame:
     """Question 2.2 for one airport (default: the busiest origin)."""
-    flights = _flights(spark, tables)
+    flights = ingest_flights(spark, tables)
     airport = airport or busiest_origin(flights)
     means = delays.route_departure_delay(flights)
     return delays.lowest_means_at(means, airport, "airport_to", "dep_delay", k)
@@ -158,11 +171,17 @@ def route_arrival_delay(spark: SparkSession, tables: str) -> DataFrame:
     return _save(delays.route_arrival_delay(_flights(spark, tables)), "route_arrival_delay")
 
 
+def route_delay_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean arrival delay per directed route and month beside the route's mean
+    over all months, to see whether question 2.4's answers hold across the period."""
+    return _save(delays.route_delay_by_month(_flights(spark, tables)), "route_delay_by_month")
+
+
 def route_arrival_lookup(spark: SparkSession, tables: str, origin: str | None = None,
                          dest: str | None = None) -> DataFrame:
     """Mean arrival delay of one directed route (default: the busiest route
     of the busiest origin)."""
-    flights = _flights(spark, tables)
+    flights = ingest_flights(spark, tables)
     if origin is None or dest is None:
         route = busiest_route_from(flights, origin or busiest_origin(flights))
         origin, dest = route if route else ("", "")
@@ -176,10 +195,9 @@ def best_flights(spark: SparkSession, tables: str, year: int | None = None) -> D
     return _save(best_ops.best_flights(_flights(spark, tables), year), "best_flights")
 
 
-def _busiest_route_day(spark: SparkSession, tables: str):
+def _busiest_route_day(flights: DataFrame):
     """Parameters for the lookups: the busiest route, and on it the date and
     slot with the most flights that can be a best flight."""
-    flights = _flights(spark, tables)
     route = busiest_route_from(flights, busiest_origin(flights))
     if route is None:
         return "", "", datetime.date(1970, 1, 1), "AM"
@@ -199,9 +217,10 @@ def _busiest_route_day(spark: SparkSession, tables: str):
 def best_flight_on_day(spark: SparkSession, tables: str, origin: str | None = None,
                        dest: str | None = None, date=None) -> DataFrame:
     """Best flight of a whole day from origin to dest, AM winning a tie."""
+    flights = ingest_flights(spark, tables)
     if origin is None or dest is None or date is None:
-        origin, dest, date, _ = _busiest_route_day(spark, tables)
-    best = best_ops.best_flights(_flights(spark, tables))
+        origin, dest, date, _ = _busiest_route_day(flights)
+    best = best_ops.best_flights(flights)
     return best_ops.best_flight_on_day(best, origin, dest, date)
 
 
@@ -209,9 +228,10 @@ def best_flight_in_slot(spark: SparkSession, tables: str, origin: str | None = N
                         dest: str | None = None, date=None, slot: str | None = None) -> DataFrame:
     """Best flight from origin to dest on a date in one slot (default: the
     busiest route, date and slot)."""
+    flights = ingest_flights(spark, tables)
     if origin is None or dest is None or date is None or slot is None:
-        origin, dest, date, slot = _busiest_route_day(spark, tables)
-    best = best_ops.best_flights(_flights(spark, tables))
+        origin, dest, date, slot = _busiest_route_day(flights)
+    best = best_ops.best_flights(flights)
     return best_ops.best_flight_in_slot(best, origin, dest, date, slot)
 
 
@@ -234,6 +254,20 @@ def two_leg_trips_daily_best(spark: SparkSession, tables: str, gap_days: int = 2
     return trips.two_leg_trips_daily_best(best, gap_days, year)
 
 
+def hub_connection_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of two-leg trips through each connecting airport per day: what makes trip joins skewed."""
+    return _save(trips.connection_load(_saved_best(spark, tables)), "hub_connection_load")
+
+
+def best_stopover_answers(spark: SparkSession, tables: str) -> DataFrame:
+    """Question 3.2 with the stopover left open: the best trip for every request
+    by any airport, stored by request id."""
+    answers = trips.best_stopovers(read_table(spark, tables, "trip_requests"), _saved_best(spark, tables))
+    out = job_folder(spark, "best_stopover_answers")
+    changes.upsert(answers, out, ["request_id"])
+    return changes.latest(spark, out, ["request_id"])
+
+
 def trip_request_answers(spark: SparkSession, tables: str) -> DataFrame:
     """Answers to every trip request at once, saved keyed by request id."""
     best = _saved_best(spark, tables)
@@ -405,3 +439,47 @@ FROM (SELECT b.*, row_number() OVER (ORDER BY b.arr_delay, b.am_or_pm) AS pick
       FROM best b JOIN lookup k
         ON b.airport_from = k.origin AND b.airport_to = k.dest AND b.given_date = k.flight_date)
 WHERE pick = 1"""
+
+
+ROUTE_DELAY_BY_MONTH_SQL = f"""{_WITH_FLIGHTS}, route AS ({ROUTE_ARRIVAL_DELAY_SQL.replace(_WITH_FLIGHTS, "")})
+SELECT f.origin AS airport, f.dest AS airport_to, CAST(date_trunc('month', f.flight_date) AS DATE) AS month,
+       {_rounded('f.arr_delay')} AS arr_delay, count(*) AS flights, any_value(r.arr_delay) AS route_arr_delay
+FROM flights f JOIN route r ON r.airport = f.origin AND r.airport_to = f.dest
+WHERE f.arr_delay IS NOT NULL GROUP BY ALL"""
+
+HUB_CONNECTION_LOAD_SQL = f"""
+SELECT via, first_date AS day, count(*) AS trips FROM ({TWO_LEG_TRIPS_SQL}) GROUP BY ALL"""
+
+BEST_STOPOVER_ANSWERS_SQL = f"""WITH best AS ({BEST_FLIGHTS_SQL})
+SELECT * EXCLUDE (pick) FROM (
+  SELECT r.request_id, a.airport_from AS origin, a.airport_to AS via, b.airport_to AS dest,
+         a.given_date AS first_date, a.carrier, a.flight_num, a.departure_time, a.arr_delay,
+         b.given_date AS second_date, b.carrier, b.flight_num, b.departure_time, b.arr_delay,
+         a.arr_delay + b.arr_delay AS total_arr_delay, count(*) OVER (PARTITION BY r.request_id) AS stopovers,
+         row_number() OVER (PARTITION BY r.request_id ORDER BY a.arr_delay + b.arr_delay, a.airport_to) AS pick
+  FROM trip_requests r
+  JOIN best a ON a.airport_from = r.origin AND a.given_date = r.start_date AND a.am_or_pm = 'AM'
+  JOIN best b ON b.airport_from = a.airport_to AND b.airport_to = r.dest
+             AND b.given_date = r.start_date + r.gap_days AND b.am_or_pm = 'PM')
+WHERE pick = 1"""
+
+_FLAGGED = FLIGHTS_SQL.replace("AS arr_delay", """AS arr_delay,
+       TRY_CAST(f[40] AS DOUBLE) AS cancelled, TRY_CAST(f[42] AS DOUBLE) AS diverted""")
+CARRIER_CANCELLATION_RATE_SQL = f"""WITH flights AS ({_FLAGGED})
+SELECT carrier, CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*) AS flights,
+       count(*) FILTER (cancelled = 1) AS cancelled, count(*) FILTER (diverted = 1) AS diverted,
+       avg(cancelled) FILTER (cancelled IN (0, 1)) AS cancelled_share,
+       avg(diverted) FILTER (diverted IN (0, 1)) AS diverted_share
+FROM flights GROUP BY ALL"""
+
+CARRIER_DELAY_LIKE_FOR_LIKE_SQL = f"""{_WITH_FLIGHTS},
+arrived AS (SELECT origin, dest, coalesce(carrier, '') AS carrier, arr_delay FROM flights WHERE arr_delay IS NOT NULL),
+own AS (SELECT origin, dest, carrier, count(*) AS n, sum(arr_delay) AS s FROM arrived GROUP BY ALL),
+rivals AS (SELECT o.origin, o.dest, o.carrier, avg(a.arr_delay) AS mean FROM own o JOIN arrived a
+           ON a.origin = o.origin AND a.dest = o.dest AND a.carrier <> o.carrier GROUP BY ALL)
+SELECT nullif(carrier, '') AS carrier,
+       CAST(coalesce(sum(n) FILTER (mean IS NOT NULL), 0) AS BIGINT) AS matched,
+       CAST(coalesce(sum(n) FILTER (mean IS NULL), 0) AS BIGINT) AS unmatched,
+       sum(s) FILTER (mean IS NOT NULL) / sum(n) FILTER (mean IS NOT NULL) AS arr_delay,
+       sum(n * mean) / sum(n) FILTER (mean IS NOT NULL) AS rivals_arr_delay
+FROM own LEFT JOIN rivals USING (origin, dest, carrier) GROUP BY carrier"""

@@ -27,11 +27,13 @@ PARTITIONS = ["whole", "writer", "batch", "change"]
 MERGE_EVERY = 100
 
 
-def append(rows: DataFrame, path: str, writer: str = "job", batch: int | None = None, whole: bool = False) -> str:
-    """Add the rows of one change; returns the new folder. ``batch`` is a stream's batch number."""
+def append(rows: DataFrame, path: str, writer: str = "job", batch: int | None = None, whole: bool = False,
+           partition_by: str | None = None) -> str:
+    """Add the rows of one change; returns the new folder. ``batch`` is a stream's batch number,
+    ``partition_by`` a column to divide the folder further by."""
     now = time.time_ns()
     folder = f"{path}/whole={str(whole).lower()}/writer={writer}/batch={now if batch is None else batch}/change={now}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return folder
 
 

@@ -8,6 +8,7 @@ the reject counts instead of silently shrinking the results.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,8 @@ class Layout:
 
 
 ONTIME_LAYOUT = Layout()
+# Positions of the flags that tell whether a flight was cancelled or diverted.
+FLAG_FIELDS = {"cancelled": 39, "diverted": 41}
 
 
 def _reject_reason(f: Column, layout: Layout) -> Column:
@@ -68,9 +71,10 @@ def _reject_reason(f: Column, layout: Layout) -> Column:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", layout: Layout = ONTIME_LAYOUT,
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), more: Mapping[str, int] | None = None) -> DataFrame:
     """Every raw line with its flight columns and ``reject_reason`` (null when
-    the line is kept). Columns named in ``keep`` are carried along.
+    the line is kept). Columns named in ``keep`` are carried along. ``more``
+    names further fields by their position; they are returned as text.
 
     The line is tokenised once, in its own projection. The typed row is then
     produced by an ``inline`` generator, which keeps a later filter on
@@ -95,18 +99,21 @@ def parse_lines(lines: DataFrame, line_col: str = "line", layout: Layout = ONTIM
         text["dep_time"].alias("dep_time"),
         to_double_or_null(empty_to_null(F.get(f, layout.dep_delay))).alias("dep_delay"),
         to_double_or_null(empty_to_null(F.get(f, layout.arr_delay))).alias("arr_delay"),
+        *[F.get(f, position).alias(name) for name, position in (more or {}).items()],
         _reject_reason(f, layout).alias("reject_reason"),
     )
     return split.select(*keep, F.inline(F.array(row)))
 
 
 def flights_from_lines(lines: DataFrame, line_col: str = "line",
-                       layout: Layout = ONTIME_LAYOUT) -> DataFrame:
-    """The flights table: one row per kept raw line, repeats included."""
+                       layout: Layout = ONTIME_LAYOUT,
+                       more: Mapping[str, int] | None = None) -> DataFrame:
+    """The flights table: one row per kept raw line, repeats included, with the
+    text of any fields that ``more`` names by position."""
     return (
-        parse_lines(lines, line_col, layout)
+        parse_lines(lines, line_col, layout, more=more)
         .where(F.col("reject_reason").isNull())
-        .select(*FLIGHT_COLUMNS)
+        .select(*FLIGHT_COLUMNS, *(more or {}))
     )
 
 

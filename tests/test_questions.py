@@ -151,3 +151,35 @@ def test_plans_limit_early_and_avoid_python(spark):
     best = best_ops.best_flights(flights)
     trip_plan = plan_text(trips.two_leg_trips(best))
     assert "CartesianProduct" not in trip_plan and "NestedLoop" not in trip_plan
+
+
+def test_means_are_rounded_once_from_the_exact_mean(spark):
+    def mean(*values):
+        rows = [("AAA", "BBB", D(2008, 1, 1), None, None, None, None, None, v) for v in values]
+        return delays.carrier_arrival_delay(spark.createDataFrame(rows, FLIGHTS_SCHEMA)).first().arr_delay
+
+    assert mean(0.004, 0.004, 0.010) == 0.01
+    assert mean(-0.004, -0.004, -0.010) == -0.01
+    assert mean(0.01, 0.0) == 0.01 and mean(0.0149999) == 0.01
+    assert str(mean(-0.004)) == "0.0"
+
+
+def test_the_hub_is_the_only_stopover(spark, edge):
+    requests = [(1, "AAA", "CCC", D(2008, 3, 4), 2), (2, "AAA", "CCC", D(2008, 3, 4), 2), (3, "AAA", "CCC", D(2008, 3, 4), 1),
+                (4, "AAA", None, D(2008, 3, 4), 2), (5, "aaa", "CCC", D(2008, 3, 4), 2), (6, "AAA", "CCC", D(2008, 3, 4), 3)]
+    asked = spark.createDataFrame(requests, "request_id long, origin string, dest string, start_date date, gap_days int")
+    found = trips.best_stopovers(asked, best_ops.best_flights(edge)).collect()
+    assert sorted((r.request_id, r.via, r.total_arr_delay, r.stopovers) for r in found) == [
+        (1, "BBB", -2.0, 1), (2, "BBB", -2.0, 1), (3, "BBB", -25.0, 1)]
+
+
+def test_flights_of_one_year_are_read_from_its_folder(spark, scratch):
+    from flightdeck.plans.ingest import write_flights
+
+    lines = spark.read.parquet(f"{tables('sf0.001')}/ontime_lines.parquet")
+    flights, _ = write_flights(lines, scratch + "/f", 2008)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        flights.explain("formatted")
+    assert "PartitionFilters: [isnotnull(year" in plan.getvalue()
+    assert {r[0].year for r in flights.select("flight_date").distinct().collect()} == {2008}
