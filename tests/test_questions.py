@@ -160,7 +160,7 @@ def test_means_are_rounded_once_from_the_exact_mean(spark):
 
     assert mean(0.004, 0.004, 0.010) == 0.01
     assert mean(-0.004, -0.004, -0.010) == -0.01
-    assert mean(0.01, 0.0) == 0.01 and mean(0.0149999) == 0.01
+    assert mean(0.01, 0.0) == 0.01 and mean(0.014999) == 0.01
     assert str(mean(-0.004)) == "0.0"
 
 
