@@ -155,3 +155,30 @@ def test_page_text_in_several_stretches():
     assert html.main_text(PAGE % f"<div>{first}{adverts}{second}</div>") == both
     assert html.main_text(PAGE % f"<article>{first}</article><article>{second}</article>") == both
     assert html.main_text(PAGE % f"{links}<div>{first}{links}<p>End.</p></div>{links}") == f"First. {PROSE}One Two Three End."
+
+
+def test_page_text_keeps_all_of_the_article():
+    story = f"<p>{PROSE}</p>"
+    prose = PROSE.strip()
+    linked = '<h1><a href="/x">Title</a></h1>'
+    for body, text in {
+        f"<article>{linked}{story}</article>": f"Title {prose}",
+        f"<div>{linked}{story}</div>": f"Title {prose}",
+        f'<div>{story}<p><a href="/more">The end</a></p></div>': f"{prose} The end",
+        f"<article>{story}</article><article><p>Brief update.</p></article>": f"{prose} Brief update.",
+        f"<div>{story}{'<div class=ad>Buy</div>' * 3}<p>Short end.</p></div>": f"{prose} Short end.",
+        f'<article><div class="entry-header"><h1>Title</h1></div>{story}</article>': f"Title {prose}",
+        f'<div class="content-sidebar-wrap">{story}</div>': prose,
+        f'<article class="post tag-search">{story}</article>': prose,
+        f"<form action=x>{story}</form>": prose,
+    }.items():
+        assert html.main_text(PAGE % body) == text, body
+
+
+def test_page_text_without_furniture_of_nested_elements():
+    story = f"<p>{PROSE}</p>"
+    side = f"<table><tr><td>{PROSE}<tr><td>More</table>"
+    menu = "<ul><li class=menu-item><a>One</a><ul><li>Sub one<li>Sub two</ul><li class=menu-item>Two</ul>"
+    comments = f"<div class=comments>{f'<div><p>{PROSE}</p></div>' * 4}</div>"
+    for body in (f"<table><tr><td class=sidebar>{side}</td><td>{story}</td></tr></table>", f"{menu}<div>{story}</div>", f"<div>{story}</div>{comments}"):
+        assert html.main_text(PAGE % body) == PROSE.strip(), body
