@@ -150,9 +150,23 @@ def test_wrapped_licence_notices(spark):
     n = len(notices)
     want = [(i, 3, family) for i, (family, _) in enumerate(notices)] + [(n + i, 0, family) for i, (family, _) in enumerate(notices)]
     alone = [(0, 3, "Apache"), (n, 2, "Apache"), (2 * n, 2, "MIT")]  # lines that say enough by themselves
+    for i, (family, _) in enumerate(notices):
+        alone += [(i, 4, family), (n + i, 3, family)] if family in ("AGPL", "LGPL") else []
     assert sorted((r.doc_id, r.line_no, r.family) for r in found) == sorted([*want, *alone])
 
 
+def test_licences_of_one_kind_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+           "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    texts = {"GPL": gnu.format("program", ""), "LGPL": gnu.format("library", "Lesser "), "AGPL": gnu.format("program", "Affero "),
+             "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee "
+                    "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."}
+    docs = docs_of(spark, [*texts.values()] + ["They walked along the river until dusk.\nThen home."] * 60)
+    found = licences.find_notices(docs)
+    assert [r.family for r in sorted(found.collect())] == [*texts]
+    assert dict(found.dtypes)["line_no"] == "int"
+
+
 def test_url_filter(spark):
     urls = ["HTTPS://WWW.Example.com/en/a?b#c", None, "no", "a://b", "http://x.org#y/z", "http://q.net/es/1", "http://ex.org:80/p/index.html", "https://en.example.com/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("key", F.lit("clash"))
