@@ -69,23 +69,29 @@ class LanguageModel:
 
 
 def fit(texts: list[str], langs: list[str], landmarks: int = 160, ridge: float = 0.01) -> LanguageModel:
-    """Fit on labelled texts; ``landmarks`` of them, spread over the languages, span the kernel."""
+    """Fit on labelled texts; ``landmarks`` of them, spread over the languages and at least one of each, span the kernel."""
     languages = sorted(set(langs))
     if not languages:
         return LanguageModel([], np.zeros(1 << _BITS, np.int32), np.zeros((1, 0), np.float32))
     turn = pd.Series(langs).groupby(langs).cumcount().to_numpy()
-    marks = np.argsort(turn, kind="stable")[:landmarks]
+    marks = np.argsort(turn, kind="stable")[: max(landmarks, len(languages))]
     grams = [np.unique(gram_buckets(text)) for text in texts]
 
     known = np.unique(np.concatenate([grams[i] for i in marks]))
     column = np.zeros(1 << _BITS, np.int32)
     column[known] = np.arange(1, len(known) + 1)
-    present = np.zeros((len(texts), len(known) + 1), np.float32)
-    for row, buckets in enumerate(grams):
-        present[row, column[buckets]] = 1 / np.sqrt(len(buckets))
-    present[:, 0] = 0
 
-    kernel = (present @ present[marks].T).astype(np.float64)
+    def present(rows: list[int] | np.ndarray) -> np.ndarray:
+        """The known n-grams of some texts, each text as a vector of length 1 at most."""
+        table = np.zeros((len(rows), len(known) + 1), np.float32)
+        for row, number in enumerate(rows):
+            table[row, column[grams[number]]] = 1 / np.sqrt(len(grams[number]))
+        table[:, 0] = 0
+        return table
+
+    at_marks = present(marks)
+    slices = (range(at, min(at + _ROWS, len(texts))) for at in range(0, len(texts), _ROWS))
+    kernel = np.concatenate([present(rows) @ at_marks.T for rows in slices]).astype(np.float64)
     values, vectors = np.linalg.eigh(kernel[marks])
     keep = values > 1e-6 * values[-1]
     whiten = vectors[:, keep] / np.sqrt(values[keep])
@@ -93,24 +99,26 @@ def fit(texts: list[str], langs: list[str], landmarks: int = 160, ridge: float =
     targets = (np.array(langs)[:, None] == np.array(languages)).astype(float)
     gram = features.T @ features + ridge * len(texts) / len(marks) * np.eye(features.shape[1])
     by_landmark = whiten @ np.linalg.solve(gram, features.T @ targets)
-    return LanguageModel(languages, column, present[marks].T @ by_landmark.astype(np.float32))
+    return LanguageModel(languages, column, at_marks.T @ by_landmark.astype(np.float32))
 
 
 def fit_on(
-    rows: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 150, longest: int = 50_000
+    rows: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 150, longest: int = 50_000,
+    most_languages: int = 200, most_texts: int = 3_000,
 ) -> LanguageModel:
     """Fit on a sample of a table of labelled texts.
 
-    The sample has about ``per_language`` texts of each of the 200 most frequent
-    languages, none with more than ``longest`` characters, so it fits the Spark
-    driver whatever the table's size. Each text also trains as one short passage.
+    The sample has about ``per_language`` texts of each of the ``most_languages`` most
+    frequent languages, fewer if that were over ``most_texts`` together, and none with more
+    than ``longest`` characters, so it fits the Spark driver whatever the table's size. Each text also trains as one short passage.
     Rows with a null text or label are ignored; without any labelled row the model
     knows no language.
     """
     rows = rows.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.length("text").between(1, longest)
     )
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
+    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    per_language = min(per_language, max(1, most_texts // max(1, len(counts))))
     shares = {r["lang"]: min(1.0, 1.2 * per_language / r["count"]) for r in counts}
     sample = rows.sampleBy("lang", shares, seed=7).toPandas() if shares else pd.DataFrame({"text": [], "lang": []})
     sample = sample[sample["text"].map(lambda t: bool(_LETTER.search(t))).astype(bool)].sort_values(["lang", "text"])

@@ -24,7 +24,7 @@ from flightdeck.llm.words import shingles, word_hashes
 LEAK = "item_id: long, score: double, question_overlap: double, answer_overlap: double"
 
 K1, B = 1.2, 0.75
-#: Words per indexed part of an item. A passage has twice as many and starts at every multiple of it.
+#: Words per indexed part of an item, the last of which ends where the item ends. A passage has twice as many and starts at every multiple of it.
 PART = 64
 #: Item parts per block of the index.
 BLOCK = 4
@@ -65,7 +65,8 @@ class Index:
         parts = []
         for number, (_, question, answer) in enumerate(self.items):
             words = np.concatenate([question, answer])
-            parts += [(number, words[at : at + PART]) for at in range(0, len(words), PART)]
+            starts = [*range(0, len(words) - PART, PART), max(0, len(words) - PART)] if len(words) else []
+            parts += [(number, words[at : at + PART]) for at in starts]
         self.item_of = [number for number, _ in parts]
         counted = [np.unique(words, return_counts=True) for _, words in parts]
         terms = np.concatenate([t for t, _ in counted] or [np.zeros(0, np.uint64)])

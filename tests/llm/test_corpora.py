@@ -155,6 +155,14 @@ def test_wrapped_licence_notices(spark):
     assert sorted((r.doc_id, r.line_no, r.family) for r in found) == sorted([*want, *alone])
 
 
+def test_the_last_part_of_an_item_is_as_long_as_the_others():
+    words = [f"word{i}" for i in range(leaks.PART)]
+    index = leaks.Index([(1, " ".join(words), "the"), (2, "a short question", "and answer"), (3, "", "")])
+    assert index.item_of == [0, 0, 1]
+    assert not list(index.passages(leaks.plain_words("the " + "other " * 300), 0.6))
+    assert [leak[0] for leak in index.leaks("x " * 70 + " ".join([*words, "the"]), 0.6, 0.6)] == [1]
+
+
 def test_licences_of_one_kind_are_told_apart(spark):
     gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
            "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")

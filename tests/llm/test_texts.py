@@ -1,6 +1,7 @@
 """Operators that judge or change one text at a time. All texts are made up for the tests."""
 
 import base64
+import random
 import re
 from collections import Counter
 
@@ -182,3 +183,16 @@ def test_page_text_without_furniture_of_nested_elements():
     comments = f"<div class=comments>{f'<div><p>{PROSE}</p></div>' * 4}</div>"
     for body in (f"<table><tr><td class=sidebar>{side}</td><td>{story}</td></tr></table>", f"{menu}<div>{story}</div>", f"<div>{story}</div>{comments}"):
         assert html.main_text(PAGE % body) == PROSE.strip(), body
+
+
+def test_every_language_has_a_landmark():
+    """250 made-up languages, each with its own letters; far more than there are landmarks by default."""
+    def text(number, seed):
+        rng = random.Random(number)
+        letters = rng.sample("abcdefghijklmnopqrstuvwxyz", 5)
+        return " ".join("".join(random.Random(seed * 99 + i).choices(letters, k=6)) for i in range(60))
+
+    numbers = [n for n in range(250) for _ in range(3)]
+    model = language.fit([text(n, i) for i, n in enumerate(numbers)], [f"l{n:03}" for n in numbers])
+    found = model.scores([text(n, 5000 + n) for n in range(250)]).argmax(1)
+    assert (found == range(250)).mean() > 0.95
