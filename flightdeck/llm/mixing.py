@@ -1,11 +1,16 @@
-"""Interleave the sources of a corpus at target weights.
-
-Each source is cut into blocks of equal size, and a binary tree deals the slots of the
-mix to the sources. A node passes the slots it gets on to its two branches in proportion
-to their weights, rounded to the nearest slot at every point. So errors never add up over
-time, and the slot of any block follows from its number and the weights on its source's
-way to the root: blocks are placed independently of each other, however many sources
-there are. Branches of similar weight keep the errors passed down from above small.
+"""Interleave the sources of a corpus at target weights, by Pfair scheduling.
+
+Each source is cut into blocks of equal size, and every slot of the mix takes one block.
+In an ideal mix all sources flow at once, each at its weight. Block k of a source may
+come as soon as k blocks of it have flowed there (its release), and has to come before
+k + 1 have (its deadline). Of the released blocks, the one with the earliest deadline
+takes the slot. No block then misses its deadline, so no source is ever a whole block
+ahead of the ideal mix or behind it. A source that has run out leaves its share to the
+others, and no slot stays empty.
+
+Long stretches of slots are filled in parallel. The fill of a stretch starts some slots
+early from a guess at what has been placed by then, and the guess stops mattering after
+a few slots. Whether neighbouring stretches agree is checked; if not, they start earlier.
 """
 
 from __future__ import annotations
@@ -17,43 +22,97 @@ from flightdeck.llm.staging import staged
 
 #: Rows numbered together in one task.
 ROWS_PER_CELL = 10_000
-#: Weights are whole numbers that add up to about ``2**WEIGHT_BITS``; none is below ``2**LEAST_BITS``.
-WEIGHT_BITS, LEAST_BITS = 48, 18
+#: Weights are whole numbers that add up to about this.
+WEIGHT_UNITS = 1 << 40
+#: Least number of slots filled together, and how many slots earlier their fill starts at first.
+STRETCH, LEAD = 1_000, 300
 
 
-def ways_to_root(weights: DataFrame) -> DataFrame:
-    """``(pool, way)`` for the sources ``(pool, weight)``: the branches from each source up to the root.
+def block_windows(sources: DataFrame, units: int, blocks: int) -> DataFrame:
+    """``(pool, block, release, deadline)`` for sources ``(pool, units, blocks)`` with these totals.
 
-    A source's place in the tree is given by the bits of the middle of its stretch when
-    all weights are laid end to end, heavy ones first. ``way`` has for each branch its
-    weight ``part``, that of the node above, ``whole``, and the ``offset`` for rounding.
+    When a source with u units has had k blocks in the ideal mix, one with v units has
+    had v * k / u or all it has. The sum over all sources is the slot reached by then.
     """
-    share = F.col("weight") / F.col("total")
-    units = F.greatest(F.round(share * F.lit(float(1 << WEIGHT_BITS))).cast("long"), F.lit(1 << LEAST_BITS))
-    cells = F.floor(F.col("pools") / ROWS_PER_CELL) + 1
-    totals = weights.agg(F.sum("weight").alias("total"), F.count("*").alias("pools"))
-    sources = weights.crossJoin(F.broadcast(totals)).select("pool", units.alias("units"), F.pmod(F.xxhash64("pool"), cells).alias("cell"))
-    sources = staged(sources.withColumn("size_class", F.floor(F.log2("units"))), "source_weights")
-
-    cell = ["size_class", "cell"]
-    earlier = Window.orderBy(F.desc("size_class"), "cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sources.groupBy(cell).agg(F.sum("units").alias("units"))
-    offsets = offsets.select(*cell, F.coalesce(F.sum("units").over(earlier), F.lit(0)).alias("before"))
-    upto = Window.partitionBy(cell).orderBy(F.desc("units"), "pool").rowsBetween(Window.unboundedPreceding, 0)
-    placed = sources.withColumn("upto", F.sum("units").over(upto)).join(offsets, cell)
-    placed = placed.select("pool", "units", (2 * (F.col("before") + F.col("upto")) - F.col("units")).alias("code"))
-
-    levels = placed.select("pool", "units", "code", F.explode(F.sequence(F.lit(0), F.lit(WEIGHT_BITS + 4))).alias("level"))
-    levels = levels.withColumn("node", F.expr("shiftright(code, level)"))
-    nodes = levels.groupBy("level", "node").agg(F.sum("units").alias("part"))
-    above = nodes.groupBy((F.col("level") + 1).alias("upper"), F.expr("shiftright(node, 1)").alias("parent")).agg(
-        F.sum("part").alias("whole"))
-    branches = nodes.join(above, (F.col("upper") == F.col("level") + 1) & (F.col("parent") == F.expr("shiftright(node, 1)")))
-    offset = F.expr("if(node % 2 = 0, whole - whole div 2 - 1, whole div 2)")
-    branches = branches.where("part < whole").select("level", "node", "part", "whole", offset.alias("offset"))
-    steps = levels.join(branches, ["level", "node"], "left").groupBy("pool")
-    step = F.when(F.col("part").isNotNull(), F.struct("level", "part", "whole", "offset"))
-    return steps.agg(F.sort_array(F.collect_list(step)).alias("way"))
+    chunks = sources.withColumn("chunk", F.explode(F.expr(f"sequence(0L, (blocks - 1) div {ROWS_PER_CELL})")))
+    ends = chunks.repartition("pool", "chunk").withColumn("had", F.explode(F.expr(
+        f"sequence(chunk * {ROWS_PER_CELL} + 1, least(blocks, (chunk + 1) * {ROWS_PER_CELL}))")))
+    ends = ends.withColumn("time", F.col("had") / F.col("units"))
+    # A cell holds a fixed ratio of times, and so at most a fixed share of all blocks.
+    ends = ends.withColumn("cell", F.floor(F.log("time") * (1 + blocks // ROWS_PER_CELL)))
+    over = {"units_over": F.when(F.col("had") == F.col("blocks"), F.col("units")).otherwise(0),
+            "blocks_over": F.when(F.col("had") == F.col("blocks"), F.col("blocks")).otherwise(0)}
+    ends = ends.withColumns(over)
+
+    earlier = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.groupBy("cell").agg(*(F.sum(c).alias(c) for c in over))
+    before = before.select("cell", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in over))
+    so_far = Window.partitionBy("cell").orderBy("time")
+    ends = ends.withColumns({c: F.sum(c).over(so_far) for c in over}).join(before, "cell")
+    flowed = f"CAST(had AS decimal(18, 0)) * CAST({units} - units_over - units_over_before AS decimal(18, 0))"
+    ends = ends.withColumn("flowed", F.expr(flowed)).withColumn("rest", F.expr("blocks_over + blocks_over_before"))
+    edges = F.expr("""inline(array(
+        named_struct('block', had - 1, 'release', NULL, 'deadline', (flowed + units - 1) div units + rest),
+        named_struct('block', had, 'release', flowed div units + rest, 'deadline', NULL)))""")
+    edges = ends.select("pool", "blocks", edges).where("block < blocks")
+    return edges.groupBy("pool", "block").agg(
+        F.coalesce(F.max("release"), F.lit(0)).alias("release"), F.max("deadline").alias("deadline"))
+
+
+def fill_stretches(windows: DataFrame, blocks: int, length: int, lead: int) -> DataFrame:
+    """``(pool, block, slot)`` by earliest deadline first, in stretches of ``length`` slots that start ``lead`` slots early."""
+    last = (blocks - 1) // length
+    start = F.greatest(F.col("stretch") * length - lead, F.lit(0))
+    due = windows.groupBy(F.expr(f"(deadline + {lead + length - 1}) div {length}").alias("stretch")).agg(F.count("*").alias("due"))
+    due = windows.sparkSession.range(last + 1).withColumnRenamed("id", "stretch").join(due, "stretch", "left")
+    # Blocks placed before the start, beyond those that were due by then.
+    placed = F.coalesce(F.sum("due").over(Window.orderBy("stretch")), F.lit(0))
+    starts = due.select("stretch", start.alias("start"), (start - placed).alias("ahead"))
+
+    stretches = F.expr(f"sequence(release div {length}, least((deadline - 1 + {lead}) div {length}, {last}L))")
+    near = windows.withColumn("stretch", F.explode(stretches)).groupBy("stretch")
+    near = near.agg(F.array_sort(F.collect_list(F.struct("deadline", "pool", "block", "release"))).alias("waiting"))
+    near = near.join(starts, "stretch")
+
+    # In order of deadlines, each block takes the first free slot from its release on. That
+    # is the same as giving each slot to the earliest deadline. ``free`` has one letter a slot.
+    def place(state: Column, block: Column) -> Column:
+        wanted = F.greatest(block["release"] - F.col("start"), F.lit(0)).cast("int") + 1
+        done = (block["release"] < F.col("start")) & (state["ahead"] > 0)
+        at = F.when(done, 0).otherwise(F.position(F.lit("+"), state["free"], wanted))
+        return F.transform(F.array(at), lambda at: F.struct(
+            F.when(at > 0, F.overlay(state["free"], F.lit("-"), at)).otherwise(state["free"]).alias("free"),
+            F.when(done, state["ahead"] - 1).otherwise(state["ahead"]).alias("ahead"),
+            F.array_append(state["places"], at).alias("places")))[0]
+
+    free = F.repeat(F.lit("+"), ((F.col("stretch") + 1) * length - F.col("start")).cast("int"))
+    empty = F.struct(free.alias("free"), F.col("ahead"), F.expr("CAST(array() AS array<int>)").alias("places"))
+    places = F.aggregate("waiting", empty, place, lambda state: state["places"])
+    filled = near.select("stretch", "start", F.explode(F.arrays_zip("waiting", places.alias("place"))).alias("b"))
+    filled = filled.select("stretch", "b.waiting.pool", "b.waiting.block", "b.place", (F.col("start") + F.col("b.place") - 1).alias("slot"))
+    return filled.where((F.col("place") > 0) & (F.col("slot") >= F.col("stretch") * length)).select("pool", "block", "slot")
+
+
+def schedule(sources: DataFrame) -> DataFrame:
+    """Slot of every block, as ``(pool, block, slot)``, for sources ``(pool, weight, blocks)``.
+
+    One task at a time holds the blocks of a stretch and one more of each source. Weights
+    below 2**-40 of the total count as that.
+    """
+    total = sources.agg(F.sum("weight").alias("weight"), F.count("*").alias("pools")).first()
+    units = F.greatest(F.round(F.col("weight") / F.lit(total.weight) * WEIGHT_UNITS).cast("long"), F.lit(1))
+    sources = staged(sources.select("pool", units.alias("units"), "blocks"), "mix_sources")
+    units, blocks = sources.agg(F.coalesce(F.sum("units"), F.lit(0)), F.coalesce(F.sum("blocks"), F.lit(0))).first()
+    if not blocks:
+        return sources.select("pool", F.col("blocks").alias("block"), F.col("blocks").alias("slot"))
+    windows = staged(block_windows(sources, units, blocks), "mix_windows")
+    length, lead = max(STRETCH, total.pools), LEAD
+    while True:
+        slots = staged(fill_stretches(windows, blocks, length, lead), "mix_slots")
+        placed = slots.groupBy("pool", "block").count().agg(F.count("*"), F.max("count")).first()
+        if tuple(placed) == (blocks, 1) or lead >= blocks:
+            return slots
+        lead *= 4
 
 
 def mix(
@@ -71,12 +130,10 @@ def mix(
     struct), ``slot`` (the row's block comes in this slot of the mix), ``block`` (number of
     the block within its source) and ``start`` (size of the source before the row).
 
-    Up to every slot, a source that still has blocks differs from its weight by at most half
-    the sum of w / W over the branches on its way to the root, where w is its own weight and
-    W the branch's: half a block for one of two sources, and about one and a half at worst among
-    many. This holds however long the corpus is. A source that has run out leaves its slots empty, and
-    the others keep their weights relative to each other. Every row is placed exactly once; a
-    text belongs to the block in which it starts. Rows without a source are a source of their
+    Up to every slot, each source is less than one block away from its share, which is its
+    weight among the sources that have blocks left. Every row is placed exactly once; a
+    text belongs to the block in which it starts, so a text longer than a block leaves the
+    next slots of its source empty. Rows without a source are a source of their
     own, and null texts have size 0. Within a source the order is by a hash of ``doc_id``.
     """
     weight = F.pow("size", F.lit(0.7)) if weight is None else weight
@@ -88,21 +145,27 @@ def mix(
         pool.alias("pool"),
         F.coalesce(F.length("text") if size is None else size, F.lit(0)).cast("long").alias("chars"),
     )
-    sizes = rows.groupBy("pool", "source").agg(F.sum("chars").alias("size"))
-    ways = ways_to_root(sizes.select("pool", F.greatest(weight, F.lit(1e-9)).cast("double").alias("weight")))
-
     cells = 1 + docs.count() // ROWS_PER_CELL
     rows = rows.withColumn("hash", F.xxhash64("id")).withColumn("cell", F.pmod("hash", F.lit(cells)))
-    before = Window.partitionBy("pool", "cell").orderBy("hash", "id").rowsBetween(Window.unboundedPreceding, -1)
+    parts = staged(rows.groupBy("pool", "source", "cell").agg(F.sum("chars").alias("chars")), "mix_parts")
+    sizes = parts.groupBy("pool", "source").agg(F.sum("chars").alias("size"))
+    blocks = F.expr(f"greatest(1L, (size + {block_chars - 1}) div {block_chars})")
+    sources = sizes.select("pool", F.greatest(weight, F.lit(1e-9)).cast("double").alias("weight"), blocks.alias("blocks"))
+    slots = schedule(sources)
+
     earlier = Window.partitionBy("pool").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("pool", "cell").agg(F.sum("chars").alias("chars"))
-    offsets = offsets.select("pool", "cell", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("offset"))
-    slot = F.expr("""aggregate(way, block, (at, step) ->
-        (CAST(at AS decimal(19, 0)) * CAST(step.whole AS decimal(18, 0)) + step.offset) div step.part)""")
+    offsets = parts.select("pool", "cell", "chars", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("offset"))
+    offsets = offsets.join(sources.select("pool", (F.col("blocks") - 1).alias("last")), "pool")
+    offsets = offsets.withColumn("first", F.expr(f"least(last, offset div {block_chars})"))
+    reached = F.expr(f"sequence(first, least(last, (offset + chars) div {block_chars}))")
+    slots = offsets.withColumn("block", F.explode(reached)).join(slots, ["pool", "block"]).groupBy("pool", "cell", "offset", "first", "last")
+    slots = slots.agg(F.array_sort(F.collect_list(F.struct("block", "slot"))).alias("slots"))
+
+    before = Window.partitionBy("pool", "cell").orderBy("hash", "id").rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("inside", F.coalesce(F.sum("chars").over(before), F.lit(0)))
-        .join(offsets.join(ways, "pool"), ["pool", "cell"])
+        .join(slots, ["pool", "cell"])
         .withColumn("start", F.col("offset") + F.col("inside"))
-        .withColumn("block", F.expr(f"start div {block_chars}"))
-        .select("row", slot.alias("slot"), "block", "start")
+        .withColumn("block", F.expr(f"least(last, start div {block_chars})"))
+        .select("row", F.expr("slots[int(block - first)].slot").alias("slot"), "block", "start")
     )

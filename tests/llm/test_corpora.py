@@ -3,6 +3,7 @@
 import collections
 import random
 import textwrap
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -99,6 +100,66 @@ def test_leaks(spark):
     assert leaks.find_leaks(docs_of(spark, texts), leaks.as_questions(benchmark.limit(0))).count() == 0
 
 
+def ideal_mix(sources, steps):
+    """Blocks of each source (weight, blocks) that have flowed by each slot, as exact fractions."""
+    had, shares = {s: Fraction(0) for s in sources}, []
+    for _ in range(steps + 1):
+        shares.append(dict(had))
+        left = Fraction(1)
+        while left and (active := [s for s, (_, n) in sources.items() if had[s] < n]):
+            total = sum(sources[s][0] for s in active)
+            step = min([left, *((sources[s][1] - had[s]) * Fraction(total, sources[s][0]) for s in active)])
+            for s in active:
+                had[s] += step * Fraction(sources[s][0], total)
+            left -= step
+    return shares
+
+
+def earliest_deadline_first(sources):
+    """Slots taken one after the other: of all released blocks the one with the earliest deadline."""
+    steps = sum(n for _, n in sources.values())
+    ideal, placed, slots = ideal_mix(sources, steps), dict.fromkeys(sources, 0), {}
+    deadline = {(s, k): next(t for t in range(steps + 1) if ideal[t][s] >= k + 1) for s, (_, n) in sources.items() for k in range(n)}
+    for slot in range(steps):
+        released = [(deadline[s, k], s, k) for s, k in placed.items() if k < sources[s][1] and ideal[slot + 1][s] > k]
+        _, s, k = min(released)
+        slots[s, k], placed[s] = slot, k + 1
+        assert all(abs(placed[s] - ideal[slot + 1][s]) < 1 for s in sources)
+    return slots
+
+
+@pytest.mark.parametrize("stretch, lead", [(1000, 300), (32, 24), (7, 1)])
+def test_schedule_equals_slots_taken_one_by_one(spark, monkeypatch, stretch, lead):
+    monkeypatch.setattr(mixing, "STRETCH", stretch)
+    monkeypatch.setattr(mixing, "LEAD", lead)
+    monkeypatch.setattr(mixing, "WEIGHT_UNITS", 1024)
+    rng = random.Random(stretch)
+    cuts = sorted(rng.sample(range(1, 1024), 11))
+    sources = {f"s{i:02}": (b - a, rng.choice([1, 3, 20, 90])) for i, (a, b) in enumerate(zip([0, *cuts], [*cuts, 1024]))}
+    rows = spark.createDataFrame([(s, float(w), n) for s, (w, n) in sources.items()], "pool string, weight double, blocks long")
+    found = {(r.pool, r.block): r.slot for r in mixing.schedule(rows).collect()}
+    assert sorted(found.values()) == list(range(sum(n for _, n in sources.values())))
+    if lead > 1:
+        assert found == earliest_deadline_first(sources)
+    ideal = ideal_mix(sources, len(found))
+    for (s, k), slot in found.items():
+        assert ideal[slot + 1][s] > k and ideal[slot][s] < k + 1
+
+
+def assert_within_one_block(rows, weights, chars, block_chars):
+    """Each block comes after its start and before its end in the ideal mix, where all sources flow at once."""
+    names = list(chars)
+    weight = np.array([weights(name) for name in names])
+    blocks = np.array([-(-chars[name] // block_chars) for name in names])
+    placed = {(r.source, r.block): r.place for r in rows}
+    assert len(placed) == len(set(placed.values())) == len({(r.source, r.block, r.place) for r in rows})
+    assert max(placed.values()) < blocks.sum()
+    for (source, block), place in placed.items():
+        own = weight[names.index(source)]
+        start, end = (np.minimum(weight * had / own, blocks).sum() for had in (block, block + 1))
+        assert start - 1 < place + 1e-6 and place < end + 1e-6
+
+
 def test_mix_stays_within_one_block(spark):
     docs = spark.range(3000).selectExpr(
         "id AS doc_id", "repeat('x', 40 + int(id % 30)) AS text",
@@ -107,15 +168,10 @@ def test_mix_stays_within_one_block(spark):
     found = mixing.mix(docs, weight, block_chars=500).select("row.*", F.col("slot").alias("place"), "block").drop("slot")
     rows = found.collect()
     assert sorted(r.doc_id for r in rows) == list(range(3000))
-    blocks = collections.defaultdict(set)
+    chars = collections.Counter()
     for r in rows:
-        blocks[r.source].add((r.place, r.block))
-    total = 5 + 1 + 2 * 4
-    for source, placed in blocks.items():
-        share = {"hot": 5, None: 1}.get(source, 2) / total
-        assert len(placed) == len({place for place, _ in placed})
-        for place, block in placed:
-            assert block + 1 - (place + 1) * share < 1 and place * share - block < 1
+        chars[r.source] += len(r.text)
+    assert_within_one_block(rows, lambda source: {"hot": 5, None: 1}.get(source, 2), chars, 500)
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
@@ -123,12 +179,18 @@ def test_mix_of_many_sources_keeps_each_weight(spark):
     docs = spark.range(9000).selectExpr(
         "id AS doc_id", "repeat('x', 100) AS text", "if(id < 6000, concat('big', id % 3), concat('s', id % 700)) AS source")
     weight = F.when(F.col("source").startswith("big"), F.lit(271.3)).when(F.col("source") == "s5", 9.7).otherwise(1.1)
-    rows = mixing.mix(docs, weight, block_chars=100).select("row.source", "slot", "block").collect()
-    assert len(rows) == len({r.slot for r in rows}) == 9000
-    total = 3 * 271.3 + 9.7 + 699 * 1.1
-    for r in rows:
-        share = (271.3 if r.source[0] == "b" else 9.7 if r.source == "s5" else 1.1) / total
-        assert r.block + 1 - (r.slot + 1) * share < 1.5 and r.slot * share - r.block < 1.5
+    rows = mixing.mix(docs, weight, block_chars=100).select("row.source", F.col("slot").alias("place"), "block").collect()
+    assert len(rows) == len({r.place for r in rows}) == 9000
+    chars = collections.Counter(r.source for r in rows)
+    assert_within_one_block(rows, lambda source: 271.3 if source[0] == "b" else 9.7 if source == "s5" else 1.1, chars, 1)
+
+
+def test_mix_of_odd_rows(spark):
+    rows = [(1, None, None), (2, "", "a"), (2, "", "a"), (3, "x" * 5000, "a"), (None, "y", "b"), (4, "z" * 7, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 AS slot", "2 AS block", "'c' AS pool")
+    found = mixing.mix(docs, block_chars=10).collect()
+    assert sorted(((r.row.doc_id or 0, r.row.text, r.row.source) for r in found), key=str) == sorted(((i or 0, t, s) for i, t, s in rows), key=str)
+    assert all(0 <= r.slot < 502 for r in found)
 
 
 def test_licence_notices(spark):
