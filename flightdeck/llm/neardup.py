@@ -32,6 +32,8 @@ MISSED = 1e-6
 #: Texts compared by signature, and set members compared in full, in one block.
 TEXTS_PER_BLOCK = 4_000
 MEMBERS_PER_BLOCK = 2_000_000
+#: A text is common if more than one in so many rows holds it.
+OFTEN = 1_000
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -135,8 +137,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sketches = staged(_sketches(docs, size, percent), "near_duplicates")
     first = F.min(F.struct("doc_id", "n_shingles", "signature", "bands"))
-    sets = sketches.where("doc_id is not null and n_shingles > 0").groupBy("print").agg(first.alias("first"))
-    sets = staged(sets.select("print", F.col("first.doc_id").alias("node"), "first.*").drop("doc_id"), "near_duplicates")
+    sets = sketches.where("doc_id is not null and n_shingles > 0").groupBy("print").agg(first.alias("first"), F.count("*").alias("copies"))
+    sets = staged(sets.select("print", "copies", F.col("first.doc_id").alias("node"), "first.*").drop("doc_id"), "near_duplicates")
 
     count = bands_for(percent) * ROWS_PER_BAND
     share = percent / 100
@@ -168,10 +170,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").alias("node"), "text")
     linked = connected_components(_links(close.join(texts, "node"), "text", by_set))
 
-    return (
-        sketches.select("doc_id", "n_shingles", "print")
-        .join(sets.select("print", "node"), "print", "left")
-        .join(linked, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    groups = sets.select("print", "copies", "node").join(linked, "node", "left")
+    groups = staged(groups.select("print", "copies", F.coalesce("component", "node").alias("component_id")), "near_duplicates")
+    rows = sketches.select("doc_id", "n_shingles", "print")
+    # Fewer than OFTEN texts have so many copies, so these are broadcast and their rows stay where they are.
+    often = F.broadcast(groups.where(F.col("copies") * OFTEN > sketches.count()).drop("copies"))
+    alone = rows.where("print is null").withColumn("component_id", F.lit(None).cast(rows.schema["doc_id"].dataType))
+    found = (
+        rows.join(often, "print")
+        .unionByName(rows.join(often, "print", "left_anti").where("print is not null").join(groups.drop("copies"), "print", "left"))
+        .unionByName(alone)
     )
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

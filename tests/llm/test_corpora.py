@@ -41,6 +41,7 @@ def brute_groups(texts, size, percent):
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, size, percent):
     monkeypatch.setattr(neardup, "TEXTS_PER_BLOCK", 8)  # so that groups span several blocks
     monkeypatch.setattr(neardup, "MEMBERS_PER_BLOCK", 600)
+    monkeypatch.setattr(neardup, "OFTEN", 40)  # so that only texts with copies are common
     rng = random.Random(4)
     texts = [None, "", "one two", "One TWO", "\n", "x"]
     for _ in range(5):
