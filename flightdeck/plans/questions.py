@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import best as best_ops
 from flightdeck.functions.slots import am_or_pm, has_four_digit_time
-from flightdeck.operators import delays, traffic, trips
+from flightdeck.operators import aircraft, delays, traffic, trips
 from flightdeck.plans.ingest import ingest_flights
 from flightdeck.sinks import changes
-from flightdeck.sources.lines import FLAG_FIELDS, FLIGHTS_SQL, flights_from_lines
+from flightdeck.sources.lines import FLAG_FIELDS, FLIGHTS_SQL, TAIL_FIELD, flights_from_lines
 from flightdeck.workspace import job_folder, read_table
 
 
@@ -116,6 +116,12 @@ def carrier_delay_like_for_like(spark: SparkSession, tables: str) -> DataFrame:
     return _save(delays.like_for_like(_flights(spark, tables)), "carrier_delay_like_for_like")
 
 
+def aircraft_delay_handover(spark: SparkSession, tables: str) -> DataFrame:
+    """How far an aircraft's late arrival carries over to its next departure, per airport, by day and overnight."""
+    flights = flights_from_lines(read_table(spark, tables, "ontime_lines"), more=TAIL_FIELD)
+    return _save(aircraft.delay_handover(flights), "aircraft_delay_handover")
+
+
 # -- 2.1 carriers per origin --------------------------------------------------
 
 def origin_carrier_departure_delay(spark: SparkSession, tables: str) -> DataFrame:
@@ -472,6 +478,20 @@ SELECT carrier, CAST(date_trunc('month', flight_date) AS DATE) AS month, count(*
        avg(diverted) FILTER (diverted IN (0, 1)) AS diverted_share
 FROM flights GROUP BY ALL"""
 
+AIRCRAFT_DELAY_HANDOVER_SQL = f"""WITH flown AS (
+  SELECT DISTINCT * FROM ({FLIGHTS_SQL.replace("AS arr_delay", "AS arr_delay, f[10] AS tail_num")})
+  WHERE tail_num <> '' AND dep_delay IS NOT NULL AND regexp_full_match(sched_dep, '[0-9]{{4}}')),
+turns AS (
+  SELECT dest, arr_delay AS delay_in, flight_date, lead(origin) OVER w AS next_origin,
+         lead(flight_date) OVER w AS next_date, lead(dep_delay) OVER w AS delay_out
+  FROM flown WINDOW w AS (PARTITION BY tail_num ORDER BY flight_date NULLS FIRST, sched_dep NULLS FIRST,
+    carrier NULLS FIRST, flight_num NULLS FIRST, origin NULLS FIRST, dest NULLS FIRST, dep_time NULLS FIRST,
+    dep_delay NULLS FIRST, arr_delay NULLS FIRST))
+SELECT dest AS airport, next_date <> flight_date AS overnight, count(*) AS turns, avg(delay_in) AS arr_delay,
+       avg(delay_out) AS dep_delay, count(*) FILTER (delay_in > 0) AS late_in,
+       count(*) FILTER (delay_in > 0 AND delay_out > 0) AS late_out
+FROM turns WHERE dest = next_origin AND delay_in IS NOT NULL GROUP BY ALL"""
+
 CARRIER_DELAY_LIKE_FOR_LIKE_SQL = f"""{_WITH_FLIGHTS},
 arrived AS (SELECT origin, dest, coalesce(carrier, '') AS carrier, arr_delay FROM flights WHERE arr_delay IS NOT NULL),
 own AS (SELECT origin, dest, carrier, count(*) AS n, sum(arr_delay) AS s FROM arrived GROUP BY ALL),

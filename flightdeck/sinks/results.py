@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions.values import two_decimals
@@ -61,3 +61,52 @@ def report_lines(df: DataFrame, layout: str) -> DataFrame:
     else:
         raise ValueError(f"unknown report layout {layout!r}")
     return df.select(line.alias("line"), *keys)
+
+
+#: The live reports: what a line with a value looks like, its label and the value.
+LIVE_REPORTS = {
+    "airports": r"(?s)^(.*) (\S+)$",
+    "destinations": r"(?s)^\((.*): (\S+)\)$",
+    "routes": r"(?s)^(.*): (\S+)$",
+    "flights": r"(?s)^(.*)\. Arrival Delay: (\S+)$",
+}
+
+
+def live_report(rows: DataFrame, report: str) -> DataFrame:
+    """Readable lines of a running result, in order: ``heading`` they stand under, ``position`` and ``line``.
+
+    ``airports`` and ``destinations`` are ranked, and each origin has a heading, at position
+    0. ``routes`` and ``flights`` are in the order of their text and have no position. A
+    missing carrier or flight number is left empty."""
+
+    def text(*parts: str) -> Column:
+        """Columns by name and, after an apostrophe, literal text."""
+        return F.concat(*[F.lit(p[1:]) if p[0] == "'" else F.coalesce(F.col(p).cast("string"), F.lit("")) for p in parts])
+
+    none, unranked = F.lit(""), F.lit(None).cast("int")
+    if report == "airports":
+        heading, position, line = none, F.col("rank"), text("airport", "' ", "flights")
+    elif report == "destinations":
+        heading, position, line = F.col("airport"), F.col("rank"), text("'(", "airport_to", "': ", "dep_delay", "')")
+    elif report == "routes":
+        heading, position, line = none, unranked, text("airport", "' -> ", "airport_to", "': ", "arr_delay")
+    elif report == "flights":
+        heading, position, line = none, unranked, text(
+            "airport_from", "' -> ", "airport_to", "' on ", "given_date", "': Flight: ", "carrier", "' ", "flight_num",
+            "' at ", "departure_time", "'. Arrival Delay: ", "arr_delay")
+    else:
+        raise ValueError(f"unknown report {report!r}")
+    lines = rows.select(heading.alias("heading"), position.cast("int").alias("position"), line.alias("line"))
+    if report == "destinations":
+        lines = lines.unionByName(rows.select("airport").distinct().select(
+            F.col("airport").alias("heading"), F.lit(0).alias("position"), text("'--- ", "airport", "' ---").alias("line")))
+    order = ["heading", "position", "line"]
+    return lines.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def read_live_report(lines: DataFrame, report: str) -> DataFrame:
+    """The values in the lines of a live report, as ``(report, heading, label, value, position)``."""
+    pattern = LIVE_REPORTS[report]
+    return lines.where(F.col("line").rlike(pattern)).select(
+        F.lit(report).alias("report"), "heading", F.regexp_extract("line", pattern, 1).alias("label"),
+        F.regexp_extract("line", pattern, 2).cast("double").alias("value"), "position")

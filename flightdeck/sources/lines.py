@@ -56,6 +56,8 @@ class Layout:
 ONTIME_LAYOUT = Layout()
 # Positions of the flags that tell whether a flight was cancelled or diverted.
 FLAG_FIELDS = {"cancelled": 39, "diverted": 41}
+# Position of the number on the aircraft's tail.
+TAIL_FIELD = {"tail_num": 9}
 
 
 def _reject_reason(f: Column, layout: Layout) -> Column:

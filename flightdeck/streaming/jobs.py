@@ -39,7 +39,7 @@ from flightdeck.operators.ranking import top_k
 from flightdeck.operators.watch import filter_keys
 from flightdeck.operators.traffic import airport_traffic, popularity_order
 from flightdeck.sinks import changes
-from flightdeck.sinks.results import report_lines
+from flightdeck.sinks.results import live_report, report_lines
 from flightdeck.sinks.topics import END, Topics
 from flightdeck.sources import archives as archive_source
 from flightdeck.sources.lines import parse_lines, FLIGHT_COLUMNS
@@ -100,17 +100,30 @@ def _watched(df: DataFrame, spark: SparkSession, values: Sequence | None,
     return filter_keys(df, values, columns)
 
 
+def rewrite_report(spark: SparkSession, table: str, keys: Sequence[str], report: str, path: str | None,
+                   writer: str, batch_id: int) -> None:
+    """Write the live report (:func:`live_report`) of a running result's table anew.
+
+    Without a ``path`` there is no report, and an empty table leaves the last one in place.
+    A report tells the whole table, so watch lists should keep those of routes and flights short."""
+    rows = None if path is None else changes.latest(spark, table, keys)
+    if rows is not None and not rows.isEmpty():
+        changes.replace(live_report(rows, report), path, writer, batch_id)
+
+
 # -- running rankings -------------------------------------------------------------
 
 def top_airports_stream(records: DataFrame, target: str, checkpoint: str, k: int = 10,
-                        trigger: Mapping | None = None) -> StreamingQuery:
+                        trigger: Mapping | None = None, report: str | None = None) -> StreamingQuery:
     """Running flights in plus out per airport; after every batch the whole
-    top k (rank, airport, flights) replaces the table at ``target``."""
+    top k (rank, airport, flights) replaces the table at ``target`` and is
+    written as a readable ``report``, if that is given."""
     counts = airport_traffic(decode_flights(records))
 
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         top = top_k(df, popularity_order(), k)
         changes.replace(top.select(F.col("rank").cast("int"), "airport", "flights"), target, writer, batch_id)
+        rewrite_report(records.sparkSession, target, [], "airports", report, writer, batch_id)
 
     return start(counts, on_batch, checkpoint, "complete", trigger)
 
@@ -134,12 +147,13 @@ def top_carriers_stream(records: DataFrame, target: str, checkpoint: str, k: int
 def top_per_origin_stream(records: DataFrame, name: str, target: str | None, checkpoint: str,
                           topics: Topics | None = None, topic: str | None = None,
                           origins: Sequence[str] | None = None, k: int = 10,
-                          trigger: Mapping | None = None) -> StreamingQuery:
+                          trigger: Mapping | None = None, report: str | None = None) -> StreamingQuery:
     """Running unrounded mean departure delay per (origin, ``name``) for the
     watched origins. After every batch the k lowest per origin are published to
     ``topics`` as a snapshot of 'airport name dep_delay' messages, and replace the
     table at ``target``; either may be left out. Means keep all history, so an
-    entry can leave and re-enter the top k."""
+    entry can leave and re-enter the top k. The table of destinations can also be
+    written as a readable ``report``."""
     spark = records.sparkSession
     source = "carrier" if name == "carrier" else "dest"
     flights = _watched(decode_flights(records), spark, origins, ["origin"])
@@ -153,6 +167,7 @@ def top_per_origin_stream(records: DataFrame, name: str, target: str | None, che
             topics.publish(messages, topic or f"{name}_departure_top", writer, batch_id, snapshot=True)
         if target is not None:
             changes.replace(top, target, writer, batch_id)
+            rewrite_report(spark, target, [], "destinations", report, writer, batch_id)
         top.unpersist()
 
     return start(means, on_batch, checkpoint, "complete", trigger)
@@ -161,26 +176,29 @@ def top_per_origin_stream(records: DataFrame, name: str, target: str | None, che
 def route_arrival_stream(records: DataFrame, target: str | None, checkpoint: str,
                          routes: Sequence[tuple[str, str]] | None = None,
                          topics: Topics | None = None, topic: str = "route_arrival",
-                         trigger: Mapping | None = None) -> StreamingQuery:
+                         trigger: Mapping | None = None, report: str | None = None) -> StreamingQuery:
     """Running unrounded mean arrival delay of the watched directed routes;
-    each batch publishes and upserts only the routes that changed."""
+    each batch publishes and upserts only the routes that changed, and writes
+    the whole table as a readable ``report``, if that is given."""
     spark = records.sparkSession
     flights = _watched(decode_flights(records), spark, routes, ["origin", "dest"])
     means = delays.mean_by(flights, {"airport": "origin", "airport_to": "dest"}, "arr_delay",
                            rounded=False)
-    store = _publish_and_upsert(topics, topic, target, ["airport", "airport_to"])
+    store = _publish_and_upsert(topics, topic, target, ["airport", "airport_to"], "routes", report)
     return start(means, store, checkpoint, "update", trigger)
 
 
 def _publish_and_upsert(topics: Topics | None, topic: str, target: str | None,
-                        keys: list[str]) -> Callable[[DataFrame, int, str], None]:
-    """Sink that publishes changed rows, all columns in order, and upserts them; either may be left out."""
+                        keys: list[str], layout: str, report: str | None) -> Callable[[DataFrame, int, str], None]:
+    """Sink that publishes changed rows, all columns in order, and upserts them; either may be
+    left out. The table can be written as a readable ``report`` too."""
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
         rows = df.persist()
         if topics is not None:
             topics.publish(rows.select(encode(*map(F.col, rows.columns)).alias("value")), topic, writer, batch_id)
         if target is not None:
             changes.upsert(rows, target, keys, writer, batch_id)
+            rewrite_report(df.sparkSession, target, keys, layout, report, writer, batch_id)
         rows.unpersist()
 
     return on_batch
@@ -190,11 +208,12 @@ def best_flights_stream(records: DataFrame, target: str | None, checkpoint: str,
                         keys: Sequence[tuple] | None = None, year: int | None = None,
                         topics: Topics | None = None, topic: str = "best_flights",
                         decimal_delay: bool = False,
-                        trigger: Mapping | None = None) -> StreamingQuery:
+                        trigger: Mapping | None = None, report: str | None = None) -> StreamingQuery:
     """Running best flight per route, date and slot for the watched keys
     (route, date, slot), optionally within one year. Each batch publishes
     the changed best flights and upserts them into the table at ``target``
-    (which may already hold rows); either may be left out. A replayed message
+    (which may already hold rows); either may be left out. The table can be
+    written as a readable ``report`` after each batch. A replayed message
     never changes a best flight; a late one updates its key."""
     flights = in_year(decode_flights(records).select(*FLIGHT_COLUMNS), year)
     if keys is not None:
@@ -209,7 +228,7 @@ def best_flights_stream(records: DataFrame, target: str | None, checkpoint: str,
     if decimal_delay:
         best = best.withColumn("arr_delay", F.col("arr_delay").cast("decimal(12,2)"))
     with state_on_disk(records.sparkSession):
-        return start(best, _publish_and_upsert(topics, topic, target, BEST_KEY), checkpoint, "update", trigger)
+        return start(best, _publish_and_upsert(topics, topic, target, BEST_KEY, "flights", report), checkpoint, "update", trigger)
 
 
 # -- stateless streams ------------------------------------------------------------

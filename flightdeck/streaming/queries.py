@@ -11,6 +11,8 @@ trigger.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from flightdeck.plans.messages import PUBLISH_FLIGHT_MESSAGES_SQL
 from flightdeck.plans.serving import BEST_STORE_SCHEMA, start_best_flight_store
 from flightdeck.sources.topics import DECODED_FLIGHTS_SQL, result_messages_sql
 from flightdeck.sinks import changes
+from flightdeck.sinks.results import LIVE_REPORTS, read_live_report
 from flightdeck.sinks.topics import Topics
 from flightdeck.streaming import jobs
 from flightdeck.workspace import job_folder, table_path
@@ -264,6 +267,32 @@ def live_serving_tables(spark: SparkSession, tables: str) -> DataFrame:
     return serve_live(table_stream(spark, tables, "feed_records"), job_folder(spark, "live_serving_tables"))
 
 
+def report_live(records: DataFrame, out: str, year: int = 2008) -> DataFrame:
+    """Keep four readable reports in ``out`` beside the running results, from its checkpoints.
+
+    Returns the values in the lines of all reports: ``report``, ``heading``, ``label``,
+    ``value`` and ``position``."""
+    spark = records.sparkSession
+    table, checkpoint, report = ({name: f"{out}/{kind}/{name}" for name in LIVE_REPORTS} for kind in ("tables", "checkpoints", "reports"))
+    running = [
+        jobs.top_airports_stream(records, table["airports"], checkpoint["airports"], report=report["airports"]),
+        jobs.top_per_origin_stream(records, "airport_to", table["destinations"], checkpoint["destinations"],
+                                   report=report["destinations"]),
+        jobs.route_arrival_stream(records, table["routes"], checkpoint["routes"], report=report["routes"]),
+        jobs.best_flights_stream(records, table["flights"], checkpoint["flights"], year=year, report=report["flights"]),
+    ]
+    for query in running:
+        jobs.finish(query)
+    reports = [read_live_report(_stored(spark, path, [], "heading string, position int, line string"), name)
+               for name, path in report.items()]
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+def live_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Readable reports of the busiest airports, best destinations, route delays and best flights, kept beside the live results."""
+    return report_live(table_stream(spark, tables, "feed_records"), job_folder(spark, "live_reports"))
+
+
 # -- DuckDB SQL for the final results of the stream jobs -----------------------
 
 _DECODED = f"WITH decoded AS ({DECODED_FLIGHTS_SQL})"
@@ -365,3 +394,12 @@ STORE_BEST_FLIGHTS_SQL = _latest_per_key_sql(
     ["airport_from", "airport_to", "given_date", "am_or_pm"],
     "REPLACE (TRY_CAST(given_date AS DATE) AS given_date)",
 ).replace("WHERE pick = 1", "WHERE pick = 1 AND given_date IS NOT NULL")
+
+LIVE_REPORTS_SQL = f"""
+SELECT 'airports' AS report, '' AS heading, airport AS label, CAST(flights AS DOUBLE) AS value, rank AS position
+FROM ({STREAM_TOP_AIRPORTS_SQL})
+UNION ALL SELECT 'destinations', airport, airport_to, dep_delay, rank FROM ({STREAM_TOP_DESTINATIONS_BY_ORIGIN_SQL})
+UNION ALL SELECT 'routes', '', airport || ' -> ' || airport_to, arr_delay, NULL FROM ({STREAM_ROUTE_ARRIVAL_DELAY_SQL})
+UNION ALL SELECT 'flights', '', concat(airport_from, ' -> ', airport_to, ' on ', strftime(given_date, '%Y-%m-%d'),
+                                       ': Flight: ', carrier, ' ', flight_num, ' at ', departure_time), arr_delay, NULL
+FROM ({STREAM_BEST_FLIGHTS_SQL}) WHERE year(given_date) = 2008"""

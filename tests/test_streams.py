@@ -134,3 +134,38 @@ def test_carrier_pushed_out_of_top_k_leaves_the_table(spark, scratch):
     target = f"{scratch}/table"
     jobs.finish(jobs.top_per_origin_stream(stream, "carrier", target, f"{scratch}/ck", k=2))
     assert {(r.carrier, r.rank) for r in changes.latest(spark, target, []).collect()} == {("C3", 1), ("C1", 2)}
+
+
+def test_live_reports_go_on_after_a_stop_and_outlast_empty_results(spark, scratch):
+    import datetime
+    import os
+
+    from flightdeck.streaming.queries import report_live
+
+    # Invented flight messages: origin, dest, date, carrier, number, times, delays.
+    def deliver(part, *values):
+        rows = [("ontime_flights", 0, 10 * part + i, datetime.datetime(2008, 1, 1), None, v.encode()) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/f{part}")
+
+    def report():
+        stream = (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(f"{scratch}/topic"))
+        return {tuple(r) for r in report_live(stream, f"{scratch}/out").collect()}
+
+    os.makedirs(f"{scratch}/topic")
+    deliver(0, "not a flight")
+    assert report() == set()
+    deliver(1, "AAA BBB 2008-01-02 C1 7 0600 0600 1.00 4.00")
+    first = report()
+    assert first == {
+        ("airports", "", "AAA", 1.0, 2), ("airports", "", "BBB", 1.0, 1), ("destinations", "AAA", "BBB", 1.0, 1),
+        ("routes", "", "AAA -> BBB", 4.0, None),
+        ("flights", "", "AAA -> BBB on 2008-01-02: Flight: C1 7 at 06:00", 4.0, None)}
+    deliver(2, "AAA BBB 2008-01-02 C1 8 0700 0700 2.00 -1.00")
+    assert {r[2:4] for r in report()} == {
+        ("AAA", 2.0), ("BBB", 2.0), ("BBB", 1.5), ("AAA -> BBB", 1.5), ("AAA -> BBB on 2008-01-02: Flight: C1 8 at 07:00", -1.0)}
+    lines = [r.line for r in changes.latest(spark, f"{scratch}/out/reports/destinations", []).orderBy("heading", "position").collect()]
+    assert lines == ["--- AAA ---", "(BBB: 1.5)"]
+    changes.replace(changes.latest(spark, f"{scratch}/out/tables/routes", []).limit(0), f"{scratch}/empty")
+    jobs.rewrite_report(spark, f"{scratch}/empty", [], "routes", f"{scratch}/out/reports/routes", "job", 9)
+    assert changes.latest(spark, f"{scratch}/out/reports/routes", []).first().line == "AAA -> BBB: 1.5"
