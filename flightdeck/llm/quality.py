@@ -34,8 +34,9 @@ LABELLERS = {
     "odd_words": (0.08, 0.25, 5),
 }
 
-#: Log odds that an objection takes from a text at least.
-OBJECTION = np.log(200)
+#: What is assumed of a labeller before it is observed: how often it objects to good and to bad
+#: texts, and the share of all its votes that this assumption weighs as much as.
+OBJECTS_TO_GOOD, OBJECTS_TO_BAD, ASSUMED = 0.01, 0.5, 0.01
 
 #: Capitals, small letters (all bytes beyond ASCII too) and digits become ``A``, ``a`` and ``0``.
 _SHAPES = bytes(
@@ -97,20 +98,21 @@ def label_model(votes: list[str], counts: list[int], rounds: int = 100) -> dict[
 
     Where a labeller votes, it has its own accuracy on good and on bad texts, and votes
     independently of the others; silence says nothing. Since each knows one symptom
-    only, the first guess is that one objection makes a text bad, and objections to a
-    rare kind of junk keep a least weight against the many labellers that do not see it.
+    only, the first guess is that one objection makes a text bad. A prior speaks for
+    labellers that object too rarely to be judged by what was observed.
     """
     cast = np.array([["+-.".index(v) for v in pattern] for pattern in votes])
     weight = np.array(counts, float)
     good = np.where((cast == 1).any(1), 0.1, 0.9)
+    assumed = ASSUMED * weight.sum() * np.array([[1 - p, p] for p in (OBJECTS_TO_GOOD, OBJECTS_TO_BAD)])
     for _ in range(rounds):
         odds = np.log((good @ weight + 1) / ((1 - good) @ weight + 1)) * np.ones(len(votes))
         for j in range(cast.shape[1]):
             is_vote = cast[:, j, None] == np.arange(2)
-            on_good = (good * weight) @ is_vote + 1
-            on_bad = ((1 - good) * weight) @ is_vote + 1
+            on_good = (good * weight) @ is_vote + assumed[0]
+            on_bad = ((1 - good) * weight) @ is_vote + assumed[1]
             evidence = np.log(on_good / on_good.sum() / (on_bad / on_bad.sum()))
-            odds += np.array([evidence[0], min(evidence[1], -OBJECTION), 0])[cast[:, j]]
+            odds += np.append(evidence, 0)[cast[:, j]]
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return dict(zip(votes, good))
 

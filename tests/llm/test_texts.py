@@ -61,6 +61,19 @@ def test_quality_against_labels(spark):
     assert np.mean([r.q.kept for r in rows if r.quality == 0]) < 0.1
 
 
+def test_label_model_weighs_labellers_by_their_estimated_accuracy():
+    random = np.random.default_rng(5)
+    bad = random.random(20_000) < 0.2
+    # Made-up labellers: six that object to half of the bad texts, and one that objects at random.
+    objects = [bad & (random.random(len(bad)) < 0.5) for _ in range(6)] + [random.random(len(bad)) < 0.1]
+    patterns = ["".join("-" if o else "+" for o in row) for row in zip(*objects)]
+    counts = Counter(patterns)
+    good = quality.label_model(list(counts), list(counts.values()))
+    assert good["++++++-"] > 0.5 and good["+++++++"] > 0.9
+    assert good["--+++++"] < 0.1 and good["---++++"] < 0.01
+    assert np.mean([(good[p] > 0.5) != b for p, b in zip(patterns, bad)]) > 0.97
+
+
 def test_quality_of_odd_texts(spark):
     model = quality.fit_on(spark.createDataFrame([], "text string"))
     found = applied(spark, quality.judge(model, "text"), ODD_TEXTS)
