@@ -15,6 +15,7 @@ lookup returns rows for any delivery.
 from __future__ import annotations
 
 import datetime
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -281,6 +282,44 @@ def trip_request_answers(spark: SparkSession, tables: str) -> DataFrame:
     return _save(trips.answer_trip_requests(requests, best), "trip_request_answers")
 
 
+def answer_book(spark: SparkSession, tables: str) -> DataFrame:
+    """The answers to all questions in one table: question, subject, item, rank and value.
+
+    The lines are loaded once, counting those dropped, and each answer is saved as a result
+    table of its own too. The subject is the origin airport or the id of a trip request."""
+    flights = ingest_flights(spark, tables, "answer_book")
+    popularity = _save(traffic.airport_traffic(flights), "airport_traffic")
+    best = _save(best_ops.best_flights(flights), "best_flights")
+    answers = {
+        "top_airports": traffic.top_airports(popularity),
+        "top_carriers_by_arrival": delays.lowest_means(delays.carrier_arrival_delay(flights), "carrier", "arr_delay"),
+        "top_carriers_by_origin": delays.lowest_means_per_airport(
+            delays.origin_carrier_departure_delay(flights), "carrier", "dep_delay"),
+        "top_destinations_by_origin": delays.lowest_means_per_airport(
+            delays.route_departure_delay(flights), "airport_to", "dep_delay"),
+        "route_arrival_delay": delays.route_arrival_delay(flights),
+        "rank_airports": traffic.rank_airports(popularity),
+        "trip_request_answers": trips.answer_trip_requests(read_table(spark, tables, "trip_requests"), best),
+    }
+    saved = {job: _save(rows, job) for job, rows in answers.items()}
+
+    def entries(question: str, job: str, subject: str, item: str, rank: str, value: str) -> DataFrame:
+        return saved[job].selectExpr(f"'{question}' AS question", f"{subject} AS subject", f"{item} AS item",
+                                     f"CAST({rank} AS int) AS rank", f"CAST({value} AS double) AS value")
+
+    book = [
+        entries("1.1", "top_airports", "''", "airport", "rank", "flights"),
+        entries("1.2", "top_carriers_by_arrival", "''", "carrier", "rank", "arr_delay"),
+        entries("2.1", "top_carriers_by_origin", "airport", "carrier", "rank", "dep_delay"),
+        entries("2.2", "top_destinations_by_origin", "airport", "airport_to", "rank", "dep_delay"),
+        entries("2.4", "route_arrival_delay", "airport", "airport_to", "NULL", "arr_delay"),
+        entries("3.1", "rank_airports", "''", "airport", "rank", "flights"),
+        entries("3.2", "trip_request_answers", "CAST(request_id AS string)", "concat_ws(' ', origin, via, dest)", "NULL",
+                "total_arr_delay"),
+    ]
+    return _save(functools.reduce(DataFrame.unionByName, book), "answer_book")
+
+
 # -- DuckDB SQL stating what the jobs return, over the raw table views ---------
 
 _WITH_FLIGHTS = f"WITH flights AS ({FLIGHTS_SQL})"
@@ -503,3 +542,13 @@ SELECT nullif(carrier, '') AS carrier,
        sum(s) FILTER (mean IS NOT NULL) / sum(n) FILTER (mean IS NOT NULL) AS arr_delay,
        sum(n * mean) / sum(n) FILTER (mean IS NOT NULL) AS rivals_arr_delay
 FROM own LEFT JOIN rivals USING (origin, dest, carrier) GROUP BY carrier"""
+
+ANSWER_BOOK_SQL = f"""
+SELECT '1.1' AS question, '' AS subject, airport AS item, rank, CAST(flights AS DOUBLE) AS value FROM ({TOP_AIRPORTS_SQL})
+UNION ALL SELECT '1.2', '', carrier, rank, arr_delay FROM ({TOP_CARRIERS_BY_ARRIVAL_SQL})
+UNION ALL SELECT '2.1', airport, carrier, rank, dep_delay FROM ({TOP_CARRIERS_BY_ORIGIN_SQL})
+UNION ALL SELECT '2.2', airport, airport_to, rank, dep_delay FROM ({TOP_DESTINATIONS_BY_ORIGIN_SQL})
+UNION ALL SELECT '2.4', airport, airport_to, NULL, arr_delay FROM ({ROUTE_ARRIVAL_DELAY_SQL})
+UNION ALL SELECT '3.1', '', airport, rank, flights FROM ({RANK_AIRPORTS_SQL})
+UNION ALL SELECT '3.2', CAST(request_id AS VARCHAR), concat_ws(' ', origin, via, dest), NULL, total_arr_delay
+FROM ({TRIP_REQUEST_ANSWERS_SQL})"""

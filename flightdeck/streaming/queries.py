@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.values import to_date_strict
+from flightdeck.plans.ingest import ingest_flights
 from flightdeck.plans.messages import PUBLISH_FLIGHT_MESSAGES_SQL
 from flightdeck.plans.serving import BEST_STORE_SCHEMA, start_best_flight_store
 from flightdeck.sources.topics import DECODED_FLIGHTS_SQL, result_messages_sql
 from flightdeck.sinks import changes
 from flightdeck.sinks.results import LIVE_REPORTS, read_live_report
 from flightdeck.sinks.topics import Topics
-from flightdeck.streaming import jobs
+from flightdeck.sources.lines import FLIGHTS_SQL
+from flightdeck.streaming import history, jobs
 from flightdeck.workspace import job_folder, table_path
 
 
@@ -293,6 +295,22 @@ def live_reports(spark: SparkSession, tables: str) -> DataFrame:
     return report_live(table_stream(spark, tables, "feed_records"), job_folder(spark, "live_reports"))
 
 
+def live_answers_from_history(spark: SparkSession, tables: str, cutover: str = "2008-01-01") -> DataFrame:
+    """Running answers to questions 1.1 to 2.4 that start from the loaded flights and go on with the topic."""
+    out = job_folder(spark, "live_answers_from_history")
+    loaded = ingest_flights(spark, tables)
+    jobs.finish(history.running_answers_stream(table_stream(spark, tables, "feed_records"), loaded, cutover, out))
+    return _stored(spark, f"{out}/answers", [], "question string, subject string, item string, rank int, value double")
+
+
+def arrival_delay_forecast(spark: SparkSession, tables: str, cutover: str = "2008-01-01") -> DataFrame:
+    """Expected arrival delay of every flight on the topic at its departure, learnt from the loaded flights."""
+    out = job_folder(spark, "arrival_delay_forecast")
+    loaded = ingest_flights(spark, tables)
+    jobs.finish(history.forecast_stream(table_stream(spark, tables, "feed_records"), loaded, cutover, out))
+    return _written(spark, f"{out}/forecasts", "partition int, offset bigint, forecast double")
+
+
 # -- DuckDB SQL for the final results of the stream jobs -----------------------
 
 _DECODED = f"WITH decoded AS ({DECODED_FLIGHTS_SQL})"
@@ -403,3 +421,17 @@ UNION ALL SELECT 'routes', '', airport || ' -> ' || airport_to, arr_delay, NULL
 UNION ALL SELECT 'flights', '', concat(airport_from, ' -> ', airport_to, ' on ', strftime(given_date, '%Y-%m-%d'),
                                        ': Flight: ', carrier, ' ', flight_num, ' at ', departure_time), arr_delay, NULL
 FROM ({STREAM_BEST_FLIGHTS_SQL}) WHERE year(given_date) = 2008"""
+
+
+_FLIGHT_NAMES = "origin, dest, flight_date, carrier, flight_num, sched_dep, dep_time, dep_delay, arr_delay"
+_PAST_AND_LIVE = f"""SELECT {_FLIGHT_NAMES} FROM ({FLIGHTS_SQL}) WHERE flight_date < DATE '2008-01-01'
+UNION ALL SELECT {_FLIGHT_NAMES} FROM ({DECODED_FLIGHTS_SQL}) WHERE flight_date >= DATE '2008-01-01'"""
+
+LIVE_ANSWERS_FROM_HISTORY_SQL = f"""
+SELECT '1.1' AS question, '' AS subject, airport AS item, rank, CAST(flights AS DOUBLE) AS value
+FROM ({STREAM_TOP_AIRPORTS_SQL})
+UNION ALL SELECT '1.2', '', carrier, rank, arr_delay FROM ({STREAM_TOP_CARRIERS_SQL})
+UNION ALL SELECT '2.1', airport, carrier, rank, dep_delay FROM ({STREAM_TOP_CARRIERS_BY_ORIGIN_SQL})
+UNION ALL SELECT '2.2', airport, airport_to, rank, dep_delay FROM ({STREAM_TOP_DESTINATIONS_BY_ORIGIN_SQL})
+UNION ALL SELECT '2.4', airport, airport_to, NULL, arr_delay FROM ({STREAM_ROUTE_ARRIVAL_DELAY_SQL})
+""".replace(DECODED_FLIGHTS_SQL, _PAST_AND_LIVE)
