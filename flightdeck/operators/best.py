@@ -59,6 +59,14 @@ def best_flights(flights: DataFrame, year: int | None = None) -> DataFrame:
     )
 
 
+def best_of(best: DataFrame) -> DataFrame:
+    """The best flights overall from those of several sets of flights."""
+    return best_flights(best.select(
+        F.col("airport_from").alias("origin"), F.col("airport_to").alias("dest"), F.col("given_date").alias("flight_date"),
+        "carrier", "flight_num", F.replace("departure_time", F.lit(":"), F.lit("")).alias("sched_dep"), "arr_delay",
+    ))
+
+
 def day_best(best: DataFrame) -> DataFrame:
     """Per route and date, the better of the AM and PM best flights; AM wins
     a tie. At most two rows per group, so the arg-min stays cheap."""

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from flightdeck.functions.values import to_date_strict
 from flightdeck.plans.ingest import ingest_flights
 from flightdeck.plans.messages import PUBLISH_FLIGHT_MESSAGES_SQL
+from flightdeck.plans.questions import BEST_STOPOVER_ANSWERS_SQL, TRIP_REQUEST_ANSWERS_SQL
 from flightdeck.plans.serving import BEST_STORE_SCHEMA, start_best_flight_store
 from flightdeck.sources.topics import DECODED_FLIGHTS_SQL, result_messages_sql
 from flightdeck.sinks import changes
 from flightdeck.sinks.results import LIVE_REPORTS, read_live_report
 from flightdeck.sinks.topics import Topics
 from flightdeck.sources.lines import FLIGHTS_SQL
-from flightdeck.streaming import history, jobs
+from flightdeck.streaming import history, jobs, trips
 from flightdeck.workspace import job_folder, table_path
 
 
@@ -311,6 +312,19 @@ def arrival_delay_forecast(spark: SparkSession, tables: str, cutover: str = "200
     return _written(spark, f"{out}/forecasts", "partition int, offset bigint, forecast double")
 
 
+TRIP_SCHEMA = "request_id bigint, origin string, via string, dest string, " + ", ".join(
+    f"{leg}_date date, {leg}_carrier string, {leg}_flight_num string, {leg}_departure_time string, {leg}_arr_delay double"
+    for leg in ("first", "second")) + ", total_arr_delay double"
+
+
+def live_trip_answers(spark: SparkSession, tables: str) -> DataFrame:
+    """The best two-leg trip for every request, kept current while flight lines and requests arrive."""
+    out = job_folder(spark, "live_trip_answers")
+    jobs.finish(trips.trip_answers_stream(table_stream(spark, tables, "ontime_lines"),
+                                          table_stream(spark, tables, "trip_requests"), out))
+    return _stored(spark, f"{out}/answers", ["request_id"], TRIP_SCHEMA)
+
+
 # -- DuckDB SQL for the final results of the stream jobs -----------------------
 
 _DECODED = f"WITH decoded AS ({DECODED_FLIGHTS_SQL})"
@@ -435,3 +449,7 @@ UNION ALL SELECT '2.1', airport, carrier, rank, dep_delay FROM ({STREAM_TOP_CARR
 UNION ALL SELECT '2.2', airport, airport_to, rank, dep_delay FROM ({STREAM_TOP_DESTINATIONS_BY_ORIGIN_SQL})
 UNION ALL SELECT '2.4', airport, airport_to, NULL, arr_delay FROM ({STREAM_ROUTE_ARRIVAL_DELAY_SQL})
 """.replace(DECODED_FLIGHTS_SQL, _PAST_AND_LIVE)
+
+LIVE_TRIP_ANSWERS_SQL = f"""SELECT * FROM ({TRIP_REQUEST_ANSWERS_SQL})
+UNION ALL SELECT * EXCLUDE (stopovers) FROM ({BEST_STOPOVER_ANSWERS_SQL})
+WHERE request_id IN (SELECT request_id FROM trip_requests WHERE via IS NULL)"""
