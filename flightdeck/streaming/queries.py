@@ -1,12 +1,11 @@
 """Stream jobs run over a folder of tables, start to finish.
 
-Each function reads a table of the folder as a file stream (one Parquet file
-per micro-batch), runs the job with an available-now trigger and a fresh
-checkpoint and output folder, and returns the job's final stored result. In
-production the same job functions of :mod:`flightdeck.streaming.jobs` take a
-Kafka stream (:func:`flightdeck.sources.topics.read_topic`) or a
-``binaryFile`` stream of the landing folder instead, and a longer-running
-trigger.
+Each function reads a table of the folder as a file stream, runs the job with
+an available-now trigger and a fresh checkpoint and output folder, and returns
+the job's final stored result. In production the same job functions of
+:mod:`flightdeck.streaming.jobs` take a Kafka stream
+(:func:`flightdeck.sources.topics.read_topic`) or a ``binaryFile`` stream of
+the landing folder instead, and a longer-running trigger.
 """
 
 from __future__ import annotations
@@ -29,15 +28,21 @@ from flightdeck.sources.lines import FLIGHTS_SQL
 from flightdeck.streaming import history, jobs, trips
 from flightdeck.workspace import job_folder, table_path
 
+#: Bytes of new files that a micro-batch takes. Each batch has a fixed cost and tells
+#: whole results, so their number should follow the amount of data, not that of its files.
+BATCH_SIZE = 1 << 30
 
-def table_stream(spark: SparkSession, tables: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """The Parquet table ``name`` of a folder, read as a stream of new files."""
+
+def table_stream(spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet table ``name`` of a folder, read as a stream of new files.
+
+    A micro-batch takes about :data:`BATCH_SIZE` bytes of them, or ``files_per_batch``."""
     schema = spark.read.parquet(table_path(tables, name)).schema
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
     return (
         # As a pattern, the path fits both a single file and a folder of part files.
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(f"{tables.rstrip('/')}/{name}.parque[t]")
     )
 
@@ -143,7 +148,7 @@ def stream_ingest_lines(spark: SparkSession, tables: str) -> DataFrame:
 def stream_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts of each micro-batch of topic messages."""
     out = job_folder(spark, "stream_token_counts")
-    records = table_stream(spark, tables, "feed_records")
+    records = table_stream(spark, tables, "feed_records", files_per_batch=1)
     jobs.finish(jobs.token_counts_stream(records, f"{out}/counts", f"{out}/checkpoint"))
     return _written(spark, f"{out}/counts", "batch_id bigint, token string, count bigint")
 
@@ -151,7 +156,7 @@ def stream_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def stream_peek(spark: SparkSession, tables: str) -> DataFrame:
     """Record count and a sample of up to ten values per micro-batch."""
     out = job_folder(spark, "stream_peek")
-    records = table_stream(spark, tables, "feed_records")
+    records = table_stream(spark, tables, "feed_records", files_per_batch=1)
     jobs.finish(jobs.peek_stream(records, f"{out}/peek", f"{out}/checkpoint"))
     return _written(spark, f"{out}/peek", "batch_id bigint, records bigint, sample array<string>")
 
@@ -168,7 +173,7 @@ def topk_report_text(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
 def stream_archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Newly listed archives extracted into lines, batch by batch."""
     out = job_folder(spark, "stream_archive_ingest")
-    listing = table_stream(spark, tables, "ontime_archives")
+    listing = table_stream(spark, tables, "ontime_archives", files_per_batch=1)
     jobs.finish(jobs.archive_ingest_stream(listing, out, f"{out}/checkpoint"))
     return _written(spark, f"{out}/lines", "archive string, member string, line string")
 

@@ -82,6 +82,20 @@ def test_table_of_several_files(spark, scratch):
     assert got and sorted(got) == sorted(queries.stream_top_airports(spark, tables("sf0.001")).collect())
 
 
+@pytest.mark.parametrize(("size", "batches"), [(queries.BATCH_SIZE, 1), (1, 3)])
+def test_batches_follow_the_size_of_files_not_their_number(spark, scratch, monkeypatch, size, batches):
+    monkeypatch.setattr(queries, "BATCH_SIZE", size)
+    monkeypatch.setattr(queries, "job_folder", lambda spark, job: f"{scratch}/{job}")
+    for i in range(3):
+        # Flight messages made up for the test.
+        record = ("ontime_flights", 0, i, None, None, f"AAA B0{i} 2008-01-02 C1 {i} 0600 0600 1.00 4.00".encode())
+        spark.createDataFrame([record], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/tables/feed_records.parquet")
+    got = queries.stream_top_airports(spark, f"{scratch}/tables").collect()
+    assert [(r.airport, r.flights) for r in got] == [("AAA", 3), ("B02", 1), ("B01", 1), ("B00", 1)]
+    (writer,) = os.listdir(f"{scratch}/stream_top_airports/table/whole=true")
+    assert len(os.listdir(f"{scratch}/stream_top_airports/table/whole=true/{writer}")) == batches
+
+
 def test_landing_stream_and_invalid_text(spark, scratch):
     os.makedirs(f"{scratch}/landing")
     with open(f"{scratch}/landing/a.zip", "wb") as f:
