@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 from flightdeck.sinks import changes
 
 
@@ -39,3 +42,18 @@ def test_outputs_have_each_batch_once(spark, scratch):
     for writer, batch, value in (("s", 0, 1), ("s", 0, 1), ("s", 1, 2), ("t", 0, 3)):
         changes.append(spark.createDataFrame([(value,)], "v long"), scratch + "/o", writer, batch)
     assert rows(changes.outputs(spark, scratch + "/o")) == [(1,), (2,), (3,)]
+
+
+def test_rows_of_a_large_batch_stay_where_they_are_read(spark, scratch):
+    changes.append(spark.range(5).withColumnRenamed("id", "v"), scratch + "/o", "s", 0)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as with tables too large to broadcast
+    try:
+        found = changes.outputs(spark, scratch + "/o")
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            found.explain()
+        assert rows(found) == [(i,) for i in range(5)]
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan.getvalue() and "SortMergeJoin" not in plan.getvalue()
