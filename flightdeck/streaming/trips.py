@@ -16,6 +16,8 @@ from flightdeck.streaming.jobs import start
 
 REQUEST = ["request_id", "origin", "via", "dest", "start_date", "gap_days"]
 SECOND_DATE = "date_add(start_date, gap_days)"
+#: Files that a batch writes for the flights of a month, at most.
+MONTH_FILES = 8
 
 
 def touched_requests(requests: DataFrame, legs: DataFrame) -> DataFrame:
@@ -49,8 +51,9 @@ def trip_answers_stream(lines: DataFrame, requests: DataFrame, out: str, trigger
 
     def on_batch(batch: DataFrame, batch_id: int, writer: str) -> None:
         found = best_flights(flights_from_lines(batch.where(F.col("request_id").isNull()).select("line")))
-        legs_folder = changes.append(found.withColumn("month", F.trunc("given_date", "month")), f"{out}/legs", writer, batch_id,
-                                     partition_by="month")
+        # Dealt out by month, else every task writes a file for each of the months.
+        monthly = found.withColumn("month", F.trunc("given_date", "month")).repartition("month", F.pmod(F.hash("airport_from"), F.lit(MONTH_FILES)))
+        legs_folder = changes.append(monthly, f"{out}/legs", writer, batch_id, partition_by="month")
         asked_folder = changes.append(batch.where(F.col("request_id").isNotNull()).select(REQUEST), f"{out}/requests", writer, batch_id)
         legs = changes.outputs(spark, f"{out}/legs")
         if legs is None:

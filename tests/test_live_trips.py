@@ -1,5 +1,6 @@
 """Trips kept current while lines and requests arrive in any order."""
 
+import glob
 import os
 
 import pyarrow as pa
@@ -45,3 +46,21 @@ def test_answers_do_not_depend_on_the_order_of_arrival(spark, scratch):
     want = {r.request_id: r for r in trip_request_answers(spark, folder).collect()}
     want |= {r.request_id: r for r in best_stopover_answers(spark, folder).drop("stopovers").collect() if r.request_id in open_via}
     assert after == want and want
+
+
+def test_a_batch_writes_few_files_for_each_month(spark, scratch, monkeypatch):
+    monkeypatch.setattr(trips, "MONTH_FILES", 1)
+    # Flight lines made up for the test, on routes that lie in many partitions.
+    lines = []
+    for i in range(60):
+        fields = [""] * 40
+        for position, value in {0: "2008", 5: f"2008-0{1 + i % 2}-03", 8: "C1", 10: str(i), 11: f"A{i:02d}", 17: f"B{i:02d}", 23: "0700", 36: "1.00"}.items():
+            fields[position] = value
+        lines.append((",".join(fields),))
+    spark.createDataFrame(lines, "line string").write.parquet(f"{scratch}/lines")
+    requests = "request_id long, origin string, via string, dest string, start_date date, gap_days int"
+    spark.createDataFrame([], requests).write.parquet(f"{scratch}/requests")
+    jobs.finish(trips.trip_answers_stream(spark.readStream.schema("line string").parquet(f"{scratch}/lines"),
+                                          spark.readStream.schema(requests).parquet(f"{scratch}/requests"), f"{scratch}/out"))
+    assert changes.outputs(spark, f"{scratch}/out/legs").count() == 60
+    assert len(glob.glob(f"{scratch}/out/legs/**/*.parquet", recursive=True)) == 2
