@@ -1,9 +1,9 @@
 """Licence notices in texts.
 
-A logistic regression over single words and word pairs assigns each paragraph to a
+A logistic regression over the notices' words and word pairs assigns each paragraph to a
 licence family or to none. It is trained on the notices below, on parts of them, and on
-paragraphs of the corpus itself as the class of unknown text. The probability from which
-a family is believed is set so that held-back paragraphs almost never reach it. A notice
+all paragraphs of the corpus itself as the class of unknown text. The probability from which
+a family is believed is set so that ordinary paragraphs almost never reach it. A notice
 then counts only if the paragraph also has most word pairs of a template. Neighbouring
 families share most of their words, so the template it has most of decides between them.
 
@@ -15,9 +15,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.staging import staged
@@ -87,8 +87,12 @@ NO_LICENCES = [
 UNKNOWN = "unknown"
 FAMILIES = [*TEMPLATES, UNKNOWN]
 
-#: Share of held-back ordinary paragraphs that may pass for a notice before templates are compared.
+#: Share of ordinary paragraphs that may pass for a notice before templates are compared.
 FALSE_ALARMS = 0.001
+#: Numbers of common words and word pairs of other text among which notices are learned.
+AROUND = (0, 10, 20, 40)
+#: Share of a template's word pairs from which a paragraph is no ordinary text.
+ALIKE = 0.3
 
 #: Lines joined at a time and how far apart such runs start: a notice of up to ``JOINED - STEP + 1`` lines lies within one.
 JOINED, STEP = 16, 8
@@ -118,65 +122,70 @@ def wrapped_paragraphs(docs: DataFrame, text: str = "text") -> DataFrame:
     return runs.select("doc_id", "line_no", "block", joined.alias("paragraph"))
 
 
-def _features() -> list:
-    """Stages that turn ``paragraph`` into ``pairs`` and hashed ``features``."""
-    return [
-        RegexTokenizer(inputCol="paragraph", outputCol="words", pattern="[^\\p{L}\\p{N}]+"),
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS grams FROM __THIS__"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 14, binary=True),
-    ]
+def with_words(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``words`` of each ``paragraph`` and its ``pairs`` of neighbouring words."""
+    words = F.array_remove(F.split(F.lower("paragraph"), r"[^\p{L}\p{N}]+"), "")
+    # Through explode, so that the text is not taken apart again for each use of its words.
+    rows = rows.withColumn("words", F.explode(F.array(words)))
+    before = F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0)))
+    after = F.slice("words", 2, F.size("words"))
+    return rows.withColumn("pairs", F.zip_with(before, after, lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
-def _templates(sample: DataFrame) -> DataFrame:
-    """``(family, paragraph, pairs)`` of all templates."""
-    rows = [(family, notice) for family, notices in TEMPLATES.items() for notice in notices]
-    frame = sample.sparkSession.createDataFrame(rows, "family string, paragraph string")
-    return Pipeline(stages=_features()[:2]).fit(frame).transform(frame).select("family", "paragraph", "pairs")
+def with_grams(rows: DataFrame, told: list) -> DataFrame:
+    """``rows`` with the word pairs (``known_pairs``), and the words and pairs (``grams``), that ``paragraph`` shares with the notices ``told``."""
+    def known(kind: str) -> Column:
+        listed = sorted({gram for row in told for gram in row[kind]})
+        return F.array_distinct(F.filter(kind, lambda gram: gram.isin(listed))).alias(f"known_{kind}")
 
-
-def shares(templates: list) -> Column:
-    """Share of each template's word pairs found in ``pairs``."""
-    known = F.array(*[F.array(*map(F.lit, t["pairs"])) for t in templates])
-    return F.transform(known, lambda t: F.size(F.array_intersect("pairs", t)) / F.size(t))
+    rows = with_words(rows).select(*[F.col(c) for c in rows.columns], F.inline(F.array(F.struct(known("words"), known("pairs")))))
+    return rows.withColumn("grams", F.concat("known_words", "known_pairs")).drop("known_words")
 
 
-def train(docs: DataFrame, text: str = "text", sample: int = 400) -> tuple[PipelineModel, list, float]:
-    """Fit the classifier; returns it with the templates and the least probability to believe.
+def shares(templates: list, least: float) -> Column:
+    """Share of each template's word pairs found in ``known_pairs``; 0 may stand for one below ``least``."""
+    known = F.array(*[F.array(*map(F.lit, t["pairs"])) for t in templates])
+    return F.transform(known, lambda t: F.when(
+        F.size("known_pairs") >= least * F.size(t), F.size(F.array_intersect("known_pairs", t)) / F.size(t)).otherwise(0.0))
 
-    About ``sample`` texts of the corpus stand for unknown text, half of their paragraphs
-    in training and half to set that probability. Paragraphs like a template are left out.
-    """
-    templates = _templates(docs).collect()
-    share = min(1.0, sample / max(1, docs.count()))
-    plain = Pipeline(stages=_features()[:2]).fit(docs).transform(paragraphs(docs.sample(share, seed=5), text))
-    plain = plain.where(F.array_max(shares(templates)) < 0.3).select("paragraph", F.pmod(F.xxhash64("paragraph"), F.lit(2)).alias("part"))
-    plain = staged(plain, "licence_notices")
 
-    notices = docs.sparkSession.createDataFrame(
+def known_notices(spark: SparkSession) -> DataFrame:
+    """``(family, paragraph, words, pairs)`` of all templates and of the sentences that grant nothing."""
+    return with_words(spark.createDataFrame(
         [(family, notice) for family, notices in TEMPLATES.items() for notice in notices]
         + [(UNKNOWN, sentence) for sentence in NO_LICENCES],
         "family string, paragraph string",
-    )
+    ))
+
+
+def train(plain: DataFrame, notices: DataFrame, told: list) -> tuple[PipelineModel, float]:
+    """Fit the classifier of ``grams``; returns it with the least probability to believe.
+
+    ``plain`` has the ``grams`` of all ordinary paragraphs of the corpus. All of them stand for
+    unknown text, both in training and for that probability. Together they weigh as much as the notices.
+    """
     words = F.split("paragraph", " ")
     parts = notices.select("family", F.explode(F.array(
         F.col("paragraph"),
         F.array_join(F.slice(words, F.lit(1), F.ceil(F.size(words) * 0.7).cast("int")), " "),
         F.array_join(F.slice(words, F.floor(F.size(words) * 0.3).cast("int") + 1, F.size(words)), " "),
     )).alias("paragraph"))
-    # A wrapped notice comes with the lines around it, so each is also learned inside other text.
-    around = plain.where("part = 0").orderBy(F.xxhash64("paragraph")).limit(20).select(F.col("paragraph").alias("other"))
-    inside = notices.crossJoin(around).select("family", F.concat_ws("\n", "other", "paragraph", "other").alias("paragraph"))
-    labelled = parts.withColumn("weight", F.lit(20.0)).unionByName(inside.withColumn("weight", F.lit(5.0))).unionByName(
-        plain.where("part = 0").select(F.lit(UNKNOWN).alias("family"), "paragraph", F.lit(1.0).alias("weight"))
-    )
+    # A wrapped notice comes with the lines around it, so each is also learned among the commonest words of other text.
+    count = plain.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    common = [row["gram"] for row in count.orderBy(F.desc("count"), "gram").limit(max(AROUND)).collect()]
+    around = F.array(*[F.array(*map(F.lit, common[:n])).cast("array<string>") for n in AROUND])
+    labelled = with_grams(parts, told).select("family", "grams", F.explode(around).alias("other")) \
+        .select("family", F.array_union("grams", "other").alias("grams"), F.lit(1.0).alias("weight"))
+    weight = labelled.count() / max(1, plain.count())
+    labelled = labelled.coalesce(1).unionByName(plain.select(F.lit(UNKNOWN).alias("family"), "grams", F.lit(weight).alias("weight")))
     labelled = labelled.withColumn("label", F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")).cast("double") - 1)
+    vocabulary = sorted({gram for row in told for gram in row["words"] + row["pairs"]})
+    features = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features", binary=True)
     regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, family="multinomial")
-    model = Pipeline(stages=[*_features(), regression]).fit(labelled.select("paragraph", "label", "weight").coalesce(4))
+    model = Pipeline(stages=[features, regression]).fit(labelled.select("grams", "label", "weight"))
     known = 1 - vector_to_array("probability")[len(TEMPLATES)]
-    held_back = model.transform(plain.where("part = 1").select("paragraph"))
-    least = held_back.agg(F.percentile_approx(known, 1 - FALSE_ALARMS)).first()[0]
-    return model, templates, max(0.5, least or 0.0)
+    least = model.transform(plain).agg(F.percentile_approx(known, 1 - FALSE_ALARMS)).first()[0]
+    return model, max(0.5, least or 0.0)
 
 
 def find_notices(docs: DataFrame, text: str = "text", resembles: float = 0.6) -> DataFrame:
@@ -188,12 +197,24 @@ def find_notices(docs: DataFrame, text: str = "text", resembles: float = 0.6) ->
     ``resembles`` is the share of a template's word pairs it must have. Texts that are null
     or have no notice give no row, and a repeated row gives its notices again.
     """
-    model, templates, least = train(docs, text)
-    known = 1 - vector_to_array("probability")[len(TEMPLATES)]
+    notices = known_notices(docs.sparkSession)
+    told = notices.collect()
+    templates = [row for row in told if row["family"] != UNKNOWN]
+
+    # Texts are taken apart once. Only paragraphs that resemble a template are kept as text.
     lines = paragraphs(docs, text).withColumn("block", F.lit(None).cast("int"))
-    likely = model.transform(lines.unionByName(wrapped_paragraphs(docs, text))).where(known >= least)
-    likely = likely.select("doc_id", F.col("line_no").cast("int"), "block", known.alias("probability"), "pairs", "paragraph")
-    found = likely.withColumn("shares", shares(templates)).withColumn("resemblance", F.array_max("shares"))
+    seen = with_grams(lines.unionByName(wrapped_paragraphs(docs, text)), told)
+    least_share = min(ALIKE, resembles)
+    alike = F.array_max(shares(templates, least_share)) >= least_share
+    seen = seen.select("doc_id", F.col("line_no").cast("int"), "block", "grams", *[
+        F.when(alike, F.col(name)).alias(name) for name in ("known_pairs", "paragraph")])
+    seen = staged(seen, "licence_notices")
+    model, least = train(seen.where("block IS NULL AND paragraph IS NULL").select("grams"), notices, told)
+
+    known = 1 - vector_to_array("probability")[len(TEMPLATES)]
+    likely = model.transform(seen.where("paragraph IS NOT NULL")).where(known >= least)
+    likely = likely.select("doc_id", "line_no", "block", known.alias("probability"), "known_pairs", "paragraph")
+    found = likely.withColumn("shares", shares(templates, resembles)).withColumn("resemblance", F.array_max("shares"))
     best = F.array_position("shares", F.col("resemblance")).cast("int")
     found = found.withColumn("families", F.array(*[F.lit(t["family"]) for t in templates]))
     found = found.withColumn("family", F.element_at("families", best))
@@ -203,7 +224,7 @@ def find_notices(docs: DataFrame, text: str = "text", resembles: float = 0.6) ->
     near = Window.partitionBy("doc_id", "family").orderBy("line_no").rangeBetween(-STEP, JOINED - 1)
     found = found.withColumn("last", F.col("line_no") + F.size(F.split("paragraph", "\n")) - 1)
     found = found.withColumn("others", F.collect_list(F.struct("line_no", "block", "has")).over(near))
-    told = F.expr("""flatten(transform(filter(others, o -> if(o.block IS NULL,
+    others = F.expr("""flatten(transform(filter(others, o -> if(o.block IS NULL,
         o.line_no BETWEEN line_no AND last, o.block = block AND o.line_no < line_no)), o -> o.has))""")
-    found = found.where(F.col("block").isNull() | (F.size(F.array_except("has", told)) > 0))
+    found = found.where(F.col("block").isNull() | (F.size(F.array_except("has", others)) > 0))
     return found.select("doc_id", "line_no", "family", "probability", "resemblance", "paragraph")

@@ -202,6 +202,14 @@ def test_licence_notices(spark):
         (2 * i + k, 1, family) for i, family in enumerate(licences.TEMPLATES) for k in (0, 1)}
 
 
+def test_licences_are_learnt_from_every_paragraph(spark, monkeypatch):
+    learnt, train = [], licences.train
+    monkeypatch.setattr(licences, "train", lambda plain, *rest: learnt.append(plain.count()) or train(plain, *rest))
+    docs = docs_of(spark, ["They walked along the river until dusk.\nThen home."] * 1500 + ["Released under the MIT License.", None])
+    assert [(r.doc_id, r.family) for r in licences.find_notices(docs).collect()] == [(1500, "MIT")]
+    assert learnt == [3000]
+
+
 def test_wrapped_licence_notices(spark):
     prose = "They walked along the river until dusk.\nThen they went home by the old road."
     notices = [(family, notice) for family, known in licences.TEMPLATES.items() for notice in known if len(notice) > 140]
