@@ -27,7 +27,7 @@ import json
 from contextlib import contextmanager
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +42,7 @@ from flightdeck.sinks import changes
 from flightdeck.sinks.results import live_report, report_lines
 from flightdeck.sinks.topics import END, Topics
 from flightdeck.sources import archives as archive_source
-from flightdeck.sources.lines import parse_lines, FLIGHT_COLUMNS
+from flightdeck.sources.lines import parse_lines, reject_metrics, FLIGHT_COLUMNS
 from flightdeck.sources.topics import decode_flights, decode_results, of_topic, utf8_text
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -238,22 +238,18 @@ def ingest_lines_stream(lines: DataFrame, out: str, checkpoint: str,
                         trigger: Mapping | None = None) -> StreamingQuery:
     """Clean each new raw line and publish its flight message to ``topics``
     (default: the folder ``out/topics``). Per batch the dropped lines, counted
-    by reason, are added to ``out/rejects``."""
+    by reason, are added to ``out/rejects``; they are counted while the kept ones
+    are published, so each line is parsed once and none is held."""
     parsed = parse_lines(lines)
     topics = topics or Topics(f"{out}/topics")
 
     def on_batch(df: DataFrame, batch_id: int, writer: str) -> None:
-        df = df.persist()
-        kept = df.where(F.col("reject_reason").isNull())
+        dropped = Observation("dropped_lines")
+        kept = df.observe(dropped, *reject_metrics(df)).where(F.col("reject_reason").isNull())
         topics.publish(kept.select(encode_flight().alias("value")), topic, writer, batch_id)
-        changes.append(
-            df.where(F.col("reject_reason").isNotNull())
-            .groupBy(F.col("reject_reason").alias("reason"))
-            .agg(F.count(F.lit(1)).alias("lines"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            f"{out}/rejects", writer, batch_id,
-        )
-        df.unpersist()
+        counts = [(reason, lines, batch_id) for reason, lines in dropped.get.items() if lines]
+        changes.append(df.sparkSession.createDataFrame(counts, "reason string, lines bigint, batch_id bigint").coalesce(1),
+                       f"{out}/rejects", writer, batch_id)
 
     return start(parsed, on_batch, checkpoint, "append", trigger)
 

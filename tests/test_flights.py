@@ -5,6 +5,7 @@ import pytest
 
 import brute
 from datasets import tables
+from flightdeck.functions import csvtext
 from flightdeck.plans import ingest
 from flightdeck.sources.lines import flights_from_lines, normalize_lines, reject_counts
 
@@ -55,6 +56,26 @@ def test_edge_lines(spark):
     assert counts == {"bad_date": 2, "bad_airport": 2, "malformed": 2, "header": 1}
 
 
+def test_picked_fields(spark):
+    # Lines made up for the test, some of them deliberately broken.
+    expected = {
+        'a,b,c,d,e,f': ["a", "c", "d"],
+        '"a, ""x""",b,"","d\nd",e': ['a, "x"', "", "d\nd"],
+        ',,,': ["", "", ""],
+        'a,b,c': ["a", "c"],
+        'a': ["a"],
+        '': [""],
+        'a,b,c,d,"e': [],
+        'a,b,"c"x,d': [],
+        'a,b"b,c,d': [],
+        "a," * 100_000: ["a", "a", "a"],
+        '"' + '""' * 100_000 + '",b,$1,\\': ['"' * 100_000, "$1", "\\"],
+    }
+    df = spark.createDataFrame([(line,) for line in expected], "line string")
+    got = df.select("line", csvtext.pick_fields(df.line, [3, 0, 2, 3]).alias("fields")).collect()
+    assert {r.line: r.fields for r in got} == expected
+
+
 def test_normalize_keeps_fields_and_is_idempotent(spark):
     # The last three lines are made up for the test, one of them broken.
     lines = raw_lines("odd")[:3000] + ['a,"b ""q"", c",,"plain"', '"unterminated', ""]

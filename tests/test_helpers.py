@@ -63,6 +63,24 @@ def test_line_stream_publishes_every_kept_line(spark, scratch):
     assert Topics(f"{out}/topics").published(spark, "ontime_flights").count() == published.count()
 
 
+def test_line_stream_holds_no_batch_in_memory(spark, scratch):
+    held = []
+
+    class Watched(Topics):
+        def publish(self, *args, **kwargs):
+            super().publish(*args, **kwargs)
+            held.append(set(spark.sparkContext._jsc.getPersistentRDDs()) - before)
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/part.csv", "w", encoding="utf-8") as f:
+        f.write("made up for the test\n")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    jobs.finish(jobs.ingest_lines_stream(jobs.line_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck",
+                                         topics=Watched(f"{scratch}/topics")))
+    assert held == [set()]
+    assert [(r.reason, r.lines, r.batch_id) for r in changes.outputs(spark, f"{scratch}/out/rejects").collect()] == [("malformed", 1, 0)]
+
+
 def test_report_layouts(spark):
     import datetime
 
