@@ -6,6 +6,9 @@ so Spark plans a shuffle (or, for a small side, a broadcast chosen at run time
 by adaptive execution from measured sizes) and never a Cartesian product. A
 hub that is the connection of many trips on one day makes one join key hot;
 adaptive skew-join handling splits such partitions.
+
+Far more trips come out than legs go in. Adaptive execution sizes the tasks of a
+join by its legs and so makes few and long ones; ``tasks`` sets their number.
 """
 
 from __future__ import annotations
@@ -46,38 +49,43 @@ def _trip_columns(with_slot: bool) -> list:
 
 
 def pair_legs(first: DataFrame, second: DataFrame, gap_days: int | str,
-              with_slot: bool = False) -> DataFrame:
+              with_slot: bool = False, tasks: int | None = None) -> DataFrame:
     """Join first legs to second legs leaving the connecting airport
-    ``gap_days`` later (a number, or the name of a column of ``first``)."""
+    ``gap_days`` later (a number, or the name of a column of ``first``).
+
+    With ``tasks`` the first legs are dealt over that many tasks by connecting
+    airport and date, and adaptive execution neither merges nor splits these."""
     gap = F.col(gap_days) if isinstance(gap_days, str) else F.lit(gap_days)
-    a = _leg(first, "first", with_slot)
+    a = _leg(first, "first", with_slot).withColumn("onward_date", F.date_add(F.col("first_date"), gap))
     b = _leg(second, "second", with_slot)
+    if tasks:
+        a = a.repartition(tasks, "first_to", "onward_date")
     joined = a.join(
         b,
         (F.col("second_from") == F.col("first_to"))
-        & (F.col("second_date") == F.date_add(F.col("first_date"), gap)),
+        & (F.col("second_date") == F.col("onward_date")),
         "inner",
     )
-    return joined
+    return joined.drop("onward_date")
 
 
 def two_leg_trips(best: DataFrame, gap_days: int = 2, year: int | None = None,
-                  first_slot: str = "AM", second_slot: str = "PM") -> DataFrame:
+                  first_slot: str = "AM", second_slot: str = "PM", tasks: int | None = None) -> DataFrame:
     """Every trip of a best ``first_slot`` flight X -> Y on day d and a best
     ``second_slot`` flight Y -> Z on day d + gap_days. Z may equal X; a
     missing leg gives no trip. With ``year`` both legs must fall in it."""
     legs = in_year(best, year, "given_date").select(*BEST_COLUMNS)
     first = legs.where(F.col("am_or_pm") == F.lit(first_slot))
     second = legs.where(F.col("am_or_pm") == F.lit(second_slot))
-    return pair_legs(first, second, gap_days).select(*_trip_columns(False))
+    return pair_legs(first, second, gap_days, tasks=tasks).select(*_trip_columns(False))
 
 
 def two_leg_trips_daily_best(best: DataFrame, gap_days: int = 2,
-                             year: int | None = None) -> DataFrame:
+                             year: int | None = None, tasks: int | None = None) -> DataFrame:
     """Trips whose legs are each the best flight of the whole day (AM or PM,
     AM winning a tie), with the slot of each leg."""
     daily = day_best(in_year(best, year, "given_date"))
-    return pair_legs(daily, daily, gap_days, with_slot=True).select(*_trip_columns(True))
+    return pair_legs(daily, daily, gap_days, with_slot=True, tasks=tasks).select(*_trip_columns(True))
 
 
 def answer_trip_requests(requests: DataFrame, best: DataFrame) -> DataFrame:

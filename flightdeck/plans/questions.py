@@ -247,18 +247,23 @@ def _saved_best(spark: SparkSession, tables: str, year: int | None = None) -> Da
     return _save(best_ops.best_flights(_flights(spark, tables), year), "best_flights")
 
 
+def _trip_tasks(spark: SparkSession) -> int:
+    """Tasks for a join that gives all trips: every shuffle partition stays one, however few the legs."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def two_leg_trips(spark: SparkSession, tables: str, gap_days: int = 2,
                   year: int | None = None) -> DataFrame:
     """Question 3.2 for every trip: best AM leg, then best PM leg gap_days later."""
     best = _saved_best(spark, tables, year)
-    return trips.two_leg_trips(best, gap_days, year)
+    return trips.two_leg_trips(best, gap_days, year, tasks=_trip_tasks(spark))
 
 
 def two_leg_trips_daily_best(spark: SparkSession, tables: str, gap_days: int = 2,
                              year: int | None = None) -> DataFrame:
     """Two-leg trips where each leg is the best flight of its whole day."""
     best = _saved_best(spark, tables, year)
-    return trips.two_leg_trips_daily_best(best, gap_days, year)
+    return trips.two_leg_trips_daily_best(best, gap_days, year, tasks=_trip_tasks(spark))
 
 
 def hub_connection_load(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,9 +2,12 @@ import contextlib
 import datetime
 import io
 
+from pyspark.sql import functions as F
+
 import brute
 from flightdeck.operators import best as best_ops
 from flightdeck.operators import trips
+from flightdeck.plans import questions
 from flightdeck.sources.lines import FLIGHTS_SCHEMA
 
 D = datetime.date
@@ -54,3 +57,14 @@ def test_hub_trips_are_split_and_complete(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_all_trips_are_built_in_many_tasks_from_few_legs(spark, monkeypatch):
+    rows = hub_flights()
+    best = best_ops.best_flights(spark.createDataFrame(rows, FLIGHTS_SCHEMA))
+    monkeypatch.setattr(questions, "_saved_best", lambda *_: best)
+    got = questions.two_leg_trips(spark, "unused").collect()
+    assert {tuple(r) for r in got} == brute.two_leg_trips(brute.best_flights(rows))
+    for job in (questions.two_leg_trips, questions.two_leg_trips_daily_best):
+        tasks = job(spark, "unused").select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
